@@ -1,0 +1 @@
+"""Writers: the change topic, the typed target table and report tables."""
