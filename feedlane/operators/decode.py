@@ -26,9 +26,9 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"))
     generator, which stops the optimizer from copying the parse into every
     later filter on a decoded field.
     """
-    parsed = M.wire_struct(M.value_text(F.col("value")))
-    fields = F.struct(*M.decoded_fields(parsed))
-    return messages.select(*keep, F.inline(F.array(fields)))
+    parsed = messages.select(*keep, M.wire_struct(M.value_text(F.col("value"))).alias("_wire"))
+    fields = F.struct(*M.decoded_fields(F.col("_wire")))
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def decode_with_envelope(messages: DataFrame) -> DataFrame:

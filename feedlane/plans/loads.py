@@ -65,6 +65,20 @@ def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(progress, "batch_id long, input_rows long")
 
 
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the topic: failing messages with one reason to a quarantine table, the rest to the target table."""
+    from feedlane.operators.validate import with_reason
+    run = run_folder(spark, "quarantine")
+    checked = with_reason(read_topic_messages(spark, data_dir)).checkpoint()
+    bad = checked.filter(F.col("reason") != "ok").select(
+        "partition", "offset", "reason", F.col("value").cast("string").alias("value"))
+    bad.write.parquet(run + "/quarantine")
+    table = FileTable(run + "/target")
+    table.create_if_missing(spark)
+    table.write_load(L.target_rows(checked.filter(F.col("reason") == "ok").drop("reason")), "validated")
+    return spark.read.parquet(run + "/quarantine")
+
+
 def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a new target table, with a restart in between."""
     run = run_folder(spark, "ingest")

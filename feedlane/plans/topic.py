@@ -84,3 +84,44 @@ def dedupe_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_topic_changes(spark, data_dir).drop("sent")
 
 
+
+
+# DuckDB SQL stating the same results over the table registered as
+# ``change_messages``; the tests compare the jobs above with it.
+STABLE_CHANGE_ID_SQL = """
+SELECT "partition", "offset",
+       sha256(topic || ':' || CAST("partition" AS VARCHAR) || ':' || CAST("offset" AS VARCHAR)) AS uid
+FROM change_messages
+WHERE topic = 'recent_changes'
+"""
+
+PARTITION_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS messages,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_sent, max("timestamp") AS last_sent,
+       count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS empty_values
+FROM change_messages
+GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+WITH present AS (SELECT DISTINCT topic, "partition", "offset" FROM change_messages),
+neighbours AS (
+  SELECT topic, "partition", "offset",
+         lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+  FROM present
+)
+SELECT topic, "partition", prev + 1 AS first_missing, "offset" - 1 AS last_missing,
+       "offset" - prev - 1 AS missing
+FROM neighbours
+WHERE "offset" - prev > 1
+"""
+
+REPEATED_DELIVERIES_SQL = """
+SELECT decode(value) AS value, count(*) AS deliveries,
+       min("timestamp") AS first_sent, max("timestamp") AS last_sent
+FROM change_messages
+WHERE topic = 'recent_changes' AND value IS NOT NULL AND octet_length(value) > 0
+GROUP BY value
+HAVING count(*) >= 2
+"""

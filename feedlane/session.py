@@ -8,20 +8,27 @@ by deleting paths.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of this session.
+
+    A cluster must name one in ``spark.checkpoint.dir``.  Only a local-mode
+    session without one, where driver and executors share a machine, gets a
+    fresh temporary folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="feedlane-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
@@ -35,4 +42,5 @@ def ensure_reliable_checkpoints(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/feedlane/{name}-{uuid.uuid4().hex[:12]}"
+    root = ensure_reliable_checkpoints(spark)
+    return f"{root}/feedlane/{name}-{uuid.uuid4().hex[:12]}"
