@@ -52,8 +52,16 @@ def parse_event_time(text: Column) -> Column:
 
 
 def ntz_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock timestamp, session zone ignored."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), ts)
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, session zone ignored.
+
+    Built from the date and clock fields, which never involve a zone;
+    ``timestampdiff`` on TIMESTAMP_NTZ goes through the session zone and is
+    off by an hour inside a daylight-saving gap.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return days * 86_400_000_000 + clock * 1_000_000 + (seconds * 1_000_000).cast("bigint")
 
 
 def floor_ntz(ts: Column, seconds: int) -> Column:

@@ -28,20 +28,26 @@ def change_rate_anomalies(changes: DataFrame, baseline_minutes: int = 60, sigmas
     counts = per_minute_counts(changes).withColumn("m", (ntz_micros(F.col("minute_start")) / _MIN_US).cast("bigint"))
     first_minute = counts.agg(F.min("m")).scalar()
     spread = counts.select(
-        "m", F.explode(F.sequence(F.lit(1), F.lit(baseline_minutes))).alias("k"),
-        F.col("changes").cast("double").alias("c"),
-    ).select((F.col("m") + F.col("k")).alias("m"), "c")
-    base = spread.groupBy("m").agg(F.sum("c").alias("s"), F.sum(F.col("c") * F.col("c")).alias("ss"))
-    n = float(baseline_minutes)
-    mean = F.coalesce(F.col("s"), F.lit(0.0)) / n
-    var = F.greatest(F.coalesce(F.col("ss"), F.lit(0.0)) / n - mean * mean, F.lit(0.0))
-    scored = (
+        "m", F.explode(F.sequence(F.lit(1), F.lit(baseline_minutes))).alias("k"), "changes",
+    ).select((F.col("m") + F.col("k")).alias("m"), "changes")
+    base = spread.groupBy("m").agg(F.sum("changes").alias("s"), F.sum(F.col("changes") * F.col("changes")).alias("q"))
+    n = baseline_minutes
+    s = F.coalesce(F.col("s"), F.lit(0)).cast("bigint")
+    q = F.coalesce(F.col("q"), F.lit(0)).cast("bigint")
+    c = F.col("changes").cast("bigint")
+    # n^2 times the variance, an exact integer.
+    var_n2 = q * n - s * s
+    # changes > mean + k*std, decided in integers: n*c - s > 0 and (n*c - s)^2 > k^2 * n^2 * var.
+    k2 = sigmas * sigmas
+    k2_lit = F.lit(int(k2)) if float(k2).is_integer() else F.lit(k2)
+    excess = c * n - s
+    exceed = (excess > 0) & (excess * excess > k2_lit * var_n2)
+    return (
         counts.join(base, "m", "left")
         .filter(F.col("m") - baseline_minutes >= first_minute)
-        .select("minute_start", "changes", mean.alias("baseline_mean"), F.sqrt(var).alias("baseline_std"))
-    )
-    return scored.filter(
-        (F.col("changes") > F.col("baseline_mean") + sigmas * F.col("baseline_std")) & (F.col("changes") > 0)
+        .filter(exceed & (c > 0))
+        .select("minute_start", "changes", (s / F.lit(float(n))).alias("baseline_mean"),
+                (F.sqrt(var_n2.cast("double")) / F.lit(float(n))).alias("baseline_std"))
     )
 
 
