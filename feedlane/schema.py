@@ -114,18 +114,8 @@ def target_schema() -> T.StructType:
 
 
 def target_ddl(limits: dict[str, int] | None = None) -> str:
-    """Column types for creating the target table through JDBC."""
-    limits = limits or {}
-    parts = []
-    for field in target_schema().fields:
-        if isinstance(field.dataType, T.StringType):
-            n = limits.get(field.name)
-            parts.append(f"{field.name} VARCHAR({n})" if n else f"{field.name} CLOB")
-        elif isinstance(field.dataType, T.LongType):
-            parts.append(f"{field.name} BIGINT")
-        else:
-            parts.append(f"{field.name} TIMESTAMP")
-    return ", ".join(parts)
+    """Column types that differ from Spark's JDBC defaults: bounded text columns."""
+    return ", ".join(f"{name} VARCHAR({n})" for name, n in (limits or {}).items())
 
 
 FIELD_BY_WIRE = {f.wire: f for f in FIELDS}

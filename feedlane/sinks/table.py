@@ -69,8 +69,10 @@ class JdbcTable:
 
     def create_if_missing(self, spark: SparkSession) -> None:
         empty = spark.createDataFrame([], S.target_schema())
-        (self._writer(empty).mode("ignore")
-         .option("createTableColumnTypes", S.target_ddl(self.limits)).save())
+        writer = self._writer(empty).mode("ignore")
+        if self.limits:
+            writer = writer.option("createTableColumnTypes", S.target_ddl(self.limits))
+        writer.save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         return (spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table)
