@@ -16,7 +16,7 @@ def stable_uid(topic: Column, partition: Column, offset: Column) -> Column:
 
 
 def random_uid() -> Column:
-    """A random UUID per row, as the original loader gave; not replay-stable."""
+    """A random UUID per row; a replayed message gets a new one."""
     return F.expr("uuid()")
 
 

@@ -11,7 +11,7 @@ from feedlane import schema as S
 from feedlane.functions.timeparse import parse_event_time
 from feedlane.operators import decode as D
 from feedlane.plans import topic as Q
-from tests import reference as R
+from tests import plain as R
 
 FIELDS = ["title", "username", "change_type", "pageId", "oldsize", "newsize", "revisionId", "old_revisionId", "timestamp"]
 
@@ -43,7 +43,7 @@ CASES = [
 ]
 
 
-def test_decode_edge_cases_match_reference(spark):
+def test_decode_edge_cases_match_plain_python(spark):
     got = {r["offset"]: r for r in D.decode(envelope(spark, CASES)).collect()}
     for i, v in enumerate(CASES):
         want = R.decode(None if v is None else v.encode("utf-8"))

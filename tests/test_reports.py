@@ -10,7 +10,7 @@ import pytest
 
 from feedlane.plans import reports as RP
 from feedlane.plans import topic as Q
-from tests import reference as R
+from tests import plain as R
 
 KEY = ["title", "username", "change_type", "pageId", "oldsize", "newsize", "revisionId", "old_revisionId", "timestamp"]
 

@@ -14,7 +14,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from feedlane.plans import feed, reports, topic
-from tests import reference as R
+from tests import plain as R
 from tests.test_reports import floor_to, python_changes
 
 SQL_CHECKS = {

@@ -8,7 +8,7 @@ from datetime import timezone
 import pytest
 
 from feedlane.plans import topic as Q
-from tests import reference as R
+from tests import plain as R
 from tests.test_decode import envelope
 
 REASON_CASES = {
@@ -44,7 +44,7 @@ def test_reason_cases(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_quarantine_and_report_match_reference(spark, data_root, folder):
+def test_quarantine_and_report_match_plain_python(spark, data_root, folder):
     from feedlane.operators.validate import quarantine
     data = f"{data_root}/{folder}"
     msgs = Q.read_topic_messages(spark, data).collect()
