@@ -1,4 +1,4 @@
-"""Plain-Python statements of what the jobs compute, used as brute-force references."""
+"""Plain-Python statements of what the jobs compute, used as brute-force checks."""
 
 from __future__ import annotations
 

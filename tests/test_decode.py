@@ -58,7 +58,7 @@ def test_decode_keeps_one_row_per_message(spark, odd):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_decode_whole_table_matches_reference(spark, data_root, folder):
+def test_decode_whole_table_matches_plain_python(spark, data_root, folder):
     data = f"{data_root}/{folder}"
     raw = Q.read_topic_messages(spark, data).select("partition", "offset", "value").collect()
     got = {(r["partition"], r["offset"], i): r for i, r in enumerate(
