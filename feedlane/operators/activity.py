@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from feedlane.functions.text import editor_kind
 from feedlane.functions.timeparse import floor_ntz
 from feedlane.operators.ordered import first_at_or_before, previous_row
+from feedlane.session import materialize
 
 MINUTE = 60
 HOUR = 3600
@@ -82,13 +83,13 @@ def editing_sessions(changes: DataFrame, idle_minutes: int = 30) -> DataFrame:
     the previous instant carried across bucket borders; one very active
     editor therefore does not serialise the job.
     """
-    rows = changes.filter(F.col("username").isNotNull() & F.col("timestamp").isNotNull()).select(
-        "username", "timestamp", "pageId", net_bytes().alias("delta"))
+    rows = materialize(changes.filter(F.col("username").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "username", "timestamp", "pageId", net_bytes().alias("delta")))
     instants = rows.select("username", "timestamp").distinct()
     bucket = floor_ntz(F.col("timestamp"), HOUR)
     with_prev = previous_row(instants, ["username"], ["timestamp"], bucket, ["timestamp"])
     gap = F.col("timestamp") >= F.col("prev_timestamp") + F.expr(f"INTERVAL {idle_minutes} MINUTES")
-    starts = with_prev.withColumn("_start", F.col("prev_timestamp").isNull() | gap)
+    starts = materialize(with_prev.withColumn("_start", F.col("prev_timestamp").isNull() | gap))
     tagged = first_at_or_before(starts, ["username"], ["timestamp"], bucket, "_start", "timestamp", "session_start")
     sessions = tagged.select("username", "timestamp", "session_start")
     return (
@@ -185,7 +186,7 @@ def hourly_activity_profile(changes: DataFrame) -> DataFrame:
 
 
 def new_editors_per_day(changes: DataFrame) -> DataFrame:
-    days = (
+    days = materialize(
         changes.filter(F.col("username").isNotNull() & F.col("timestamp").isNotNull())
         .select("username", F.to_date("timestamp").alias("day"))
         .distinct()

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from feedlane.functions import messages as M
 from feedlane.functions.timeparse import floor_ntz
 from feedlane.operators.responses import once_per_request, records_array
+from feedlane.session import materialize
 
 FEATURES = [
     "log_changes", "pages_per_change", "edit_share", "log_share", "new_share",
@@ -83,8 +84,8 @@ def score(model, features: DataFrame) -> DataFrame:
 
 def bot_edit_classifier(changes: DataFrame, responses: DataFrame) -> DataFrame:
     """Every editor of the topic with features, its label where known and a bot score."""
-    features = editor_features(changes)
-    labels = editor_labels(responses)
+    features = materialize(editor_features(changes))
+    labels = materialize(editor_labels(responses))
     model = train(features, labels)
     return score(model, features).join(labels, "username", "left").select(
         "username", "changes", *[c for c in FEATURES if c != "log_changes"], "label", "bot_score")

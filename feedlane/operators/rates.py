@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from feedlane.functions.timeparse import floor_ntz, ntz_micros
+from feedlane.session import materialize
 
 _MIN_US = 60 * 1_000_000
 
@@ -25,7 +26,8 @@ def change_rate_anomalies(changes: DataFrame, baseline_minutes: int = 60, sigmas
     single-partition window over the whole series.  Minutes without changes
     count as zero and need no rows.
     """
-    counts = per_minute_counts(changes).withColumn("m", (ntz_micros(F.col("minute_start")) / _MIN_US).cast("bigint"))
+    counts = materialize(
+        per_minute_counts(changes).withColumn("m", (ntz_micros(F.col("minute_start")) / _MIN_US).cast("bigint")))
     first_minute = counts.agg(F.min("m")).scalar()
     spread = counts.select(
         "m", F.explode(F.sequence(F.lit(1), F.lit(baseline_minutes))).alias("k"), "changes",
@@ -59,8 +61,9 @@ def forecast_change_rate(changes: DataFrame, history_days: int = 14, half_life_d
     zero), with a band of two weighted standard deviations.
     """
     rows = changes.filter(F.col("timestamp").isNotNull() & F.col("change_type").isNotNull())
-    hourly = rows.groupBy("change_type", F.to_date("timestamp").alias("day"), F.hour("timestamp").alias("hour")).agg(
-        F.count(F.lit(1)).alias("n"))
+    hourly = materialize(rows.groupBy(
+        "change_type", F.to_date("timestamp").alias("day"), F.hour("timestamp").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n")))
     last_day = hourly.agg(F.max("day")).scalar()
     # Every type, day of the history and hour, so hours without changes count as zero.
     grid = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, functions as F
 from feedlane.functions.text import normal_title
 from feedlane.functions.timeparse import floor_ntz
 from feedlane.operators.ordered import previous_row, running_max_before
-from feedlane.session import ensure_reliable_checkpoints
+from feedlane.session import ensure_reliable_checkpoints, materialize
 
 HOUR = 3600
 
@@ -26,7 +26,7 @@ def revert_candidates(changes: DataFrame) -> DataFrame:
     The previous edit of the same page is found per hour bucket, so a page
     edited very often is still handled by many tasks.
     """
-    edits = _edits(changes)
+    edits = materialize(_edits(changes))
     bucket = floor_ntz(F.col("timestamp"), HOUR)
     prev = previous_row(edits, ["pageId"], ["timestamp", "revisionId"], bucket,
                         ["oldsize", "newsize", "username", "revisionId", "timestamp"], prefix="p_")
@@ -68,6 +68,7 @@ def edit_war_pages(changes: DataFrame, within_minutes: int = 60, min_reverts: in
 
 
 def revision_chain_gaps(changes: DataFrame) -> DataFrame:
+    changes = materialize(changes.select("pageId", "revisionId", "old_revisionId"))
     known = changes.filter(F.col("revisionId") > 0).select(F.col("revisionId").alias("old_revisionId")).distinct()
     links = (
         changes.filter((F.col("revisionId") > 0) & (F.col("old_revisionId") > 0))
@@ -87,7 +88,7 @@ def revision_chains(changes: DataFrame) -> DataFrame:
     rest lie on or lead into a cycle and get NULL root and depth.
     """
     ensure_reliable_checkpoints(changes.sparkSession)
-    revs = changes.filter(F.col("revisionId") > 0)
+    revs = materialize(changes.filter(F.col("revisionId") > 0).select("pageId", "revisionId", "old_revisionId"))
     nodes = revs.groupBy("revisionId").agg(F.min("pageId").alias("pageId"))
     # A parent must itself be a known revision; with several, the smallest wins.
     cands = revs.filter(F.col("old_revisionId") > 0).select("revisionId", "old_revisionId").distinct()
@@ -128,8 +129,8 @@ def out_of_order_revisions(decoded: DataFrame) -> DataFrame:
     The running maximum is computed per hour of send time and carried across
     hours, so one busy page does not serialise the job.
     """
-    rows = decoded.filter((F.col("pageId") > 0) & (F.col("revisionId") > 0)).select(
-        "partition", "offset", "pageId", "revisionId", "sent")
+    rows = materialize(decoded.filter((F.col("pageId") > 0) & (F.col("revisionId") > 0)).select(
+        "partition", "offset", "pageId", "revisionId", "sent"))
     bucket = F.date_trunc("hour", F.col("sent"))
     marked = running_max_before(rows, ["pageId"], ["sent", "partition", "offset"], bucket,
                                 "revisionId", "newest_before")
@@ -139,7 +140,7 @@ def out_of_order_revisions(decoded: DataFrame) -> DataFrame:
 
 def title_variants(changes: DataFrame) -> DataFrame:
     """Raw titles that share a normal form with another raw title."""
-    titles = (
+    titles = materialize(
         changes.filter(F.col("title").isNotNull())
         .groupBy("title").agg(F.count(F.lit(1)).alias("changes"))
         .withColumn("normal_title", normal_title(F.col("title")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from feedlane.functions.timeparse import instant_to_utc_wall, floor_ntz, ntz_micros
 from feedlane.operators.ordered import previous_row, quantile_disc
+from feedlane.session import materialize
 
 # Offsets are grouped into ranges of this size when looking for neighbours.
 OFFSET_BUCKET = 1 << 20
@@ -17,7 +18,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     Neighbouring offsets are found inside offset ranges and carried across
     range borders, so a huge partition is still split over many tasks.
     """
-    present = messages.select("topic", "partition", "offset").distinct()
+    present = materialize(messages.select("topic", "partition", "offset").distinct())
     bucket = F.floor(F.col("offset") / F.lit(OFFSET_BUCKET))
     prev = previous_row(present, ["topic", "partition"], ["offset"], bucket, ["offset"])
     return (
@@ -71,8 +72,8 @@ def repeated_deliveries(messages: DataFrame) -> DataFrame:
 def send_lag_per_hour(decoded: DataFrame, late_seconds: int = 600) -> DataFrame:
     """Lag from event to topic per event hour, with an exact 99th percentile."""
     lag_us = ntz_micros(instant_to_utc_wall(F.col("sent"))) - ntz_micros(F.col("timestamp"))
-    rows = decoded.filter(F.col("timestamp").isNotNull()).select(
-        floor_ntz(F.col("timestamp"), 3600).alias("hour_start"), lag_us.alias("lag_us"))
+    rows = materialize(decoded.filter(F.col("timestamp").isNotNull()).select(
+        floor_ntz(F.col("timestamp"), 3600).alias("hour_start"), lag_us.alias("lag_us")))
     stats = rows.groupBy("hour_start").agg(
         F.count(F.lit(1)).alias("messages"),
         (F.avg("lag_us") / 1e6).alias("mean_lag_s"),

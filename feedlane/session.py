@@ -44,3 +44,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     root = ensure_reliable_checkpoints(spark)
     return f"{root}/feedlane/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where a narrowed intermediate feeds several branches of a plan, so
+    the scan, decode and shuffle behind it run once; the written copy also
+    survives the loss of executors.
+    """
+    ensure_reliable_checkpoints(df.sparkSession)
+    return df.checkpoint()

@@ -11,6 +11,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores.
+
+    A large table already arrives in many splits and is returned unchanged;
+    a small one stored as a single row group would otherwise be decoded by
+    one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed topic: envelope rows of every topic in the folder."""
     return spark.read.parquet(table_path(data_dir, "change_messages"))
@@ -18,11 +29,11 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_topic_messages(spark: SparkSession, data_dir: str, topic: str = S.TOPIC) -> DataFrame:
     """Envelope rows of one topic; the topic filter reaches the parquet scan."""
-    return read_messages(spark, data_dir).filter(F.col("topic") == topic)
+    return spread(read_messages(spark, data_dir).filter(F.col("topic") == topic))
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, "feed_responses"))
+    return spread(spark.read.parquet(table_path(data_dir, "feed_responses")))
 
 
 def read_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
