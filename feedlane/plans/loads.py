@@ -66,17 +66,12 @@ def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the topic: failing messages with one reason to a quarantine table, the rest to the target table."""
-    from feedlane.operators.validate import with_reason
+    """Stream the topic: failing messages with one reason to a quarantine table, the rest to the target table."""
     run = run_folder(spark, "quarantine")
-    checked = with_reason(read_topic_messages(spark, data_dir)).checkpoint()
-    bad = checked.filter(F.col("reason") != "ok").select(
-        "partition", "offset", "reason", F.col("value").cast("string").alias("value"))
-    bad.write.parquet(run + "/quarantine")
-    table = FileTable(run + "/target")
-    table.create_if_missing(spark)
-    table.write_load(L.target_rows(checked.filter(F.col("reason") == "ok").drop("reason")), "validated")
-    return spark.read.parquet(run + "/quarantine")
+    quarantine = FileTable(run + "/quarantine", I.QUARANTINE)
+    I.run_to_end(I.ingest(_messages_stream(spark, data_dir), FileTable(run + "/target"), run + "/checkpoint",
+                          available_now=True, quarantine=quarantine))
+    return quarantine.read(spark)
 
 
 def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:

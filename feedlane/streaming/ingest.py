@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlane.operators.load import target_rows
+from feedlane.operators.validate import with_reason
 from feedlane.sinks.table import FileTable, JdbcTable
 
 
@@ -22,28 +23,51 @@ def load_prefix(checkpoint: str) -> str:
     return "stream-" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
 
+QUARANTINE = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
+
 def ingest(messages: DataFrame, table: FileTable | JdbcTable, checkpoint: str,
-           trigger: str = "10 seconds", available_now: bool = False) -> StreamingQuery:
+           trigger: str = "10 seconds", available_now: bool = False, output_mode: str = "append",
+           quarantine: FileTable | None = None) -> StreamingQuery:
     """Stream topic envelope rows into the ten-column target table.
 
     Each micro-batch is decoded, given replay-stable uids and written as one
     load named after the batch; a batch replayed after a failure replaces its
     own load instead of adding rows.  The table is created when missing and
-    its existing rows are kept.
+    its existing rows are kept.  With ``quarantine``, messages failing
+    validation go there with their reason instead, so every message lands in
+    exactly one of the two tables.  Nothing here is stateful, so ``update``
+    and ``append`` output modes give the same rows.
     """
     spark = messages.sparkSession
     table.create_if_missing(spark)
+    if quarantine is not None:
+        quarantine.create_if_missing(spark)
     prefix = load_prefix(checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        load = f"{prefix}-{batch_id:012d}"
+        if quarantine is not None:
+            checked = with_reason(batch).persist()
+            bad = checked.filter(F.col("reason") != "ok").select(
+                "partition", "offset", "reason", F.col("value").cast("string").alias("value"))
+            quarantine.write_load(bad, load)
+            batch = checked.filter(F.col("reason") == "ok").drop("reason")
         rows = target_rows(batch)
         if isinstance(table, FileTable):
-            table.write_load(rows, f"{prefix}-{batch_id:012d}")
+            table.write_load(rows, load)
         else:
             table.append_new(rows)
+        if quarantine is not None:
+            checked.unpersist()
 
     writer = (messages.writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+              .option("checkpointLocation", checkpoint).outputMode(output_mode))
     return start(writer, trigger, available_now)
 
 

@@ -187,3 +187,26 @@ def test_jdbc_target_on_embedded_derby(spark, sf001):
     table.append_new(rows)
     table.append_new(rows)
     assert table.read(spark).count() == 50
+
+
+def test_ingest_with_quarantine_splits_every_message(spark, topic_folder, scratch, sf001):
+    from feedlane.operators.validate import quarantine as bad_messages
+    table = FileTable(scratch + "/target")
+    quarantine = FileTable(scratch + "/quarantine", I.QUARANTINE)
+    for mode in ("update", "update"):
+        I.run_to_end(I.ingest(stream_of(spark, topic_folder), table, scratch + "/ckpt", available_now=True,
+                              output_mode=mode, quarantine=quarantine))
+    msgs = read_topic_messages(spark, sf001)
+    bad = quarantine.read(spark)
+    want_bad = bad_messages(msgs)
+    assert bad.exceptAll(want_bad).count() == 0 and want_bad.exceptAll(bad).count() == 0
+    assert table.read(spark).count() + bad.count() == msgs.count()
+
+
+def test_kafka_options():
+    from feedlane.sources.topic import kafka_source_options
+    opts = kafka_source_options("broker:29092", maxOffsetsPerTrigger="10000")
+    assert opts == {"kafka.bootstrap.servers": "broker:29092", "subscribe": "recent_changes",
+                    "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10000"}
+    with pytest.raises(ValueError):
+        Topic()
