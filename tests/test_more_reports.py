@@ -191,3 +191,23 @@ def test_export_rewrites_only_touched_days(spark, data_root, scratch):
     again.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     after = spark.read.parquet(path).select(*S.CHANGE_COLUMNS, "day")
     assert Counter(tuple(r) for r in after.collect()) == before
+
+
+def test_reverts_and_edit_wars_on_built_rows(spark):
+    from datetime import datetime, timedelta
+    from feedlane.operators.revisions import edit_war_pages, revert_candidates
+    t0 = datetime(2026, 3, 5, 10, 0)
+    # Made-up page histories: page 7 is a tug of war between two editors, page 8 has one slow revert.
+    rows = []
+    sizes = [(100, 120, "A"), (120, 100, "B"), (100, 120, "A"), (120, 100, "B"), (100, 120, "A"), (120, 100, "B")]
+    for i, (old, new, user) in enumerate(sizes):
+        rows.append(("edit", 7, t0 + timedelta(minutes=5 * i), 700 + i, old, new, user))
+    rows += [("edit", 8, t0, 800, 50, 60, "C"), ("edit", 8, t0 + timedelta(hours=3), 801, 60, 50, "D"),
+             ("edit", 8, t0 + timedelta(hours=4), 802, 50, 50, "D"), ("log", 8, t0, 803, 50, 60, "E"),
+             ("edit", 9, t0, 900, 10, 20, "F"), ("edit", 9, t0 + timedelta(minutes=1), 901, 20, 10, "F")]
+    df = spark.createDataFrame(rows, "change_type string, pageId bigint, timestamp timestamp_ntz, revisionId bigint, "
+                                     "oldsize int, newsize int, username string")
+    got = {(r["pageId"], r["revisionId"], r["reverted_revisionId"]) for r in revert_candidates(df).collect()}
+    assert got == {(7, 701, 700), (7, 702, 701), (7, 703, 702), (7, 704, 703), (7, 705, 704), (8, 801, 800)}
+    wars = {(r["pageId"], r["reverts"], r["editors"]) for r in edit_war_pages(df).collect()}
+    assert wars == {(7, 5, 2)}
