@@ -11,20 +11,15 @@ ISO_PATTERN = (
     r"(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)"
     r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
-_PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+# Parse formats for the three offset spellings: +HH:MM (or Z), +HHMM, +HH.
+_PARSE_FORMATS = (
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX",
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XX",
+    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X",
+)
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _normal_offset(zone: Column) -> Column:
-    """'Z', '+HH', '+HHMM' or '+HH:MM' as '+HH:MM'; missing zone means UTC."""
-    digits = F.regexp_replace(zone, ":", "")
-    return (
-        F.when(zone.isNull() | (zone == "") | (zone == "Z"), F.lit("Z"))
-        .when(F.length(digits) == 3, F.concat(digits, F.lit(":00")))
-        .otherwise(F.concat(F.substring(digits, 1, 3), F.lit(":"), F.substring(digits, 4, 2)))
-    )
-
-
 def instant_to_utc_wall(ts: Column) -> Column:
     """Instant (TIMESTAMP) to its UTC wall clock (TIMESTAMP_NTZ), whatever the session zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH_NTZ))
@@ -36,18 +31,17 @@ def parse_event_time(text: Column) -> Column:
     A value with 'Z' or an offset is moved to UTC; a value without zone is
     read as UTC; a date alone is midnight; fractional seconds are kept.
     Impossible dates, surrounding white space and other text give NULL.
+    One regular expression validates the form; the rest is plain string work
+    and a formatted parse, which keeps the per-row cost small.
     """
     ok = text.rlike(ISO_PATTERN)
-    date = F.regexp_extract(text, ISO_PATTERN, 1)
-    clock = F.regexp_extract(text, ISO_PATTERN, 2)
-    zone = F.regexp_extract(text, ISO_PATTERN, 3)
-    normal = F.concat(
-        date,
-        F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        _normal_offset(zone),
-    )
-    instant = F.try_to_timestamp(normal, F.lit(_PARSE_FORMAT))
+    # 'yyyy-MM-ddTHH:mm:ss...' with the separator normalised; a date alone gets midnight.
+    stamp = F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00"))).otherwise(
+        F.overlay(text, F.lit("T"), 11, 1))
+    tail = F.substring(stamp, 20, 1 << 16)
+    zoned = tail.endswith(F.lit("Z")) | (F.locate("+", tail) > 0) | (F.locate("-", tail) > 0)
+    full = F.when(zoned, stamp).otherwise(F.concat(stamp, F.lit("Z")))
+    instant = F.coalesce(*[F.try_to_timestamp(full, F.lit(fmt)) for fmt in _PARSE_FORMATS])
     return F.when(ok, instant_to_utc_wall(instant))
 
 
