@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlane.plans import feed, loads, reports as RP
-from tests.test_reports import delta, floor_to, python_changes
+from tests.test_reports import delta, python_changes
 
 
 @pytest.fixture(scope="module")
