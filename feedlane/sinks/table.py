@@ -56,6 +56,31 @@ class FileTable:
         staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD).parquet(self.path)
 
 
+@dataclass
+class CatalogTable(FileTable):
+    """The file table registered in the session catalog under ``name``.
+
+    Created with ``CREATE TABLE IF NOT EXISTS`` (parquet, partitioned by
+    ``load``) at ``path``, so SQL users can query it by name; writes go
+    through the same load-replacing paths as ``FileTable``.
+    """
+    name: str = "wiki_recent_changes"
+
+    def create_if_missing(self, spark: SparkSession) -> None:
+        super().create_if_missing(spark)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}, `{LOAD}` string) "
+                  f"USING parquet PARTITIONED BY (`{LOAD}`) LOCATION '{self.path}'")
+
+    def write_load(self, rows: DataFrame, load: str) -> None:
+        super().write_load(rows, load)
+        rows.sparkSession.sql(f"MSCK REPAIR TABLE {self.name}")
+
+    def rewrite(self, rows: DataFrame) -> None:
+        super().rewrite(rows)
+        rows.sparkSession.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+
+
 @dataclass
 class JdbcTable:
     """A table reached through JDBC; connection options come from the caller."""

@@ -211,3 +211,37 @@ def test_reverts_and_edit_wars_on_built_rows(spark):
     assert got == {(7, 701, 700), (7, 702, 701), (7, 703, 702), (7, 704, 703), (7, 705, 704), (8, 801, 800)}
     wars = {(r["pageId"], r["reverts"], r["editors"]) for r in edit_war_pages(df).collect()}
     assert wars == {(7, 5, 2)}
+
+
+KEY9 = ["title", "username", "change_type", "pageId", "oldsize", "newsize", "revisionId", "old_revisionId", "timestamp"]
+
+
+def test_repair_null_timestamps_exact(spark, data_root):
+    from tests import plain as R
+    data = f"{data_root}/odd"
+    stamps = defaultdict(set)
+    for m in spark.read.parquet(f"{data}/change_messages.parquet").filter("topic = 'recent_changes'").collect():
+        d = R.decode(m["value"])
+        if d["timestamp"] is not None:
+            stamps[tuple(d[k] for k in KEY9[:8])].add(d["timestamp"])
+    want = Counter()
+    for r in spark.read.parquet(f"{data}/change_log.parquet").collect():
+        row = r.asDict()
+        key = tuple(row[k] for k in KEY9[:8])
+        if row["timestamp"] is None and all(v is not None for v in key) and len(stamps.get(key, ())) == 1:
+            row["timestamp"] = next(iter(stamps[key]))
+        want[tuple(row[k] for k in KEY9 + ["uid"])] += 1
+    got = Counter(tuple(r[k] for k in KEY9 + ["uid"]) for r in loads.repair_null_timestamps(spark, data).collect())
+    assert got == want
+
+
+def test_merge_inserts_each_missing_change_once(spark, case, data_root):
+    data, changes = case
+    log = spark.read.parquet(f"{data}/change_log.parquet").collect()
+    have = {tuple(r[k] for k in KEY9) for r in log}
+    missing = {tuple(c[k] for k in KEY9) for c in changes} - have
+    got = loads.merge_into_change_log(spark, data).collect()
+    assert len(got) == len(log) + len(missing)
+    new_rows = Counter(tuple(r[k] for k in KEY9) for r in got) - Counter(tuple(r[k] for k in KEY9) for r in log)
+    assert set(new_rows) == missing and all(v == 1 for v in new_rows.values())
+    assert len({r["uid"] for r in got}) == len({r["uid"] for r in log}) + len(missing)

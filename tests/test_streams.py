@@ -210,3 +210,55 @@ def test_kafka_options():
                     "startingOffsets": "earliest", "maxOffsetsPerTrigger": "10000"}
     with pytest.raises(ValueError):
         Topic()
+
+
+class FailingOnce(FileTable):
+    """A target table whose second load write fails once, as a lost executor or full disk would."""
+
+    failed = False
+
+    def write_load(self, rows, load):
+        if load.endswith("000000000001") and not FailingOnce.failed:
+            FailingOnce.failed = True
+            rows.limit(3).select(*self.schema.fieldNames()).withColumn("load", F.lit(load)).write.mode(
+                "append").partitionBy("load").parquet(self.path)
+            raise RuntimeError("made-up failure after a partial write")
+        super().write_load(rows, load)
+
+
+def test_failed_batch_resumes_without_loss_or_repeat(spark, topic_folder, scratch, sf001):
+    ckpt = scratch + "/ckpt"
+    failing = FailingOnce(scratch + "/target")
+    with pytest.raises(Exception):
+        I.run_to_end(I.ingest(stream_of(spark, topic_folder), failing, ckpt, available_now=True))
+    assert FailingOnce.failed
+    table = FileTable(scratch + "/target")
+    I.run_to_end(I.ingest(stream_of(spark, topic_folder), table, ckpt, available_now=True))
+    got = table.read(spark)
+    want = target_rows(read_topic_messages(spark, sf001))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_timed_trigger_update_equals_append(spark, topic_folder, scratch):
+    counts = []
+    for mode in ("append", "update"):
+        table = FileTable(f"{scratch}/{mode}/target")
+        q = I.ingest(stream_of(spark, topic_folder), table, f"{scratch}/{mode}/ckpt", trigger="1 second",
+                     output_mode=mode)
+        q.processAllAvailable()
+        q.stop()
+        counts.append(table.read(spark).orderBy("uid").collect())
+    assert counts[0] == counts[1] and len(counts[0]) > 0
+
+
+def test_catalog_table(spark, scratch, data_root):
+    from feedlane.sinks.table import CatalogTable
+    table = CatalogTable(scratch + "/catalog", name="feedlane_test_changes")
+    table.create_if_missing(spark)
+    log = spark.read.parquet(f"{data_root}/odd/change_log.parquet")
+    table.write_load(log, "initial")
+    table.write_load(log, "initial")
+    assert spark.sql("SELECT count(*) FROM feedlane_test_changes").first()[0] == log.count()
+    table.create_if_missing(spark)
+    assert table.read(spark).count() == log.count()
