@@ -67,20 +67,30 @@ def first_at_or_before(df: DataFrame, key: list[str], order: list[str], bucket:
     return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_bkt", "_local", "_carry")
 
 
-def quantile_disc(df: DataFrame, group: list[str], value: str, q_percent: int, out: str) -> DataFrame:
+def quantile_disc(df: DataFrame, group: list[str], value: str, q_percent: int, out: str,
+                  bucket_width: int = 1_000_000) -> DataFrame:
     """Exact discrete quantile per group: the smallest v with at least q% of values <= v.
 
-    Values are first collapsed to (value, count) pairs, so each group's work
-    grows with its distinct values, not its rows.
+    Two passes keep every task small however large a group is.  First the
+    values are counted per bucket of ``bucket_width`` and the bucket holding
+    the wanted rank is found from the running bucket counts; then only the
+    values inside that one bucket are counted exactly.  Each group's work
+    grows with its number of buckets and the distinct values of one bucket,
+    never with its rows.
     """
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    wg = Window.partitionBy(*group)
-    ranked = counts.select(
-        *group, value,
-        F.sum("_n").over(w).alias("_cum"),
-        F.sum("_n").over(wg).alias("_tot"),
-    )
+    vals = df.filter(F.col(value).isNotNull()).select(*group, value,
+                                                      F.floor(F.col(value) / F.lit(bucket_width)).alias("_b"))
+    per_bucket = vals.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = per_bucket.select(*group, "_b", "_n", F.sum("_n").over(w).alias("_cum"),
+                               F.sum("_n").over(Window.partitionBy(*group)).alias("_tot"))
     # ceil(total * q / 100) in integer arithmetic, free of rounding error.
     need = F.expr(f"(_tot * {int(q_percent)} + 99) div 100")
-    return ranked.filter(F.col("_cum") >= need).groupBy(*group).agg(F.min(value).alias(out))
+    target = (ranked.filter(F.col("_cum") >= need)
+              .groupBy(*group).agg(F.min(F.struct("_b", (need - F.col("_cum") + F.col("_n")).alias("_r"))).alias("t"))
+              .select(*group, F.col("t._b").alias("_b"), F.col("t._r").alias("_r")))
+    inside = vals.join(target, [*group, "_b"]).groupBy(*group, value, "_r").agg(F.count(F.lit(1)).alias("_n"))
+    wi = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (inside.withColumn("_cum", F.sum("_n").over(wi))
+            .filter(F.col("_cum") >= F.col("_r"))
+            .groupBy(*group).agg(F.min(value).alias(out)))

@@ -202,3 +202,22 @@ def test_reconcile_counts_distinct_tuples(spark, data_root):
     topic_side = {tuple(v for k, v in c.items() if k not in ("copies", "partition", "offset"))
                   for c in python_changes(spark, data)}
     assert sum(r["topic_only"] + r["both"] for r in rows) == len(topic_side)
+
+
+@pytest.mark.parametrize("q,width", [(99, 1_000_000), (50, 7), (1, 1), (100, 10**9)])
+def test_quantile_disc_two_phase(spark, q, width):
+    import random
+    from feedlane.operators.ordered import quantile_disc
+    rnd = random.Random(q)
+    rows = []
+    for g in range(5):
+        for _ in range(rnd.randint(1, 2000)):
+            rows.append((g, rnd.choice([rnd.randint(-5_000_000, 50_000_000), rnd.randint(0, 10)])))
+    rows.append((9, None))
+    df = spark.createDataFrame(rows, "g int, v long")
+    got = {r["g"]: r["p"] for r in quantile_disc(df, ["g"], "v", q, "p", width).collect()}
+    want = {}
+    for g in range(5):
+        vals = sorted(v for gg, v in rows if gg == g and v is not None)
+        want[g] = vals[(len(vals) * q + 99) // 100 - 1]
+    assert got == want
