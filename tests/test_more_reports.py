@@ -245,3 +245,18 @@ def test_merge_inserts_each_missing_change_once(spark, case, data_root):
     new_rows = Counter(tuple(r[k] for k in KEY9) for r in got) - Counter(tuple(r[k] for k in KEY9) for r in log)
     assert set(new_rows) == missing and all(v == 1 for v in new_rows.values())
     assert len({r["uid"] for r in got}) == len({r["uid"] for r in log}) + len(missing)
+
+
+def test_bot_classifier_held_out(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from feedlane.operators import classify as C
+    from feedlane.operators.dedupe import changes_from_topic
+    from feedlane.sources.tables import read_responses, read_topic_messages
+    feats = C.editor_features(changes_from_topic(read_topic_messages(spark, sf001))).cache()
+    labels = C.editor_labels(read_responses(spark, sf001)).cache()
+    held_out = F.pmod(F.xxhash64("username"), F.lit(3)) == 0
+    model = C.train(feats, labels.filter(~held_out))
+    scored = C.score(model, feats).join(labels.filter(held_out), "username")
+    assert scored.filter(F.col("label") == 1.0).count() > 0
+    auc = BinaryClassificationEvaluator(rawPredictionCol="bot_score", labelCol="label").evaluate(scored)
+    assert auc >= 0.9
