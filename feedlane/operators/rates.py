@@ -53,14 +53,18 @@ def change_rate_anomalies(changes: DataFrame, baseline_minutes: int = 60, sigmas
     )
 
 
-def forecast_change_rate(changes: DataFrame, history_days: int = 14, half_life_days: float = 3.5) -> DataFrame:
+def forecast_change_rate(changes: DataFrame, history_days: int = 14, half_life_days: float = 3.5,
+                         until=None) -> DataFrame:
     """Forecast each hour of the day after the history, per change type.
 
     The forecast for hour h is an exponentially weighted mean of the counts
     at hour h on the previous ``history_days`` days (missing hours count as
-    zero), with a band of two weighted standard deviations.
+    zero), with a band of two weighted standard deviations.  ``until`` (a
+    date) ends the history early, for backtests.
     """
     rows = changes.filter(F.col("timestamp").isNotNull() & F.col("change_type").isNotNull())
+    if until is not None:
+        rows = rows.filter(F.to_date("timestamp") <= F.lit(until))
     hourly = materialize(rows.groupBy(
         "change_type", F.to_date("timestamp").alias("day"), F.hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("n")))

@@ -260,3 +260,25 @@ def test_bot_classifier_held_out(spark, sf001):
     assert scored.filter(F.col("label") == 1.0).count() > 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="bot_score", labelCol="label").evaluate(scored)
     assert auc >= 0.9
+
+
+def test_forecast_beats_previous_day_on_backtest(spark, sf001):
+    import datetime as dtm
+    from feedlane.operators.dedupe import changes_from_topic
+    from feedlane.operators.rates import forecast_change_rate
+    from feedlane.sources.tables import read_topic_messages
+    ch = changes_from_topic(read_topic_messages(spark, sf001)).filter(
+        "timestamp IS NOT NULL AND change_type IS NOT NULL").cache()
+    actual = {tuple(r[:3]): r[3] for r in ch.groupBy(F.to_date("timestamp"), F.hour("timestamp"), "change_type")
+              .count().collect()}
+    err = naive = 0.0
+    for day in [dtm.date(2026, 3, d) for d in (20, 24, 27)]:
+        rows = forecast_change_rate(ch, until=day - dtm.timedelta(days=1)).collect()
+        assert {r["hour_start"].date() for r in rows} == {day} and len(rows) % 24 == 0
+        for r in rows:
+            a = actual.get((day, r["hour_start"].hour, r["change_type"]), 0)
+            prev = actual.get((day - dtm.timedelta(days=1), r["hour_start"].hour, r["change_type"]), 0)
+            err += abs(r["forecast"] - a)
+            naive += abs(prev - a)
+            assert r["low"] <= r["forecast"] <= r["high"]
+    assert err < naive

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 
@@ -262,3 +263,41 @@ def test_catalog_table(spark, scratch, data_root):
     assert spark.sql("SELECT count(*) FROM feedlane_test_changes").first()[0] == log.count()
     table.create_if_missing(spark)
     assert table.read(spark).count() == log.count()
+
+
+def test_watermark_dedupe_batches(spark, scratch):
+    from datetime import datetime as dt
+    # Made-up messages: one file per micro-batch, keyed by title, with event times.
+    batches = [[("a", "10:00"), ("a", "10:00"), ("b", "10:05")], [("b", "10:05"), ("c", "12:00")],
+               [("d", "12:01")], [("late", "10:01"), ("e", "12:02"), ("nullts", None)]]
+    folder = scratch + "/topic"
+    offset = 0
+    for batch in batches:
+        rows = []
+        for title, clock in batch:
+            time_text = None if clock is None else f"2026-03-05T{clock}:00Z"
+            value = json.dumps({"title": title, "time": time_text, "username": "u", "change_type": "edit",
+                                "pageId": 1, "oldsize": 1, "newsize": 2, "revisionId": 5, "old_revisionId": 4})
+            rows.append((None, value.encode(), S.TOPIC, 0, offset, dt(2026, 3, 5, 12, 30), 0))
+            offset += 1
+        spark.createDataFrame(rows, S.ENVELOPE).coalesce(1).write.mode("append").parquet(folder)
+    out, ckpt = scratch + "/out", scratch + "/ckpt"
+    I.run_to_end(RU.dedupe_within_watermark(topic_stream(spark, folder=folder, max_files_per_trigger=1), out, ckpt,
+                                            available_now=True))
+    got = sorted(r["title"] for r in spark.read.parquet(out).collect())
+    assert got == ["a", "b", "c", "d", "e", "nullts"]
+
+
+def test_windowed_counts_emit_each_window_once(spark, topic_folder, scratch, sf001):
+    I.run_to_end(RU.windowed_counts(stream_of(spark, topic_folder), scratch + "/w", scratch + "/ckpt",
+                                    available_now=True))
+    got = spark.read.parquet(scratch + "/w")
+    assert got.groupBy("window_start", "change_type").count().filter("count > 1").count() == 0
+    dec = decode_with_envelope(read_topic_messages(spark, sf001)).filter(
+        F.col("timestamp").isNotNull() & F.col("change_type").isNotNull())
+    from feedlane.functions.timeparse import floor_ntz
+    full = dec.groupBy(floor_ntz(F.col("timestamp"), 60).alias("window_start"), "change_type").agg(
+        F.count(F.lit(1)).alias("all_changes"))
+    joined = got.join(full, ["window_start", "change_type"], "left")
+    assert joined.filter(F.col("all_changes").isNull() | (F.col("changes") > F.col("all_changes"))).count() == 0
+    assert got.count() > 0.9 * full.count()
