@@ -75,18 +75,19 @@ def top_editors_per_day(changes: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("day", F.col("rank").cast("int"), "username", "changes", "pages")
 
 
-def editing_sessions(changes: DataFrame, idle_minutes: int = 30) -> DataFrame:
+def editing_sessions(changes: DataFrame, idle_minutes: int = 30, bucket_seconds: int = HOUR) -> DataFrame:
     """Sessions per editor: a change 30 idle minutes or more after the previous one starts a new session.
 
     Session starts are found on each editor's distinct change instants (so
     changes at the same instant share a session), inside hour buckets with
     the previous instant carried across bucket borders; one very active
-    editor therefore does not serialise the job.
+    editor therefore does not serialise the job.  ``bucket_seconds`` sets
+    the bucket width (smaller splits a hot editor further).
     """
     rows = materialize(changes.filter(F.col("username").isNotNull() & F.col("timestamp").isNotNull()).select(
         "username", "timestamp", "pageId", net_bytes().alias("delta")))
     instants = rows.select("username", "timestamp").distinct()
-    bucket = floor_ntz(F.col("timestamp"), HOUR)
+    bucket = floor_ntz(F.col("timestamp"), bucket_seconds)
     with_prev = previous_row(instants, ["username"], ["timestamp"], bucket, ["timestamp"])
     gap = F.col("timestamp") >= F.col("prev_timestamp") + F.expr(f"INTERVAL {idle_minutes} MINUTES")
     starts = materialize(with_prev.withColumn("_start", F.col("prev_timestamp").isNull() | gap))

@@ -20,14 +20,15 @@ def _edits(changes: DataFrame) -> DataFrame:
     return changes.filter(cond).select(*need)
 
 
-def revert_candidates(changes: DataFrame) -> DataFrame:
+def revert_candidates(changes: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
     """Edits that bring a page back to its size before the previous edit by someone else.
 
-    The previous edit of the same page is found per hour bucket, so a page
-    edited very often is still handled by many tasks.
+    The previous edit of the same page is found per time bucket of
+    ``bucket_seconds``, so a page edited very often is still handled by many
+    tasks.
     """
     edits = materialize(_edits(changes))
-    bucket = floor_ntz(F.col("timestamp"), HOUR)
+    bucket = floor_ntz(F.col("timestamp"), bucket_seconds)
     prev = previous_row(edits, ["pageId"], ["timestamp", "revisionId"], bucket,
                         ["oldsize", "newsize", "username", "revisionId", "timestamp"], prefix="p_")
     hit = (
@@ -122,16 +123,17 @@ def revision_chains(changes: DataFrame) -> DataFrame:
     )
 
 
-def out_of_order_revisions(decoded: DataFrame) -> DataFrame:
+def out_of_order_revisions(decoded: DataFrame, bucket_seconds: int = HOUR) -> DataFrame:
     """Deliveries of a revision older than one already delivered for the same page.
 
     ``decoded`` holds every delivery with ``sent``, ``partition`` and ``offset``.
-    The running maximum is computed per hour of send time and carried across
-    hours, so one busy page does not serialise the job.
+    The running maximum is computed per bucket of send time
+    (``bucket_seconds``) and carried across buckets, so one busy page does
+    not serialise the job.
     """
     rows = materialize(decoded.filter((F.col("pageId") > 0) & (F.col("revisionId") > 0)).select(
         "partition", "offset", "pageId", "revisionId", "sent"))
-    bucket = F.date_trunc("hour", F.col("sent"))
+    bucket = F.floor(F.unix_micros(F.col("sent")) / F.lit(bucket_seconds * 1_000_000))
     marked = running_max_before(rows, ["pageId"], ["sent", "partition", "offset"], bucket,
                                 "revisionId", "newest_before")
     return marked.filter(F.col("revisionId") < F.col("newest_before")).select(

@@ -282,3 +282,19 @@ def test_forecast_beats_previous_day_on_backtest(spark, sf001):
             naive += abs(prev - a)
             assert r["low"] <= r["forecast"] <= r["high"]
     assert err < naive
+
+
+def test_bucket_width_does_not_change_results(spark, data_root):
+    from feedlane.operators import activity as A
+    from feedlane.operators import revisions as RV
+    from feedlane.operators.decode import decode_with_envelope
+    from feedlane.operators.dedupe import changes_from_topic
+    from feedlane.sources.tables import read_topic_messages
+    msgs = read_topic_messages(spark, f"{data_root}/odd")
+    ch = changes_from_topic(msgs).cache()
+    for fn in (A.editing_sessions, RV.revert_candidates):
+        a, b = fn(ch), fn(ch, bucket_seconds=60)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    dec = decode_with_envelope(msgs)
+    a, b = RV.out_of_order_revisions(dec), RV.out_of_order_revisions(dec, bucket_seconds=1)
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
