@@ -19,7 +19,3 @@ def random_uid() -> Column:
     """A random UUID per row; a replayed message gets a new one."""
     return F.expr("uuid()")
 
-
-def change_key(cols: list[str]) -> Column:
-    """Hash of a change's identity fields, nulls kept distinct from any value."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)

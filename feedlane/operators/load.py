@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from feedlane import schema as S
-from feedlane.functions.ids import stable_uid
+from feedlane.functions.ids import random_uid, stable_uid
 from feedlane.operators.decode import decode, to_target_types
 from feedlane.operators.dedupe import keep_one_per_change
 
 
-def target_rows(messages: DataFrame) -> DataFrame:
+def target_rows(messages: DataFrame, uid: str = "stable") -> DataFrame:
     """Envelope rows to the ten target columns, one per message.
 
-    The replay-stable uid is computed from the envelope before it is dropped,
-    so a replayed message always maps to the same row.
+    With ``uid="stable"`` the id is computed from the envelope before it is
+    dropped, so a replayed message always maps to the same row.
+    ``uid="random"`` gives a fresh UUID per row instead, which a replay
+    cannot recognise.
     """
-    rows = decode(messages.withColumn("uid", stable_uid(F.col("topic"), F.col("partition"), F.col("offset"))),
-                  keep=("uid",))
+    if uid == "stable":
+        ids = stable_uid(F.col("topic"), F.col("partition"), F.col("offset"))
+    elif uid == "random":
+        ids = random_uid()
+    else:
+        raise ValueError(f"unknown uid mode {uid!r}")
+    rows = decode(messages.withColumn("uid", ids), keep=("uid",))
     return to_target_types(rows).select(*S.TARGET_COLUMNS)
 
 

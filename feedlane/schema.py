@@ -100,12 +100,6 @@ def api_record_schema() -> T.StructType:
     return T.StructType(out)
 
 
-def decoded_schema() -> T.StructType:
-    out = [T.StructField(c, FIELD_BY_WIRE[c].decoded) for c in VALUE_COLUMNS]
-    out.append(T.StructField("timestamp", T.TimestampNTZType()))
-    return T.StructType(out)
-
-
 def target_schema() -> T.StructType:
     out = [T.StructField(c, FIELD_BY_WIRE[c].target) for c in VALUE_COLUMNS]
     out.append(T.StructField("timestamp", T.TimestampNTZType()))

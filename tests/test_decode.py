@@ -122,3 +122,12 @@ def test_conform_policies(spark):
     with pytest.raises(Exception):
         D.conform(dec, policy="error").collect()
     assert dict(D.conform(dec).dtypes)["oldsize"] == "bigint"
+
+
+def test_random_uids_are_distinct_uuids(spark, sf001):
+    import re
+    from feedlane.operators.load import target_rows
+    rows = target_rows(Q.read_topic_messages(spark, sf001), uid="random").select("uid").collect()
+    ids = [r["uid"] for r in rows]
+    assert len(set(ids)) == len(ids)
+    assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", u) for u in ids)
