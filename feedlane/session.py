@@ -21,9 +21,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without one, where driver and executors share a machine, gets a
     fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _master(spark).startswith("local"):
             raise RuntimeError(
                 "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
             )
@@ -32,11 +32,29 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
+def _master(spark: SparkSession) -> str:
+    try:
+        return spark.sparkContext.master
+    except Exception:
+        return spark.conf.get("spark.master", "")
+
+
 def ensure_reliable_checkpoints(spark: SparkSession) -> str:
     """Make DataFrame.checkpoint() write under the configured shared folder."""
     root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not _context_checkpoint_dir(spark):
+        try:
+            spark.sparkContext.setCheckpointDir(root)
+        except Exception:
+            # Spark Connect servers read spark.checkpoint.dir themselves.
+            pass
     return root
 
 

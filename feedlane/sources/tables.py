@@ -18,8 +18,13 @@ def spread(df: DataFrame) -> DataFrame:
     a small one stored as a single row group would otherwise be decoded by
     one task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
