@@ -55,6 +55,18 @@ class FileTable:
         staged = rows.select(*cols).checkpoint()
         staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD).parquet(self.path)
 
+    def compact(self, spark: SparkSession, load: str, partitions: int | None = None) -> None:
+        """Merge every load into one named ``load``, rewriting the table.
+
+        A stream writes one load per micro-batch; compacting now and then
+        keeps the number of folders and small files down.  Run it while the
+        streams writing this table are stopped, so no batch is half-written.
+        """
+        rows = self.read_all(spark).withColumn(LOAD, F.lit(load))
+        if partitions:
+            rows = rows.repartition(partitions)
+        self.rewrite(rows)
+
 
 @dataclass
 class CatalogTable(FileTable):

@@ -301,3 +301,16 @@ def test_windowed_counts_emit_each_window_once(spark, topic_folder, scratch, sf0
     joined = got.join(full, ["window_start", "change_type"], "left")
     assert joined.filter(F.col("all_changes").isNull() | (F.col("changes") > F.col("all_changes"))).count() == 0
     assert got.count() > 0.9 * full.count()
+
+
+def test_compact_merges_loads_without_changing_rows(spark, topic_folder, scratch):
+    table = FileTable(scratch + "/target")
+    I.run_to_end(I.ingest(stream_of(spark, topic_folder), table, scratch + "/ckpt", available_now=True))
+    before = Counter(tuple(r) for r in table.read(spark).collect())
+    assert table.read_all(spark).select("load").distinct().count() >= 2
+    table.compact(spark, "compacted-1", partitions=2)
+    assert [r[0] for r in table.read_all(spark).select("load").distinct().collect()] == ["compacted-1"]
+    assert Counter(tuple(r) for r in table.read(spark).collect()) == before
+    # The stream resumes after compaction and adds nothing it already wrote.
+    I.run_to_end(I.ingest(stream_of(spark, topic_folder), table, scratch + "/ckpt", available_now=True))
+    assert table.read(spark).count() == sum(before.values())
