@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from feedlane.functions.text import editor_kind
 from feedlane.functions.timeparse import floor_ntz
-from feedlane.operators.ordered import first_at_or_before, previous_row
+from feedlane.operators.ordered import session_starts
 from feedlane.session import materialize
 
 MINUTE = 60
@@ -79,20 +79,16 @@ def editing_sessions(changes: DataFrame, idle_minutes: int = 30, bucket_seconds:
     """Sessions per editor: a change 30 idle minutes or more after the previous one starts a new session.
 
     Session starts are found on each editor's distinct change instants (so
-    changes at the same instant share a session), inside hour buckets with
-    the previous instant carried across bucket borders; one very active
+    changes at the same instant share a session), per time bucket with the
+    state at bucket borders carried through a small summary; one very active
     editor therefore does not serialise the job.  ``bucket_seconds`` sets
     the bucket width (smaller splits a hot editor further).
     """
     rows = materialize(changes.filter(F.col("username").isNotNull() & F.col("timestamp").isNotNull()).select(
         "username", "timestamp", "pageId", net_bytes().alias("delta")))
     instants = rows.select("username", "timestamp").distinct()
-    bucket = floor_ntz(F.col("timestamp"), bucket_seconds)
-    with_prev = previous_row(instants, ["username"], ["timestamp"], bucket, ["timestamp"])
-    gap = F.col("timestamp") >= F.col("prev_timestamp") + F.expr(f"INTERVAL {idle_minutes} MINUTES")
-    starts = materialize(with_prev.withColumn("_start", F.col("prev_timestamp").isNull() | gap))
-    tagged = first_at_or_before(starts, ["username"], ["timestamp"], bucket, "_start", "timestamp", "session_start")
-    sessions = tagged.select("username", "timestamp", "session_start")
+    sessions = session_starts(instants, ["username"], "timestamp", floor_ntz(F.col("timestamp"), bucket_seconds),
+                              F.expr(f"INTERVAL {idle_minutes} MINUTES"))
     return (
         rows.join(sessions, ["username", "timestamp"])
         .groupBy("username", "session_start")

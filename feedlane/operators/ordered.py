@@ -52,21 +52,6 @@ def running_max_before(df: DataFrame, key: list[str], order: list[str], bucket:
     return joined.withColumn(out, F.greatest("_local", "_carry")).drop("_bkt", "_local", "_carry")
 
 
-def first_at_or_before(df: DataFrame, key: list[str], order: list[str], bucket: Column,
-                       flag: str, value: str, out: str) -> DataFrame:
-    """Add ``out``: ``value`` of the latest row at or before this one whose ``flag`` is true."""
-    b = df.withColumn("_bkt", bucket)
-    w = Window.partitionBy(*key, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    b = b.withColumn("_local", F.last(F.when(F.col(flag), F.col(value)), ignorenulls=True).over(w))
-    summary = b.groupBy(*key, "_bkt").agg(
-        F.max_by(F.when(F.col(flag), F.col(value)), F.when(F.col(flag), F.struct(*order))).alias("_blast")
-    )
-    wb = Window.partitionBy(*key).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*key, "_bkt", F.last("_blast", ignorenulls=True).over(wb).alias("_carry"))
-    joined = b.join(carried, on=[*key, "_bkt"], how="left")
-    return joined.withColumn(out, F.coalesce("_local", "_carry")).drop("_bkt", "_local", "_carry")
-
-
 def quantile_disc(df: DataFrame, group: list[str], value: str, q_percent: int, out: str,
                   bucket_width: int = 1_000_000) -> DataFrame:
     """Exact discrete quantile per group: the smallest v with at least q% of values <= v.
@@ -94,3 +79,33 @@ def quantile_disc(df: DataFrame, group: list[str], value: str, q_percent: int, o
     return (inside.withColumn("_cum", F.sum("_n").over(wi))
             .filter(F.col("_cum") >= F.col("_r"))
             .groupBy(*group).agg(F.min(value).alias(out)))
+
+
+def session_starts(instants: DataFrame, key: list[str], ts: str, bucket: Column, idle: Column) -> DataFrame:
+    """Add ``session_start`` to distinct (key, ts) rows: sessions break after an ``idle`` gap.
+
+    One window pass per bucket finds the breaks whose previous instant lies
+    in the same bucket.  A small per-bucket summary (first and last instant,
+    last break) decides, across bucket borders, whether a bucket's first
+    instant starts a session and which start is in effect when a bucket
+    begins.
+    """
+    b = instants.withColumn("_bkt", bucket)
+    w = Window.partitionBy(*key, "_bkt").orderBy(ts)
+    b = b.withColumn("_prev", F.lag(ts).over(w))
+    b = b.withColumn("_brk", F.when(F.col(ts) >= F.col("_prev") + idle, F.col(ts)))
+    b = b.withColumn("_local", F.last("_brk", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = b.groupBy(*key, "_bkt").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_brk").alias("_last_brk"))
+    wb = Window.partitionBy(*key).orderBy("_bkt")
+    prev_last = F.lag("_last").over(wb)
+    summary = summary.withColumn("_first_starts", prev_last.isNull() | (F.col("_first") >= prev_last + idle))
+    summary = summary.withColumn(
+        "_end", F.coalesce("_last_brk", F.when(F.col("_first_starts"), F.col("_first"))))
+    summary = summary.withColumn(
+        "_carry", F.last("_end", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)))
+    entry = summary.select(*key, "_bkt", "_first", "_first_starts", "_carry")
+    joined = b.join(entry, [*key, "_bkt"])
+    start = F.coalesce("_local", F.when(F.col("_first_starts"), F.col("_first")), F.col("_carry"))
+    return joined.withColumn("session_start", start).drop(
+        "_bkt", "_prev", "_brk", "_local", "_first", "_first_starts", "_carry")
