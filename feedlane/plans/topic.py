@@ -125,3 +125,36 @@ WHERE topic = 'recent_changes' AND value IS NOT NULL AND octet_length(value) > 0
 GROUP BY value
 HAVING count(*) >= 2
 """
+
+WIRE_VERSION_MIX_SQL = """
+WITH m AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day,
+         coalesce(json_type(CASE WHEN json_valid(decode(value)) THEN decode(value) END) = 'OBJECT', false) AS obj,
+         decode(value) AS v
+  FROM change_messages
+  WHERE topic = 'recent_changes'
+),
+k AS (SELECT day, obj, json_keys(CASE WHEN obj THEN v ELSE '{}' END) AS keys FROM m)
+SELECT day,
+  count(*) FILTER (WHERE obj AND list_contains(keys, 'time') AND NOT list_contains(keys, 'time_stamp')) AS time_key,
+  count(*) FILTER (WHERE obj AND list_contains(keys, 'time_stamp') AND NOT list_contains(keys, 'time')) AS time_stamp_key,
+  count(*) FILTER (WHERE obj AND list_contains(keys, 'time') AND list_contains(keys, 'time_stamp')) AS both_keys,
+  count(*) FILTER (WHERE obj AND NOT list_contains(keys, 'time') AND NOT list_contains(keys, 'time_stamp')) AS neither,
+  count(*) FILTER (WHERE NOT obj) AS not_object
+FROM k
+GROUP BY day
+"""
+
+MESSAGE_KEY_PROFILE_SQL = """
+WITH m AS (
+  SELECT decode(value) AS v, "timestamp",
+         coalesce(json_type(CASE WHEN json_valid(decode(value)) THEN decode(value) END) = 'OBJECT', false) AS obj
+  FROM change_messages
+  WHERE topic = 'recent_changes'
+)
+SELECT list_sort(list_distinct(json_keys(CASE WHEN obj THEN v ELSE '{}' END))) AS keys, count(*) AS messages,
+       min("timestamp") AS first_sent, max("timestamp") AS last_sent
+FROM m
+WHERE obj
+GROUP BY 1
+"""

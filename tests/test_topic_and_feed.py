@@ -18,16 +18,21 @@ from tests import plain as R
 from tests.test_reports import floor_to, python_changes
 
 SQL_CHECKS = {
-    "stable_change_id": topic.STABLE_CHANGE_ID_SQL,
-    "partition_summary": topic.PARTITION_SUMMARY_SQL,
-    "offset_gaps": topic.OFFSET_GAPS_SQL,
-    "repeated_deliveries": topic.REPEATED_DELIVERIES_SQL,
+    "stable_change_id": (topic.stable_change_id, topic.STABLE_CHANGE_ID_SQL),
+    "partition_summary": (topic.partition_summary, topic.PARTITION_SUMMARY_SQL),
+    "offset_gaps": (topic.offset_gaps, topic.OFFSET_GAPS_SQL),
+    "repeated_deliveries": (topic.repeated_deliveries, topic.REPEATED_DELIVERIES_SQL),
+    "scan_responses": (feed.scan_responses, feed.SCAN_RESPONSES_SQL),
+    "wire_version_mix": (topic.wire_version_mix, topic.WIRE_VERSION_MIX_SQL),
+    "message_key_profile": (topic.message_key_profile, topic.MESSAGE_KEY_PROFILE_SQL),
 }
 
 
 def normal(v):
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return R.utc_wall(v)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
@@ -36,11 +41,13 @@ def normal(v):
 def test_matches_duckdb(spark, data_root, name, folder):
     data = f"{data_root}/{folder}"
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW change_messages AS SELECT * FROM read_parquet('{data}/change_messages.parquet')")
-    want = Counter(tuple(normal(v) for v in row) for row in con.execute(SQL_CHECKS[name]).fetchall())
-    df = getattr(topic, name)(spark, data)
+    for table in ("change_messages", "feed_responses"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data}/{table}.parquet')")
+    job, sql = SQL_CHECKS[name]
+    want = Counter(tuple(normal(v) for v in row) for row in con.execute(sql).fetchall())
+    df = job(spark, data)
     # Spark hands instants to Python as naive local times of this process.
-    got = Counter(tuple(R.utc_wall(v) if isinstance(v, datetime) else v for v in row) for row in df.collect())
+    got = Counter(tuple(R.utc_wall(v) if isinstance(v, datetime) else normal(v) for v in row) for row in df.collect())
     assert got == want
 
 
