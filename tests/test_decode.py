@@ -57,7 +57,7 @@ def test_decode_keeps_one_row_per_message(spark, odd):
     assert out.select("partition", "offset").distinct().count() <= out.count()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_decode_whole_table_matches_plain_python(spark, data_root, folder):
     data = f"{data_root}/{folder}"
     raw = Q.read_topic_messages(spark, data).select("partition", "offset", "value").collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -32,7 +33,11 @@ def python_changes(spark, data):
     return [dict(zip(KEY, k), copies=n, partition=f[1], offset=f[2]) for k, (n, f) in groups.items()]
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+# FEEDLANE_BIG_TESTS=1 adds the sf0.1 tables to the whole-table comparisons.
+FOLDERS = ["sf0.01", "odd"] + (["sf0.1"] if os.environ.get("FEEDLANE_BIG_TESTS") else [])
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
 def case(request, spark, data_root):
     data = f"{data_root}/{request.param}"
     return data, python_changes(spark, data)

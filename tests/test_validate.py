@@ -43,7 +43,7 @@ def test_reason_cases(spark):
         assert R.reason(None if v is None else v.encode()) == REASON_CASES[v], v
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
 def test_quarantine_and_report_match_plain_python(spark, data_root, folder):
     from feedlane.operators.validate import quarantine
     data = f"{data_root}/{folder}"
