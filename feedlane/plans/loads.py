@@ -15,10 +15,11 @@ from feedlane.functions.timeparse import instant_to_utc_wall
 from feedlane.operators import decode as D
 from feedlane.operators import load as L
 from feedlane.operators.dedupe import changes_from_topic
-from feedlane.session import ensure_reliable_checkpoints, run_folder
+from feedlane.operators.reencode import reencode
+from feedlane.session import ensure_reliable_checkpoints, materialize, run_folder
 from feedlane.sinks.table import FileTable
 from feedlane.sinks.topic import Topic, read_back
-from feedlane.sources.tables import read_change_log, read_topic_messages
+from feedlane.sources.tables import read_change_log, read_topic_messages, spread
 from feedlane.sources.topic import responses_stream, topic_stream
 from feedlane.streaming import ingest as I
 from feedlane.streaming import publish as P
@@ -87,7 +88,7 @@ def backfill(spark: SparkSession, messages: DataFrame, table: FileTable, load: s
     """Batch load of the whole topic; rows whose stable uid is present are skipped."""
     table.create_if_missing(spark)
     rows = L.not_in_table(L.target_rows(messages), table.read(spark))
-    table.write_load(rows.checkpoint(), load)
+    table.write_load(materialize(rows), load)
 
 
 def backfill_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def merge_into_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _seeded_table(spark, data_dir, "merge")
     for n in range(2):
         new = L.changes_not_in_table(changes_from_topic(read_topic_messages(spark, data_dir)), table.read(spark))
-        table.write_load(new.checkpoint(), f"merge-{n}")
+        table.write_load(materialize(new), f"merge-{n}")
     return table.read(spark)
 
 
@@ -142,6 +143,11 @@ def export_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*S.CHANGE_COLUMNS, "day")
 
 
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved responses read with their declared schema."""
+    return spread(spark.read.schema(S.RESPONSES).parquet(f"{data_dir.rstrip('/')}/{RESPONSES_FILE}"))
+
+
 def _topic(spark: SparkSession, name: str) -> Topic:
     return Topic(folder=run_folder(spark, name) + "/topic")
 
@@ -149,7 +155,7 @@ def _topic(spark: SparkSession, name: str) -> Topic:
 def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish complete records of the saved responses as keyless JSON messages; read them back."""
     topic = _topic(spark, "publish")
-    P.publish(spark.read.schema(S.RESPONSES).parquet(f"{data_dir.rstrip('/')}/{RESPONSES_FILE}"), topic)
+    P.publish(_responses(spark, data_dir), topic)
     return P.published(read_back(spark, topic))
 
 
@@ -177,7 +183,7 @@ def publish_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses to a fresh topic, then the topic streamed into a fresh target table."""
     run = run_folder(spark, "publish_ingest")
     topic = Topic(folder=run + "/topic")
-    P.publish(spark.read.schema(S.RESPONSES).parquet(f"{data_dir.rstrip('/')}/{RESPONSES_FILE}"), topic)
+    P.publish(_responses(spark, data_dir), topic)
     table = FileTable(run + "/target")
     messages = topic_stream(spark, folder=topic.folder)
     I.run_to_end(I.ingest(messages, table, run + "/checkpoint", available_now=True))
@@ -186,7 +192,6 @@ def publish_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reencode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite both producer versions into one compact wire form on a clean topic folder."""
-    from feedlane.operators.reencode import reencode
     out = run_folder(spark, "reencode") + "/topic"
     rows = reencode(read_topic_messages(spark, data_dir))
     rows.select("key", F.col("value").cast("binary").alias("value"), "topic", "partition", "offset",
@@ -195,6 +200,7 @@ def reencode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute counts kept live from the topic stream, upserted each batch; stopped and resumed once."""
     run = run_folder(spark, "live_minutes")
     for _ in range(2):
         I.run_to_end(RU.live_minute_counts(_messages_stream(spark, data_dir), run + "/counts", run + "/checkpoint",
@@ -203,6 +209,7 @@ def live_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summary per change type over distinct changes, merged batch by batch from the topic stream."""
     run = run_folder(spark, "daily_rollup")
     I.run_to_end(RU.daily_rollup_upsert(_messages_stream(spark, data_dir), run + "/summary", run + "/seen",
                                         run + "/checkpoint", available_now=True))
@@ -211,6 +218,7 @@ def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute counts with a ten-minute watermark; each closed window written once."""
     run = run_folder(spark, "windowed")
     I.run_to_end(RU.windowed_counts(_messages_stream(spark, data_dir), run + "/counts", run + "/checkpoint",
                                     available_now=True))
@@ -218,6 +226,7 @@ def windowed_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded changes of the stream without repeats inside a ten-minute event-time watermark."""
     run = run_folder(spark, "dedupe_stream")
     I.run_to_end(RU.dedupe_within_watermark(_messages_stream(spark, data_dir), run + "/changes",
                                             run + "/checkpoint", available_now=True))
