@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlane.operators import decode as D
+from feedlane.operators import revisions as RV
+from feedlane.operators.dedupe import changes_from_topic
 from feedlane.operators import topic_health as H
 from feedlane.operators import validate as V
 from feedlane.sources.tables import read_messages, read_topic_messages
@@ -69,13 +71,11 @@ def send_lag_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from feedlane.operators.revisions import out_of_order_revisions as ooo
-    return ooo(D.decode_with_envelope(read_topic_messages(spark, data_dir)))
+    return RV.out_of_order_revisions(D.decode_with_envelope(read_topic_messages(spark, data_dir)))
 
 
 def distinct_topic_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct changes of the topic with copies and the kept delivery."""
-    from feedlane.operators.dedupe import changes_from_topic
     return changes_from_topic(read_topic_messages(spark, data_dir))
 
 
