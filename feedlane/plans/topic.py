@@ -35,42 +35,52 @@ def conform_change_rows(spark: SparkSession, data_dir: str, policy: str = "rejec
 
 
 def username_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded changes whose username or change type is longer than the target columns allow."""
     return V.username_limit_violations(D.decode(read_topic_messages(spark, data_dir)))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic messages per UTC send day and validation outcome."""
     return V.validation_report(read_topic_messages(spark, data_dir))
 
 
 def wire_version_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per UTC send day by which event-time key they carry."""
     return V.wire_version_mix(read_topic_messages(spark, data_dir))
 
 
 def message_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per distinct set of top-level JSON keys, to catch producer schema drift."""
     return V.message_key_profile(read_topic_messages(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of missing offsets inside each topic partition."""
     return H.offset_gaps(read_messages(spark, data_dir))
 
 
 def partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: messages, offset range, send-time range and empty values."""
     return H.partition_summary(read_messages(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages sent more than ten minutes after their event time."""
     return H.late_arrivals(D.decode_with_envelope(read_topic_messages(spark, data_dir)))
 
 
 def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message values delivered more than once, with how often and over what span."""
     return H.repeated_deliveries(read_topic_messages(spark, data_dir))
 
 
 def send_lag_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-to-topic lag per event hour: mean, max, late count and exact 99th percentile."""
     return H.send_lag_per_hour(D.decode_with_envelope(read_topic_messages(spark, data_dir)))
 
 
 def out_of_order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages delivered after a newer revision of the same page."""
     return RV.out_of_order_revisions(D.decode_with_envelope(read_topic_messages(spark, data_dir)))
 
 
