@@ -11,6 +11,7 @@ on a cluster it must name a shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
@@ -26,7 +27,10 @@ def jobs() -> dict:
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
-                out[name] = fn
+                params = list(inspect.signature(fn).parameters.values())
+                rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+                if [p.name for p in params[:2]] == ["spark", "data_dir"] and rest_optional:
+                    out[name] = fn
     return out
 
 
