@@ -298,3 +298,27 @@ def test_bucket_width_does_not_change_results(spark, data_root):
     dec = decode_with_envelope(msgs)
     a, b = RV.out_of_order_revisions(dec), RV.out_of_order_revisions(dec, bucket_seconds=1)
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_heavy_hitter_sketch_bounds_with_few_counters(spark):
+    import random
+    from datetime import datetime, timedelta
+    from feedlane.operators.approx import approx_top_pages
+    rnd = random.Random(7)
+    rows = []
+    # Made-up skewed page popularity over two days.
+    for day in range(2):
+        for _ in range(6000):
+            page = 1 if rnd.random() < 0.3 else int(rnd.paretovariate(1.1)) + 1
+            rows.append((page, datetime(2026, 3, 5 + day, 12) + timedelta(seconds=rnd.randint(0, 3000))))
+    df = spark.createDataFrame(rows, "pageId bigint, timestamp timestamp_ntz").repartition(6)
+    k, share = 40, 0.02
+    got = {(r["day"], r["pageId"]): r["changes"] for r in approx_top_pages(df, share=share, counters=k).collect()}
+    true = Counter((t.date(), p) for p, t in rows)
+    totals = Counter(t.date() for _, t in rows)
+    for (day, page), n in true.items():
+        bound = totals[day] / (k + 1)
+        if n >= share * totals[day]:
+            assert (day, page) in got and n - bound <= got[(day, page)] <= n
+    for (day, page), est in got.items():
+        assert est <= true[(day, page)] and true[(day, page)] >= share * totals[day] - totals[day] / (k + 1)
