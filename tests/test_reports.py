@@ -243,3 +243,14 @@ def test_user_and_page_summaries(spark, case):
                           min(ts, default=None), max(ts, default=None), sum(d for d in ds if d > 0),
                           sum(-d for d in ds if d < 0))
     assert len(got) == len(users)
+
+
+def test_position_key_round_trip_and_order(spark):
+    from pyspark.sql import functions as F
+    from feedlane.operators.dedupe import position_key, position_of
+    vals = [(p, o) for p in (-2**31, -1, 0, 5, 2**31 - 1) for o in (-2**63, -1, 0, 7, 2**63 - 1)]
+    df = spark.createDataFrame(vals, "p int, o long").withColumn("k", position_key(F.col("p"), F.col("o")))
+    p, o = position_of(F.col("k"))
+    rows = df.select("p", "o", "k", p.alias("p2"), o.alias("o2")).collect()
+    assert all(r["p"] == r["p2"] and r["o"] == r["o2"] for r in rows)
+    assert [(r["p"], r["o"]) for r in sorted(rows, key=lambda r: r["k"])] == sorted(vals)
