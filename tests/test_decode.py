@@ -22,6 +22,7 @@ def envelope(spark, values):
     return spark.createDataFrame(rows, S.ENVELOPE)
 
 
+# Made-up message values covering the decoder's edge cases, not real feed data.
 CASES = [
     '{"title":"a","title":"b"}',
     '{"title":12,"username":true}',
@@ -111,6 +112,7 @@ def test_stable_ids_are_sha256_of_topic_partition_offset(spark, sf001):
 
 
 def test_conform_policies(spark):
+    # Made-up usernames and change types at and beyond the limits.
     long_name = "Ä" * 26
     rows = [long_name, "x" * 25, None]
     values = [None if u is None else '{"username":"%s","change_type":"categorize!"}' % u for u in rows]

@@ -11,6 +11,7 @@ from feedlane.plans import topic as Q
 from tests import plain as R
 from tests.test_decode import envelope
 
+# Made-up message values, one per validation outcome, not real feed data.
 REASON_CASES = {
     None: "empty",
     "": "empty",
