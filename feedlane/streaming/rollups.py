@@ -10,7 +10,7 @@ from feedlane.functions.timeparse import floor_ntz, instant_to_utc_wall, ntz_mic
 from feedlane.operators.activity import net_bytes, sum_or_zero
 from feedlane.operators.decode import decode_with_envelope
 from feedlane.operators.dedupe import distinct_changes
-from feedlane.session import ensure_reliable_checkpoints
+from feedlane.session import ensure_reliable_checkpoints, materialize
 from feedlane.streaming.ingest import start
 
 
@@ -36,8 +36,7 @@ def _upsert_days(spark: SparkSession, path: str, schema: T.StructType, updates:
         return
     current = spark.read.schema(schema).parquet(path).filter(F.col("day").isin(days))
     merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*schema.fieldNames()))
-    ensure_reliable_checkpoints(spark)
-    (merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
@@ -105,7 +104,7 @@ def daily_rollup_upsert(messages: DataFrame, path: str, seen_path: str, checkpoi
         changes = (distinct_changes(decode_with_envelope(batch))
                    .filter(F.col("timestamp").isNotNull() & F.col("change_type").isNotNull())
                    .select(*S.CHANGE_COLUMNS).withColumn("day", F.to_date("timestamp")))
-        changes = changes.checkpoint() if sp.sparkContext.getCheckpointDir() else changes
+        changes = materialize(changes)
         days = _days_touched(changes, "day")
         if not days:
             return
