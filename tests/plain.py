@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 WIRE_INT = {"pageId": 64, "oldsize": 32, "newsize": 32, "revisionId": 64, "old_revisionId": 64}
 WIRE_TEXT = ["title", "username", "change_type"]
-ISO = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)?")
+ISO = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|[+-]\d{2}(?::?\d{2})?)?)?")
 
 
 def parse_time(text):
@@ -26,7 +26,8 @@ def parse_time(text):
         base += timedelta(microseconds=int((frac[1:] + "000000")[:6]))
     if zone and zone != "Z":
         sign = 1 if zone[0] == "+" else -1
-        base -= sign * timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+        digits = zone[1:].replace(":", "")
+        base -= sign * timedelta(hours=int(digits[:2]), minutes=int(digits[2:4] or 0))
     return base
 
 

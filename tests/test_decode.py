@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from feedlane import schema as S
@@ -133,3 +134,22 @@ def test_random_uids_are_distinct_uuids(spark, sf001):
     ids = [r["uid"] for r in rows]
     assert len(set(ids)) == len(ids)
     assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}", u) for u in ids)
+
+
+# Made-up event-time texts: ISO-like pieces, some valid, some impossible or malformed.
+_piece = st.sampled_from
+_time_text = st.builds(
+    lambda y, mo, d, sep, h, mi, s, frac, zone, pad: f"{pad}{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{frac}{zone}",
+    st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32), _piece(["T", " ", "t", "  "]),
+    st.integers(0, 25), st.integers(0, 60), st.integers(0, 60), _piece(["", ".5", ".123456", ".123456789", "."]),
+    _piece(["", "Z", "+02:00", "-05:30", "+0200", "+02", "z", "+2:00"]), _piece(["", "", "", " "]),
+) | st.builds(lambda y, mo, d: f"{y:04d}-{mo:02d}-{d:02d}", st.integers(1900, 2100), st.integers(0, 13),
+              st.integers(0, 32)) | st.text(max_size=12)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(_time_text, min_size=20, max_size=60))
+def test_time_parse_matches_plain_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_event_time(F.col("t"))).collect()]
+    assert got == [R.parse_time(t) for t in texts]
