@@ -11,12 +11,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Scans with fewer splits than this are spread; larger ones are already parallel.
+SMALL_SCAN_SPLITS = 16
+# Upper bound on the partitions a small scan is spread over.
+SPREAD_MAX_PARTITIONS = 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the session has cores.
+    """Spread a tiny scan over the session's cores.
 
-    A large table already arrives in many splits and is returned unchanged;
-    a small one stored as a single row group would otherwise be decoded by
-    one task.
+    A table stored as one or a few row groups arrives as a handful of splits
+    and would be decoded by that many tasks; it is repartitioned round-robin.
+    Any scan with ``SMALL_SCAN_SPLITS`` splits or more is returned unchanged,
+    so large tables are never reshuffled for this.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -24,7 +31,9 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(cores) if splits < cores else df
+    if splits < min(cores, SMALL_SCAN_SPLITS):
+        return df.repartition(min(cores, SPREAD_MAX_PARTITIONS))
+    return df
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
