@@ -90,7 +90,10 @@ def console_preview(decoded: DataFrame, checkpoint: str, trigger: str = "2 secon
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for a bounded (available-now) run; stop it when the time limit passes."""
-    query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
+    if timeout_s:
+        query.awaitTermination(timeout_s)
+    else:
+        query.awaitTermination()
     if query.isActive:
         query.stop()
     if query.exception() is not None:
