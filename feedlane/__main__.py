@@ -35,6 +35,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     known = jobs()
     parser = argparse.ArgumentParser(prog="feedlane", description="Run one named change-feed job.")
     parser.add_argument("job", choices=sorted(known))

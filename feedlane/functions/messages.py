@@ -19,6 +19,7 @@ def object_keys(text: Column) -> Column:
 
 
 def is_object(text: Column) -> Column:
+    """True when the text is one JSON object."""
     return object_keys(text).isNotNull()
 
 

@@ -23,10 +23,12 @@ def net_bytes(new: str = "newsize", old: str = "oldsize") -> Column:
 
 
 def sum_or_zero(c: Column) -> Column:
+    """Sum that gives 0, not NULL, when no row contributes."""
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
 def changes_per_minute(changes: DataFrame) -> DataFrame:
+    """Changes and net bytes per UTC minute and change type."""
     return (
         changes.filter(F.col("timestamp").isNotNull() & F.col("change_type").isNotNull())
         .groupBy(floor_ntz(F.col("timestamp"), MINUTE).alias("window_start"), "change_type")
@@ -56,6 +58,7 @@ def top_n(counts: DataFrame, group: list[str], order: list[Column], n: int) -> D
 
 
 def top_pages_per_hour(changes: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most changed pages per UTC hour (changes descending, pageId ascending)."""
     counts = (
         changes.filter(F.col("timestamp").isNotNull() & (F.col("pageId") > 0))
         .groupBy(floor_ntz(F.col("timestamp"), HOUR).alias("hour_start"), "pageId")
@@ -66,6 +69,7 @@ def top_pages_per_hour(changes: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_editors_per_day(changes: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most active editors per UTC day, with the pages each touched."""
     counts = (
         changes.filter(F.col("timestamp").isNotNull() & F.col("username").isNotNull())
         .groupBy(F.to_date("timestamp").alias("day"), "username")
@@ -103,6 +107,7 @@ def editing_sessions(changes: DataFrame, idle_minutes: int = 30, bucket_seconds:
 
 
 def page_activity_summary(changes: DataFrame) -> DataFrame:
+    """Per page: changes, editors, first and last change, net bytes and creations."""
     return (
         changes.filter(F.col("pageId") > 0)
         .groupBy("pageId")
@@ -118,6 +123,7 @@ def page_activity_summary(changes: DataFrame) -> DataFrame:
 
 
 def user_activity_summary(changes: DataFrame) -> DataFrame:
+    """Per editor: changes, pages, first and last change, bytes added and removed."""
     delta = net_bytes()
     return (
         changes.filter(F.col("username").isNotNull())
@@ -134,6 +140,7 @@ def user_activity_summary(changes: DataFrame) -> DataFrame:
 
 
 def new_pages_per_day(changes: DataFrame) -> DataFrame:
+    """Page creations per UTC day with distinct pages, creators and initial bytes."""
     return (
         changes.filter((F.col("change_type") == "new") & F.col("timestamp").isNotNull())
         .groupBy(F.to_date("timestamp").alias("day"))
@@ -165,6 +172,7 @@ def largest_edits(changes: DataFrame, n: int = 100) -> DataFrame:
 
 
 def editor_kind_share(changes: DataFrame) -> DataFrame:
+    """Changes and distinct editors per UTC hour and kind of editor."""
     return (
         changes.filter(F.col("timestamp").isNotNull())
         .groupBy(floor_ntz(F.col("timestamp"), HOUR).alias("hour_start"), editor_kind(F.col("username")).alias("kind"))
@@ -173,6 +181,7 @@ def editor_kind_share(changes: DataFrame) -> DataFrame:
 
 
 def hourly_activity_profile(changes: DataFrame) -> DataFrame:
+    """Changes per weekday (1 Monday) and hour, with contributing days and their mean."""
     return (
         changes.filter(F.col("timestamp").isNotNull())
         .groupBy((F.weekday("timestamp") + 1).alias("weekday"), F.hour("timestamp").alias("hour"))
@@ -183,6 +192,7 @@ def hourly_activity_profile(changes: DataFrame) -> DataFrame:
 
 
 def new_editors_per_day(changes: DataFrame) -> DataFrame:
+    """Active editors per UTC day and those whose first change falls on it."""
     days = materialize(
         changes.filter(F.col("username").isNotNull() & F.col("timestamp").isNotNull())
         .select("username", F.to_date("timestamp").alias("day"))

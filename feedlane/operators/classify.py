@@ -40,6 +40,7 @@ def editor_labels(responses: DataFrame) -> DataFrame:
 
 
 def editor_features(changes: DataFrame) -> DataFrame:
+    """Behaviour features per editor from distinct changes."""
     rows = changes.filter(F.col("username").isNotNull())
     delta = F.abs(F.col("newsize").cast("bigint") - F.col("oldsize").cast("bigint"))
     agg = rows.groupBy("username").agg(
@@ -67,6 +68,7 @@ def editor_features(changes: DataFrame) -> DataFrame:
 
 
 def train(features: DataFrame, labels: DataFrame):
+    """Fit scaler and logistic regression on editors that have a label."""
     data = features.join(labels, "username")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -77,6 +79,7 @@ def train(features: DataFrame, labels: DataFrame):
 
 
 def score(model, features: DataFrame) -> DataFrame:
+    """Bot probability for every editor of ``features``."""
     out = model.transform(features)
     return out.select("username", *FEATURES, "changes",
                       vector_to_array("probability")[1].alias("bot_score"))

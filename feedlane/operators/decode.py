@@ -48,6 +48,7 @@ def time_texts(messages: DataFrame) -> DataFrame:
 
 
 def with_stable_uid(messages: DataFrame, name: str = "uid") -> DataFrame:
+    """Add the replay-stable id of each envelope row."""
     return messages.withColumn(name, stable_uid(F.col("topic"), F.col("partition"), F.col("offset")))
 
 
@@ -60,6 +61,7 @@ def to_target_types(decoded: DataFrame) -> DataFrame:
 
 
 def length_violation(limits: dict[str, int]) -> Column:
+    """True where any limited text column is longer than its limit (NULL passes)."""
     cond = F.lit(False)
     for name, limit in limits.items():
         cond = cond | F.coalesce(code_points(F.col(name)) > limit, F.lit(False))

@@ -11,6 +11,7 @@ from feedlane.operators.decode import decode_with_envelope
 
 
 def not_all_null(cols: list[str]):
+    """True where at least one of ``cols`` is not NULL."""
     cond = F.lit(False)
     for c in cols:
         cond = cond | F.col(c).isNotNull()
@@ -29,6 +30,7 @@ def _dec(v: int) -> Column:
 
 
 def position_key(partition: Column, offset: Column) -> Column:
+    """Pack (partition, offset) into one DECIMAL(38,0) that orders like the pair."""
     return ((partition.cast("decimal(38,0)") + _dec(_PART_SHIFT)) * _dec(_SPAN)
             + (offset.cast("decimal(38,0)") + _dec(_OFFSET_SHIFT))).cast("decimal(38,0)")
 

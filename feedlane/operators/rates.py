@@ -11,6 +11,7 @@ _MIN_US = 60 * 1_000_000
 
 
 def per_minute_counts(changes: DataFrame) -> DataFrame:
+    """Changes per UTC minute."""
     return (
         changes.filter(F.col("timestamp").isNotNull())
         .groupBy(floor_ntz(F.col("timestamp"), 60).alias("minute_start"))

@@ -25,6 +25,7 @@ def feed_changes(responses: DataFrame) -> DataFrame:
 
 
 def topic_changes(messages: DataFrame) -> DataFrame:
+    """Decoded topic rows that are not wholly NULL, as change tuples."""
     rows = decode(messages, keep=()).filter(not_all_null(S.CHANGE_COLUMNS))
     return rows.select(*[(F.col(c).cast("bigint") if c in S.INT_FIELDS else F.col(c)).alias(c) for c in S.CHANGE_COLUMNS])
 
@@ -48,6 +49,7 @@ def reconcile(responses: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def response_errors_report(responses: DataFrame) -> DataFrame:
+    """Distinct responses per UTC fetch day and outcome, with record totals."""
     return (
         response_outcome(once_per_request(responses))
         .groupBy(utc_date(F.col("fetched_at")).alias("day"), "outcome")

@@ -69,6 +69,7 @@ def edit_war_pages(changes: DataFrame, within_minutes: int = 60, min_reverts: in
 
 
 def revision_chain_gaps(changes: DataFrame) -> DataFrame:
+    """Links whose parent revision is not among the known revisions."""
     changes = materialize(changes.select("pageId", "revisionId", "old_revisionId"))
     known = changes.filter(F.col("revisionId") > 0).select(F.col("revisionId").alias("old_revisionId")).distinct()
     links = (
@@ -158,6 +159,7 @@ def _page_changes(changes: DataFrame) -> DataFrame:
 
 
 def page_size_timeline(changes: DataFrame) -> DataFrame:
+    """Each page's size after the last change of every UTC day it changed."""
     rows = _page_changes(changes).filter(F.col("newsize").isNotNull())
     return rows.groupBy("pageId", F.to_date("timestamp").alias("day")).agg(
         F.max_by("newsize", F.struct("timestamp", "revisionId", "newsize")).alias("end_size"),

@@ -33,6 +33,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def partition_summary(messages: DataFrame) -> DataFrame:
+    """Per topic partition: messages, offset and send-time ranges, empty values."""
     empty = F.col("value").isNull() | (F.length("value") == 0)
     return messages.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -59,6 +60,7 @@ def late_arrivals(decoded: DataFrame, delay_minutes: int = 10) -> DataFrame:
 
 
 def repeated_deliveries(messages: DataFrame) -> DataFrame:
+    """Byte-identical message values delivered at least twice."""
     return (
         messages.filter(F.col("value").isNotNull() & (F.length("value") > 0))
         .groupBy("value")

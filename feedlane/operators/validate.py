@@ -42,6 +42,7 @@ def reason(value: Column) -> Column:
 
 
 def with_reason(messages: DataFrame) -> DataFrame:
+    """Add the validation outcome of each message."""
     return messages.withColumn("reason", reason(F.col("value")))
 
 
@@ -55,6 +56,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 
 def validation_report(messages: DataFrame) -> DataFrame:
+    """Messages per UTC send day and validation outcome."""
     return (
         with_reason(messages)
         .groupBy(utc_date(F.col("timestamp")).alias("day"), "reason")
@@ -63,6 +65,7 @@ def validation_report(messages: DataFrame) -> DataFrame:
 
 
 def wire_version_mix(messages: DataFrame) -> DataFrame:
+    """Messages per UTC send day by event-time key, and those that are not objects."""
     keys = M.object_keys(M.value_text(F.col("value")))
     has_t = F.array_contains(keys, S.TIME_KEY)
     has_a = F.array_contains(keys, S.ALT_TIME_KEY)
@@ -81,6 +84,7 @@ def wire_version_mix(messages: DataFrame) -> DataFrame:
 
 
 def message_key_profile(messages: DataFrame) -> DataFrame:
+    """Messages per distinct sorted set of top-level keys."""
     keys = M.object_keys(M.value_text(F.col("value")))
     return (
         messages.select(F.array_sort(F.array_distinct(keys)).alias("keys"), "timestamp")
@@ -92,6 +96,7 @@ def message_key_profile(messages: DataFrame) -> DataFrame:
 
 
 def username_limit_violations(decoded: DataFrame, limits: dict[str, int] | None = None) -> DataFrame:
+    """Decoded rows whose username or change type exceeds its limit."""
     limits = limits or S.TEXT_LIMITS
     u = code_points(F.col("username"))
     c = code_points(F.col("change_type"))

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class Field:
+    """One change field under its API and wire names, with decoded and target types."""
     api: str          # key in the API record
     wire: str         # key in the JSON wire message and decoded column name
     decoded: T.DataType
@@ -101,6 +102,7 @@ def api_record_schema() -> T.StructType:
 
 
 def target_schema() -> T.StructType:
+    """The ten-column target table."""
     out = [T.StructField(c, FIELD_BY_WIRE[c].target) for c in VALUE_COLUMNS]
     out.append(T.StructField("timestamp", T.TimestampNTZType()))
     out.append(T.StructField("uid", T.StringType()))

@@ -24,6 +24,7 @@ def _with_load_schema(schema: T.StructType) -> T.StructType:
 
 @dataclass
 class FileTable:
+    """The target table as parquet files partitioned by load."""
     path: str
     schema: T.StructType = field(default_factory=S.target_schema)
 
@@ -33,9 +34,11 @@ class FileTable:
         empty.write.mode("append").partitionBy(LOAD).parquet(self.path)
 
     def read_all(self, spark: SparkSession) -> DataFrame:
+        """All rows with their load."""
         return spark.read.schema(_with_load_schema(self.schema)).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, target columns only."""
         return self.read_all(spark).select(*self.schema.fieldNames())
 
     def write_load(self, rows: DataFrame, load: str) -> None:
@@ -112,11 +115,13 @@ class JdbcTable:
         writer.save()
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All rows, target columns only."""
         return (spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table)
                 .option("pushDownPredicate", "false").option("preferTimestampNTZ", "true")
                 .options(**self.options).load())
 
     def append(self, rows: DataFrame) -> None:
+        """Append rows through JDBC."""
         self._writer(rows.select(*S.TARGET_COLUMNS)).mode("append").save()
 
     def append_new(self, rows: DataFrame) -> None:

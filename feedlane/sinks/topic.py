@@ -21,6 +21,7 @@ POSITIONS_PER_REQUEST = 1 << 20
 
 @dataclass
 class Topic:
+    """A topic: its name and either a folder of envelope files or Kafka options."""
     name: str = S.TOPIC
     folder: str | None = None
     kafka_options: dict[str, str] = field(default_factory=dict)

@@ -49,6 +49,7 @@ SCHEMA = "request_id bigint, fetched_at timestamp, query_string string, http_sta
 
 
 def http_fetch(url: str, params: dict, timeout: float) -> tuple[int | None, str | None]:
+    """GET one request; a status and body, or (None, None) when it timed out or failed."""
     query = urllib.parse.urlencode(params)
     try:
         with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
@@ -67,6 +68,7 @@ def _fetcher(spec: str | None):
 
 
 class RequestRange(InputPartition):
+    """A run of request numbers fetched by one task."""
     def __init__(self, start: int, end: int):
         self.start, self.end = start, end
 
@@ -153,6 +155,8 @@ class _StreamReader(DataSourceStreamReader, _Fetching):
 
 
 class RecentChangesSource(DataSource):
+    """Spark data source ``recentchanges`` for the recent-changes API."""
+
     @classmethod
     def name(cls):
         return "recentchanges"

@@ -8,6 +8,7 @@ from feedlane import schema as S
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a landed table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -47,8 +48,10 @@ def read_topic_messages(spark: SparkSession, data_dir: str, topic: str = S.TOPIC
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved API responses, spread when the file is tiny."""
     return spread(spark.read.parquet(table_path(data_dir, "feed_responses")))
 
 
 def read_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows earlier loads put into the target table."""
     return spark.read.parquet(table_path(data_dir, "change_log"))

@@ -13,6 +13,7 @@ from feedlane.sinks.table import FileTable, JdbcTable
 
 
 def start(writer, trigger: str | None, available_now: bool):
+    """Start a stream writer on a processing-time or available-now trigger."""
     if available_now:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=trigger).start() if trigger else writer.start()
