@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedlane.llm import exact_dedup, packing, pii, simhash, toxicity
+from feedlane.llm import exact_dedup, line_dedup, packing, pieces, pii, quality, simhash, toxicity
 from feedlane.llm.labels import fold
 from feedlane.llm.rows import read_table
 
@@ -33,6 +33,27 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
                          "offset", "source")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a third of the ids is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit(docs, read_table(spark, data_dir, "labels"), learn=fold(3) != 1)
+    return quality.score(docs, model).select("doc_id", held_out(3, 1), F.col("quality").alias("score"),
+                                             (F.col("quality") >= 0.5).cast("int").alias("predicted"))
+
+
+def pages_without_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page without the lines that its site repeats."""
+    pages = read_table(spark, data_dir, "pages")
+    return line_dedup.drop_site_lines(pages.select(
+        "page_id", line_dedup.host(F.col("url")).alias("host"), line_dedup.html_lines(F.col("html")).alias("text")))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    return pieces.decode(pieces.encode(read_table(spark, data_dir, "documents"), model), model)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document with its nearest examples; a fifth of the ids is held out of training."""
     docs = read_table(spark, data_dir, "documents")
