@@ -46,20 +46,43 @@ class Encoder(dict):
         lower = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
         self.by_word = lower and steps[0].get("pattern") == {"Regex": WORD_SPLIT} and steps[0].get("invert") is True
         self.special = [t["content"] for t in spec["added_tokens"]]
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.whole(word)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if not self.by_word or OTHER.search(text) or any(s in text for s in self.special):
-            return self.whole(text)
-        return b"".join(map(self.__getitem__, WORD.findall(text.lower())))
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of new words; they are encoded in one text and told apart by their last tokens."""
+        new = list(words - self.keys())
+        for at in range(0, len(new), 1000):
+            some = new[at:at + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+            if len(ends) == len(some):
+                data = ids.tobytes()
+                self.update((w, data[4 * a:4 * b]) for w, a, b in zip(some, [0, *ends], ends))
+            else:
+                self.update((w, self.whole(w)) for w in some)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        def split(text: str) -> list[str] | None:
+            plain = self.by_word and not OTHER.search(text) and not any(s in text for s in self.special)
+            return WORD.findall(text.lower()) if plain else None
+
+        out: list[bytes] = []
+        for at in range(0, len(texts), 500):
+            some = texts[at:at + 500]
+            words = [split(t) for t in some]
+            used = {w for own in words if own for w in own}
+            if len(self) > CACHED_WORDS:  # go on with the words of this batch
+                kept = {w: self[w] for w in used if w in self}
+                self.clear()
+                self.update(kept)
+            self.learn(used)
+            out += [self.whole(t) if own is None else b"".join(map(self.__getitem__, own)) for t, own in zip(some, words)]
+        return out
 
 
 @lru_cache(maxsize=1)
@@ -136,7 +159,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2,
     def fill(queues: pa.Table, rows: pa.Table) -> pa.Table:
         names = queues.column("source").to_pylist()
         number = {s: k for k, s in enumerate(names)}
-        ids = [encoder(tokenizer).encode(t) + end_id.to_bytes(4, "little") for t in rows.column("text").to_pylist()]
+        ids = [x + end_id.to_bytes(4, "little") for x in encoder(tokenizer).encode(rows.column("text").to_pylist())]
         tokens = np.array([len(x) // 4 for x in ids], np.int64)
         queue = np.array([number[s] for s in rows.column("source").to_pylist()], np.int64)
         rate = tokens.sum() / max(1, sum(queues.column("bytes").to_pylist()))  # tokens in a byte of text
