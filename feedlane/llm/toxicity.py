@@ -16,7 +16,9 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -86,14 +88,34 @@ class Model:
     k: int
 
     def __post_init__(self):
-        self.heads = frozenset(re.split("[$*]", t)[0][:BEGINNINGS[0]] for t in self.number)
+        self.heads = sorted({re.split("[$*]", t)[0][:BEGINNINGS[0]] for t in self.number})
         self.known: dict[tuple, tuple[float, list[int]]] = {}
 
     def found(self, text: str) -> tuple[int, ...]:
         """The model's terms in the text, by number."""
-        head, heads, number = BEGINNINGS[0], self.heads, self.number
-        words = [w for w in WORD.findall(text.lower()) if w[:head] in heads]
-        return tuple(sorted(number[t] for t in terms(words) if t in number))
+        if not self.heads:
+            return ()
+        text, words, done = text.lower(), [], 0
+        for last, size in self.finder.iter(text):
+            start = last + 1 - size
+            if start >= done and (start == 0 or not WORD.match(text, start - 1)):
+                word = WORD.match(text, start)
+                done = word.end()
+                if len(word[0]) == size or size == BEGINNINGS[0]:
+                    words.append(word[0])
+        return tuple(sorted(self.number[t] for t in terms(words) if t in self.number)) if words else ()
+
+    @cached_property
+    def finder(self) -> ahocorasick.Automaton:
+        """Finds the first letters of the terms in one pass over a text; made anew in each process."""
+        found = ahocorasick.Automaton()
+        for head in self.heads:
+            found.add_word(head, len(head))
+        found.make_automaton()
+        return found
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "finder"}
 
     def vector(self, found: Iterable[int]) -> dict[int, float]:
         """The unit TF-IDF vector."""
@@ -124,8 +146,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
         vocabulary: int = 4096, k: int = 15) -> Model:
     """Learn from at most ``examples`` labelled documents of ``docs``.
 
-    The ``vocabulary`` terms most tied to the label (chi-square of at least 20)
-    are kept; their document frequencies are counted over all of ``docs``.
+    Terms are kept when most examples that hold them are toxic, at most
+    ``vocabulary`` of them, by chi-square, and from 20 on; their document frequencies are counted over all of ``docs``.
     Without labels, every score is 0.
     """
     sample = labelled_sample(docs, labels, label, learn, examples)
@@ -147,7 +169,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
     chi = gap * gap / (both * (pos + neg - both) + 1e-9) * ((pos + neg) / max(1, pos * neg))
     chosen = (sample.select("label", "text").mapInArrow(by_label, "term string, clean long, toxic long")
               .groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-              .filter(gap > 0).select("term", chi.alias("chi")).filter("chi >= 20")
+              .filter(F.col("toxic") * 2 > both).select("term", chi.alias("chi")).filter("chi >= 20")
               .orderBy(F.desc("chi"), "term").limit(vocabulary).collect())
     number = {r.term: n for n, r in enumerate(chosen)}
     empty = Index(np.zeros(0), np.zeros(0, np.int64), {})
