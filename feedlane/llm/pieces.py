@@ -25,7 +25,7 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE, LENGTH_SALT = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 # Longer words are searched one by one.
 BATCHED_CHARS = 48
-CACHED_WORDS, CACHED_PAIRS = 400_000, 1_000_000
+CACHED_WORDS, CACHED_PAIRS = 700_000, 1_000_000
 
 
 def prefix_hashes(words: list[str]) -> np.ndarray:
@@ -173,9 +173,10 @@ class Codec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [WORD.findall(self.model.normalize(t)) for t in texts]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        self.learn({w for words in split for w in words} - self.words.keys())
+        used = {w for words in split for w in words}
+        if len(self.words) > CACHED_WORDS:  # go on with the words of this batch
+            self.words = {w: self.words[w] for w in used if w in self.words}
+        self.learn(used - self.words.keys())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
