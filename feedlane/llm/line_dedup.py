@@ -31,7 +31,7 @@ def drop_site_lines(pages: DataFrame, ratio: float = 0.3, least: int = 5) -> Dat
     number of lines on a page, divided by ``ratio``, can exceed the ratio, which
     bounds each site's list.
     """
-    trimmed = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), F.trim), lambda line: line != "")
+    trimmed = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.trim(line)), lambda line: line != "")
     rows = pages.select("page_id", F.coalesce("host", F.lit("")).alias("host"), trimmed.alias("all"))
     hashes = F.transform("all", lambda line: F.xxhash64(line))
     on_pages = (rows.select("host", F.explode(F.array_distinct(hashes)).alias("line"))

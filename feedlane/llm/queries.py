@@ -18,7 +18,7 @@ def tokenizer_file(name: str) -> str:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the smallest id among its near copies."""
-    return simhash.near_groups(read_table(spark, data_dir, "documents"), words=4, max_bits=4).drop("text_key")
+    return simhash.near_groups(read_table(spark, data_dir, "documents"), words=4, max_bits=4).drop("text_key", "root")
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

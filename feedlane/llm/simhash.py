@@ -170,7 +170,8 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 def near_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """Every document with its fingerprint and the smallest doc_id it is linked to.
 
-    Returns ``doc_id, fingerprint, component_id, text_key``.  Fingerprints link
+    Returns ``doc_id, fingerprint, component_id, text_key, root``; ``root`` tells groups apart
+    even where a doc_id is repeated.  Fingerprints link
     when at most ``max_bits`` bits differ, directly or through others.  A text
     without words, or null, has fingerprint zero and links like any other.
     Rows without a doc_id take part, but give no component its id.  An empty
@@ -182,8 +183,8 @@ def near_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame
     named = nodes.join(linked, nodes.fp == linked.node, "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("root"))
     named = named.join(named.groupBy("root").agg(F.min("least").alias("component_id")), "root")
-    return prints.join(named.select("fp", "component_id"), "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_key")
+    return prints.join(named.select("fp", "component_id", "root"), "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "text_key", "root")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -191,9 +192,6 @@ def drop_near_copies(docs: DataFrame, words: int = 4, max_bits: int = 4) -> Data
 
     Of a group in which no row has an id, the row with the smallest text hash stays.
     """
-    groups = near_groups(docs, words, max_bits)
-    named = groups.filter("component_id IS NOT NULL AND doc_id = component_id").groupBy("component_id").agg(
-        F.first("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"))
-    nameless = groups.filter("component_id IS NULL").groupBy("fingerprint").agg(
-        F.first("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"))
-    return keep_rows(docs, named.select("doc_id", "text_key").union(nameless.select("doc_id", "text_key")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("first")
+    winners = near_groups(docs, words, max_bits).groupBy("root").agg(first)
+    return keep_rows(docs, winners.select("first.doc_id", "first.text_key"))
