@@ -13,24 +13,29 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def object_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object (repeats kept), NULL when text is not one object."""
-    return F.json_object_keys(text)
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_object(text: Column) -> Column:
-    """True when the text is one JSON object."""
-    return object_keys(text).isNotNull()
+    """True when the text is exactly one JSON object, with nothing after it."""
+    # As the first of two array elements, the text must end where its object ends.
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT)
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(pair) == 2), F.lit(False))
+
+
+def object_keys(text: Column) -> Column:
+    """Top-level keys of a JSON object (repeats kept), NULL when text is not one object."""
+    return F.when(is_object(text), F.json_object_keys(text))
 
 
 def wire_struct(text: Column) -> Column:
     """Permissive typed parse of a wire message; bad input gives NULL fields."""
-    return F.from_json(text, S.wire_schema())
+    return F.from_json(F.when(is_object(text), text), S.wire_schema())
 
 
 def wire_text_struct(text: Column) -> Column:
     """Every wire value as text, so a present value can be told from a bad one."""
-    return F.from_json(text, S.wire_text_schema())
+    return F.from_json(F.when(is_object(text), text), S.wire_text_schema())
 
 
 def time_text(parsed: Column) -> Column:

@@ -40,11 +40,12 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, cols: list[str]):
 def changes_not_in_table(changes: DataFrame, table: DataFrame) -> DataFrame:
     """Distinct changes whose nine fields (NULLs equal) match no table row.
 
-    New rows get the replay-stable uid of the change's kept delivery.
+    New rows get a stable uid of the change's kept delivery, which differs from
+    the uid that loading the message itself gives.
     """
     have = table.select(*S.CHANGE_COLUMNS).distinct()
     new = changes.join(have, _null_safe_keys(changes, have, S.CHANGE_COLUMNS), "left_anti")
-    rows = new.withColumn("uid", stable_uid(F.lit(S.TOPIC), F.col("partition"), F.col("offset")))
+    rows = new.withColumn("uid", stable_uid(F.lit(f"merged:{S.TOPIC}"), F.col("partition"), F.col("offset")))
     return to_target_types(rows).select(*S.TARGET_COLUMNS)
 
 

@@ -17,20 +17,17 @@ from feedlane.operators import load as L
 from feedlane.operators.dedupe import changes_from_topic
 from feedlane.operators.reencode import reencode
 from feedlane.session import ensure_reliable_checkpoints, materialize, run_folder
-from feedlane.sinks.table import FileTable
+from feedlane.sinks.table import FileTable, new_load
 from feedlane.sinks.topic import Topic, read_back
-from feedlane.sources.tables import read_change_log, read_topic_messages, spread
+from feedlane.sources.tables import read_change_log, read_topic_messages, stream_path, table_path
 from feedlane.sources.topic import responses_stream, topic_stream
 from feedlane.streaming import ingest as I
 from feedlane.streaming import publish as P
 from feedlane.streaming import rollups as RU
 
-MESSAGES_FILE = "change_messages.parquet"
-RESPONSES_FILE = "feed_responses.parquet"
-
 
 def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_stream(spark, folder=data_dir, file_glob=MESSAGES_FILE)
+    return topic_stream(spark, folder=stream_path(data_dir, "change_messages"))
 
 
 def _seeded_table(spark: SparkSession, data_dir: str, name: str) -> FileTable:
@@ -58,12 +55,12 @@ def land_raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print decoded micro-batches to the console; returns each batch's input row count."""
+    """Print every decoded row of each micro-batch; returns each batch's row count."""
     run = run_folder(spark, "console")
     decoded = D.decode(_messages_stream(spark, data_dir))
-    q = I.run_to_end(I.console_preview(decoded, run + "/checkpoint", available_now=True))
-    progress = [(p["batchId"], p["numInputRows"]) for p in q.recentProgress]
-    return spark.createDataFrame(progress, "batch_id long, input_rows long")
+    printed: dict[int, int] = {}
+    I.run_to_end(I.console_preview(decoded, run + "/checkpoint", available_now=True, printed=printed))
+    return spark.createDataFrame(list(printed.items()), "batch_id long, input_rows long")
 
 
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,37 +82,34 @@ def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill(spark: SparkSession, messages: DataFrame, table: FileTable, load: str) -> None:
-    """Batch load of the whole topic; rows whose stable uid is present are skipped."""
+    """Batch load of the whole topic as a new load; rows whose stable uid is present are skipped."""
     table.create_if_missing(spark)
     rows = L.not_in_table(L.target_rows(messages), table.read(spark))
-    table.write_load(materialize(rows), load)
+    table.write_load(materialize(rows), new_load(load))
 
 
 def backfill_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed topic into the target table in one batch; run twice to show a rerun adds nothing."""
+    """Load the landed topic into the target table in one batch."""
     ensure_reliable_checkpoints(spark)
     table = FileTable(run_folder(spark, "backfill") + "/target")
-    for n in range(2):
-        backfill(spark, read_topic_messages(spark, data_dir), table, f"backfill-{n}")
+    backfill(spark, read_topic_messages(spark, data_dir), table, "backfill")
     return table.read(spark)
 
 
 def replay_safe_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append topic messages to the existing table, skipping uids it holds; appended twice."""
+    """Append topic messages to the existing table, skipping uids it holds."""
     ensure_reliable_checkpoints(spark)
     table = _seeded_table(spark, data_dir, "replay_safe")
-    for n in range(2):
-        backfill(spark, read_topic_messages(spark, data_dir), table, f"append-{n}")
+    backfill(spark, read_topic_messages(spark, data_dir), table, "append")
     return table.read(spark)
 
 
 def merge_into_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the topic's distinct changes that the table lacks; merged twice."""
+    """Insert the topic's distinct changes that the table lacks."""
     ensure_reliable_checkpoints(spark)
     table = _seeded_table(spark, data_dir, "merge")
-    for n in range(2):
-        new = L.changes_not_in_table(changes_from_topic(read_topic_messages(spark, data_dir)), table.read(spark))
-        table.write_load(materialize(new), f"merge-{n}")
+    new = L.changes_not_in_table(changes_from_topic(read_topic_messages(spark, data_dir)), table.read(spark))
+    table.write_load(materialize(new), new_load("merge"))
     return table.read(spark)
 
 
@@ -145,7 +139,7 @@ def export_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved responses read with their declared schema."""
-    return spread(spark.read.schema(S.RESPONSES).parquet(f"{data_dir.rstrip('/')}/{RESPONSES_FILE}"))
+    return spark.read.schema(S.RESPONSES).parquet(table_path(data_dir, "feed_responses"))
 
 
 def _topic(spark: SparkSession, name: str) -> Topic:
@@ -159,11 +153,11 @@ def publish_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.published(read_back(spark, topic))
 
 
-def publish_first_record(spark: SparkSession, data_dir: str, time_limit_s: float = 600.0) -> DataFrame:
+def publish_first_record(spark: SparkSession, data_dir: str, time_limit_s: float | None = None) -> DataFrame:
     """Publish record 0 of each response, as a bounded streaming run; read the messages back."""
     run = run_folder(spark, "publish_first")
     topic = Topic(folder=run + "/topic")
-    stream = responses_stream(spark, data_dir, file_glob=RESPONSES_FILE)
+    stream = responses_stream(spark, stream_path(data_dir, "feed_responses"))
     I.run_to_end(P.publish_stream(stream, topic, run + "/checkpoint", first_only=True, available_now=True),
                  time_limit_s)
     return P.published(read_back(spark, topic))
@@ -174,7 +168,7 @@ def publish_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "publish_stream")
     topic = Topic(folder=run + "/topic")
     for _ in range(2):
-        stream = responses_stream(spark, data_dir, file_glob=RESPONSES_FILE)
+        stream = responses_stream(spark, stream_path(data_dir, "feed_responses"))
         I.run_to_end(P.publish_stream(stream, topic, run + "/checkpoint", available_now=True))
     return P.published(read_back(spark, topic))
 

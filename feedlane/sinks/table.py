@@ -8,6 +8,7 @@ ten target columns.  ``JdbcTable`` appends through Spark's JDBC writer.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -18,6 +19,11 @@ from feedlane.session import ensure_reliable_checkpoints
 LOAD = "load"
 
 
+def new_load(name: str) -> str:
+    """A load name never used before, so that a rerun adds to earlier loads instead of replacing one."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def _with_load_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(LOAD, T.StringType())])
 
@@ -59,13 +65,19 @@ class FileTable:
         staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD).parquet(self.path)
 
     def compact(self, spark: SparkSession, load: str, partitions: int | None = None) -> None:
-        """Merge every load into one named ``load``, rewriting the table.
+        """Merge the loads into one named ``load``, rewriting the table.
+
+        Each stream's newest load stays as it is: its batch may be replayed
+        after a failure and must then find its own load to replace.
 
         A stream writes one load per micro-batch; compacting now and then
         keeps the number of folders and small files down.  Run it while the
         streams writing this table are stopped, so no batch is half-written.
         """
-        rows = self.read_all(spark).withColumn(LOAD, F.lit(load))
+        stream = F.regexp_extract(LOAD, r"^(stream-[0-9a-f]+)-[0-9]+$", 1)
+        newest = [r.last for r in self.read_all(spark).select(LOAD).distinct().filter(stream != "")
+                  .groupBy(stream).agg(F.max(LOAD).alias("last")).collect()]
+        rows = self.read_all(spark).withColumn(LOAD, F.when(F.col(LOAD).isin(newest), F.col(LOAD)).otherwise(F.lit(load)))
         if partitions:
             rows = rows.repartition(partitions)
         self.rewrite(rows)

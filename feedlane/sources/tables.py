@@ -12,29 +12,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Scans with fewer splits than this are spread; larger ones are already parallel.
-SMALL_SCAN_SPLITS = 16
-# Upper bound on the partitions a small scan is spread over.
-SPREAD_MAX_PARTITIONS = 1024
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a landed table for a file stream, which only takes folders or patterns.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a tiny scan over the session's cores.
-
-    A table stored as one or a few row groups arrives as a handful of splits
-    and would be decoded by that many tasks; it is repartitioned round-robin.
-    Any scan with ``SMALL_SCAN_SPLITS`` splits or more is returned unchanged,
-    so large tables are never reshuffled for this.
+    The pattern matches exactly this table, stored as one file or as a folder of part files.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the scan as it is.
-        return df
-    if splits < min(cores, SMALL_SCAN_SPLITS):
-        return df.repartition(min(cores, SPREAD_MAX_PARTITIONS))
-    return df
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +28,12 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_topic_messages(spark: SparkSession, data_dir: str, topic: str = S.TOPIC) -> DataFrame:
     """Envelope rows of one topic; the topic filter reaches the parquet scan."""
-    return spread(read_messages(spark, data_dir).filter(F.col("topic") == topic))
+    return read_messages(spark, data_dir).filter(F.col("topic") == topic)
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saved API responses, spread when the file is tiny."""
-    return spread(spark.read.parquet(table_path(data_dir, "feed_responses")))
+    """Saved API responses."""
+    return spark.read.parquet(table_path(data_dir, "feed_responses"))
 
 
 def read_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

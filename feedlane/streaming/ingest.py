@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import warnings
 
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -82,17 +83,31 @@ def land_raw(messages: DataFrame, folder: str, checkpoint: str, trigger: str | N
 
 
 def console_preview(decoded: DataFrame, checkpoint: str, trigger: str = "2 seconds",
-                    available_now: bool = False, num_rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch, columns untruncated, for debugging."""
-    writer = (decoded.writeStream.format("console").option("truncate", "false")
-              .option("numRows", str(num_rows)).option("checkpointLocation", checkpoint))
+                    available_now: bool = False,
+                    printed: dict[int, int] | None = None) -> StreamingQuery:
+    """Print every row of each micro-batch, untruncated, for debugging.
+
+    Rows reach the driver one partition at a time.  ``printed`` receives the
+    number of rows by batch.
+    """
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch {batch_id}: {' | '.join(batch.columns)}")
+        rows = 0
+        for row in batch.toLocalIterator():
+            print(" | ".join("NULL" if v is None else str(v) for v in row))
+            rows += 1
+        if printed is not None:
+            printed[batch_id] = rows
+
+    writer = decoded.writeStream.foreachBatch(show).option("checkpointLocation", checkpoint)
     return start(writer, trigger, available_now)
 
 
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
-    """Wait for a bounded (available-now) run; stop it when the time limit passes."""
+    """Wait for a bounded (available-now) run; stop it, with a warning, when the time limit passes."""
     if timeout_s:
-        query.awaitTermination(timeout_s)
+        if not query.awaitTermination(timeout_s):
+            warnings.warn(f"stopped after {timeout_s} s with input left", RuntimeWarning, stacklevel=2)
     else:
         query.awaitTermination()
     if query.isActive:

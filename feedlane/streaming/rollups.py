@@ -31,6 +31,7 @@ def _upsert_days(spark: SparkSession, path: str, schema: T.StructType, updates:
     partition overwrite); the merged rows are checkpointed first so the
     write does not read the files it replaces.
     """
+    updates = materialize(updates)  # used three times below
     days = _days_touched(updates, "day")
     if not days:
         return

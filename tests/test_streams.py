@@ -309,7 +309,9 @@ def test_compact_merges_loads_without_changing_rows(spark, topic_folder, scratch
     before = Counter(tuple(r) for r in table.read(spark).collect())
     assert table.read_all(spark).select("load").distinct().count() >= 2
     table.compact(spark, "compacted-1", partitions=2)
-    assert [r[0] for r in table.read_all(spark).select("load").distinct().collect()] == ["compacted-1"]
+    loads = sorted(r[0] for r in table.read_all(spark).select("load").distinct().collect())
+    # The stream's newest load stays on its own, as its batch may still be replayed.
+    assert loads[0] == "compacted-1" and len(loads) == 2 and loads[1].startswith("stream-")
     assert Counter(tuple(r) for r in table.read(spark).collect()) == before
     # The stream resumes after compaction and adds nothing it already wrote.
     I.run_to_end(I.ingest(stream_of(spark, topic_folder), table, scratch + "/ckpt", available_now=True))
