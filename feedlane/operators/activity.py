@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from feedlane.functions.text import editor_kind
-from feedlane.functions.timeparse import floor_ntz
+from feedlane.functions.timeparse import floor_ntz, ntz_micros
 from feedlane.operators.ordered import session_starts
 from feedlane.session import materialize
 
@@ -206,3 +206,20 @@ def new_editors_per_day(changes: DataFrame) -> DataFrame:
         .select("day", "active_editors", F.coalesce("new_editors", F.lit(0)).cast("bigint").alias("new_editors"))
     )
 
+
+def page_edit_velocity(changes: DataFrame, hours: int = 24) -> DataFrame:
+    """Changes and editors per page and hour against the page's mean of the ``hours`` before.
+
+    Hours without changes count as zero, also before the feed's first change.
+    The window runs over one row for each page and hour, however busy the page.
+    """
+    hourly = (
+        changes.filter(F.col("timestamp").isNotNull() & (F.col("pageId") > 0))
+        .groupBy("pageId", floor_ntz(F.col("timestamp"), HOUR).alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("changes"), F.countDistinct("username").alias("editors"))
+        .withColumn("hour", F.floor(ntz_micros(F.col("hour_start")) / (HOUR * 1_000_000)))
+    )
+    before = Window.partitionBy("pageId").orderBy("hour").rangeBetween(-hours, -1)
+    means = [(F.coalesce(F.sum(c).over(before), F.lit(0)) / hours).alias(f"mean_{c}") for c in ("changes", "editors")]
+    return hourly.select("pageId", "hour_start", "changes", "editors", *means).withColumn(
+        "velocity", F.when(F.col("mean_changes") > 0, F.col("changes") / F.col("mean_changes")))

@@ -32,6 +32,11 @@ def top_pages_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.top_pages_per_hour(_changes(spark, data_dir))
 
 
+def page_edit_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's hourly changes and editors against its mean over the day before."""
+    return A.page_edit_velocity(_changes(spark, data_dir))
+
+
 def top_editors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active editors of every UTC day, with the pages they touched."""
     return A.top_editors_per_day(_changes(spark, data_dir))

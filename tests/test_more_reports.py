@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from datetime import timezone
+from datetime import timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -322,3 +322,20 @@ def test_heavy_hitter_sketch_bounds_with_few_counters(spark):
             assert (day, page) in got and n - bound <= got[(day, page)] <= n
     for (day, page), est in got.items():
         assert est <= true[(day, page)] and true[(day, page)] >= share * totals[day] - totals[day] / (k + 1)
+
+
+def test_page_edit_velocity(spark, case):
+    data, changes = case
+    hours = defaultdict(list)
+    for c in changes:
+        if c["timestamp"] is not None and (c["pageId"] or 0) > 0:
+            hours[c["pageId"], c["timestamp"].replace(minute=0, second=0, microsecond=0)].append(c["username"])
+    want = {}
+    for (page, hour), names in hours.items():
+        before = [hours.get((page, hour - timedelta(hours=k)), []) for k in range(1, 25)]
+        mean = sum(map(len, before)) / 24
+        want[page, hour] = (len(names), len(set(names) - {None}), mean,
+                            sum(len(set(b) - {None}) for b in before) / 24, len(names) / mean if mean else None)
+    got = {(r[0], r[1]): tuple(r)[2:] for r in RP.page_edit_velocity(spark, data).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
