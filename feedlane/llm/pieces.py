@@ -23,20 +23,27 @@ from pyspark.sql import DataFrame, functions as F
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE, LENGTH_SALT = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
+# Bits of a hash that tell most other substrings from pieces before the sorted keys are probed.
+FILTER_BITS = 20
 # Longer words are searched one by one.
 BATCHED_CHARS = 48
 CACHED_WORDS, CACHED_PAIRS = 700_000, 1_000_000
 
 
 def prefix_hashes(words: list[str]) -> np.ndarray:
-    """Hashes of every prefix of equally long words: one row for each word."""
-    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), -1)
-    out = np.zeros((len(words), codes.shape[1] + 1), np.uint64)
-    for j in range(codes.shape[1]):
-        out[:, j + 1] = out[:, j] * BASE + codes[:, j] + np.uint64(1)
+    """Hashes of every prefix of equally long words: one row for each length, one column for each word."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(len(words), -1).T
+    out = np.zeros((len(codes) + 1, len(words)), np.uint64)
+    for j, code in enumerate(codes):
+        out[j + 1] = out[j] * BASE + code + np.uint64(1)
     return out
 
 
+def filter_slot(keys: np.ndarray) -> np.ndarray:
+    """The place of each key in the filter."""
+    return keys * LENGTH_SALT >> np.uint64(64 - FILTER_BITS)
+
+
 class Codec:
     """A model file's pieces, with what encoding remembers between batches."""
 
@@ -52,8 +59,15 @@ class Codec:
         self.longest = max(map(len, self.number))
         self.power = np.cumprod(np.append(np.uint64(1), np.full(self.longest, BASE)))
         self.salt = np.arange(self.longest + 1, dtype=np.uint64) * LENGTH_SALT
-        by_hash = sorted((int((prefix_hashes([p])[:, -1] + self.salt[len(p)])[0]), i) for p, i in self.number.items())
-        self.keys, self.ids = np.array([h for h, _ in by_hash], np.uint64), np.array([i for _, i in by_hash], np.int64)
+        alike = defaultdict(list)
+        for p in self.number:
+            alike[len(p)].append(p)
+        keys = np.concatenate([prefix_hashes(group)[-1] + self.salt[size] for size, group in alike.items()])
+        ids = np.array([self.number[p] for group in alike.values() for p in group], np.int64)
+        order = np.argsort(keys)
+        self.keys, self.ids = keys[order], ids[order]
+        self.likely = np.zeros(1 << FILTER_BITS, bool)
+        self.likely[filter_slot(keys)] = True
         self.names, self.size = names, size
         self.bytes = {m.id_to_piece(i): i for i in range(size) if m.is_byte(i)}
         self.fits: dict[int, bool] = {}
@@ -92,36 +106,39 @@ class Codec:
     def search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of equally long words, all advanced together: one word's after the other's, and their counts."""
         hashes, rows = prefix_hashes(words), np.arange(len(words))
-        length = hashes.shape[1] - 1
-        last = np.full((len(words), length + 1), -1, np.int64)
-        back = np.zeros((len(words), length + 1), np.int64)
+        length = len(hashes) - 1
+        last = np.full((length + 1, len(words)), -1, np.int64)
+        back = np.zeros((length + 1, len(words)), np.int64)
         for end in range(1, length + 1):
-            reach = min(end, self.longest)
-            options = np.full((len(words), reach), -1, np.int64)
-            for size in range(1, reach + 1):
-                key = hashes[:, end] - hashes[:, end - size] * self.power[size] + self.salt[size]
-                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-                options[:, size - 1] = np.where(self.keys[at] == key, self.ids[at], -1)
-            char = (hashes[:, end] - hashes[:, end - 1] * BASE - np.uint64(1)).astype(np.int64)
-            options[:, 0] = np.where(options[:, 0] < 0, self.size + char, options[:, 0])
-            row, size = np.nonzero(options >= 0)
-            before, piece = last[row, end - size - 1], options[row, size]
-            pairs, inverse = np.unique((before + 1) << 32 | piece, return_inverse=True)
+            row, piece = [rows], [self.size + (hashes[end] - hashes[end - 1] * BASE - np.uint64(1)).astype(np.int64)]
+            for size in range(1, min(end, self.longest) + 1):
+                key = hashes[end] - hashes[end - size] * self.power[size] + self.salt[size]
+                some = np.flatnonzero(self.likely[filter_slot(key)])
+                at = np.minimum(np.searchsorted(self.keys, key[some]), len(self.keys) - 1)
+                hit = self.keys[at] == key[some]
+                if size == 1:  # a character outside the vocabulary stands for itself
+                    piece[0][some[hit]] = self.ids[at[hit]]
+                else:
+                    row.append(some[hit])
+                    piece.append(self.ids[at[hit]])
+            size = np.repeat(np.arange(1, len(row) + 1), list(map(len, row)))
+            row, piece = np.concatenate(row), np.concatenate(piece)
+            pairs, inverse = np.unique((last[end - size, row] + 1) << 32 | piece, return_inverse=True)
             pairs = pairs.tolist()
             fit = [self.allowed((p >> 32) - 1, p & 0xFFFFFFFF) if f is None else f
                    for p, f in zip(pairs, list(map(self.fits.get, pairs)))]
             fit = np.array(fit, bool)[inverse]
-            score = np.zeros_like(options)
-            score[row[fit], size[fit]] = size[fit] + 1
-            best = score.argmax(axis=1)
-            last[:, end], back[:, end] = options[rows, best], best + 1
+            row, piece, size = row[fit], piece[fit], size[fit]
+            np.maximum.at(back[end], row, size)
+            best = size == back[end, row]
+            last[end, row[best]] = piece[best]
         symbols, end = np.full((len(words), length), -1, np.int64), np.full(len(words), length)
         for step in range(length):  # from each word's end, along the stored lengths
             open_ = np.flatnonzero(end)
             if not len(open_):
                 break
-            symbols[open_, length - 1 - step] = last[open_, end[open_]]
-            end[open_] -= back[open_, end[open_]]
+            symbols[open_, length - 1 - step] = last[end[open_], open_]
+            end[open_] -= back[end[open_], open_]
         return symbols[symbols >= 0], (symbols >= 0).sum(axis=1)
 
     def search_one(self, word: str) -> list[int]:
