@@ -33,11 +33,6 @@ def wire_struct(text: Column) -> Column:
     return F.from_json(F.when(is_object(text), text), S.wire_schema())
 
 
-def wire_text_struct(text: Column) -> Column:
-    """Every wire value as text, so a present value can be told from a bad one."""
-    return F.from_json(F.when(is_object(text), text), S.wire_text_schema())
-
-
 def time_text(parsed: Column) -> Column:
     """Event-time text: key 'time', else the alternative key."""
     return F.coalesce(parsed[S.TIME_KEY], parsed[S.ALT_TIME_KEY])

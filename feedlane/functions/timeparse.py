@@ -64,8 +64,8 @@ def floor_ntz(ts: Column, seconds: int) -> Column:
     ``date_trunc`` is avoided: it converts through the session zone.
     """
     step = seconds * 1_000_000
-    floored = F.floor(ntz_micros(ts) / F.lit(step)) * F.lit(step)
-    return F.timestamp_add("MICROSECOND", floored.cast("bigint"), F.expr(_EPOCH_NTZ))
+    micros = ntz_micros(ts)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(step)), F.expr(_EPOCH_NTZ))
 
 
 def utc_date(instant: Column) -> Column:

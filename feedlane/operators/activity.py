@@ -36,13 +36,25 @@ def changes_per_minute(changes: DataFrame) -> DataFrame:
     )
 
 
-def sliding_window_activity(changes: DataFrame, length: str = "10 minutes", slide: str = "1 minute") -> DataFrame:
-    """Counts over windows of ``length`` starting every ``slide``; each change lies in several."""
-    return (
+def sliding_window_activity(changes: DataFrame, minutes: int = 10) -> DataFrame:
+    """Counts over windows of ``minutes`` starting every minute; each change lies in several.
+
+    Changes are counted by minute and editor first, so a busy minute is copied
+    into its windows as a few narrow rows.
+    """
+    by_minute = (
         changes.filter(F.col("timestamp").isNotNull() & F.col("change_type").isNotNull())
-        .groupBy(F.window("timestamp", length, slide).alias("w"), "change_type")
-        .agg(F.count(F.lit(1)).alias("changes"), F.countDistinct("username").alias("editors"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        .groupBy(floor_ntz(F.col("timestamp"), MINUTE).alias("minute"), "change_type", "username")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    starts = F.transform(F.sequence(F.lit(0), F.lit(minutes - 1)),
+                         lambda k: F.timestamp_add("MINUTE", -k, F.col("minute")))
+    return (
+        by_minute.withColumn("window_start", F.explode(starts)).groupBy("window_start", "change_type", "username")
+        .agg(F.sum("n").alias("n"))
+        .groupBy("window_start", "change_type")
+        .agg(F.sum("n").alias("changes"), F.count("username").alias("editors"))
+        .select("window_start", F.timestamp_add("MINUTE", F.lit(minutes), F.col("window_start")).alias("window_end"),
                 "change_type", "changes", "editors")
     )
 
@@ -223,3 +235,27 @@ def page_edit_velocity(changes: DataFrame, hours: int = 24) -> DataFrame:
     means = [(F.coalesce(F.sum(c).over(before), F.lit(0)) / hours).alias(f"mean_{c}") for c in ("changes", "editors")]
     return hourly.select("pageId", "hour_start", "changes", "editors", *means).withColumn(
         "velocity", F.when(F.col("mean_changes") > 0, F.col("changes") / F.col("mean_changes")))
+
+
+def editor_retention(changes: DataFrame) -> DataFrame:
+    """For each week's new registered editors, how many edit in every later week.
+
+    Weeks start on Monday, UTC.  An editor's weeks are gathered in one set,
+    which holds one date for each week at most.
+    """
+    day = F.to_date("timestamp")
+    editors = (
+        changes.filter(F.col("timestamp").isNotNull() & (editor_kind(F.col("username")) == "registered"))
+        .groupBy("username").agg(F.collect_set(F.date_sub(day, F.weekday(day))).alias("weeks"))
+    )
+    active = materialize(editors.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+                         .groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active")))
+    last = active.agg(F.max("week")).first()[0]
+    since = F.sequence(F.lit(0), F.expr("datediff(last, cohort_week) div 7").cast("int"))
+    sizes = (active.filter("week = cohort_week").select("cohort_week", F.col("active").alias("editors"))
+             .withColumn("last", F.lit(last).cast("date")).withColumn("weeks_since", F.explode(since)))
+    weeks = sizes.withColumn("week", F.expr("date_add(cohort_week, 7 * weeks_since)"))
+    count = F.coalesce("active", F.lit(0))
+    return weeks.join(active, ["cohort_week", "week"], "left").select(
+        "cohort_week", "weeks_since", "editors", count.cast("long").alias("active"),
+        (count / F.col("editors")).alias("share"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from feedlane import schema as S
 from feedlane.functions.ids import random_uid, stable_uid
+from feedlane.functions.timeparse import parse_event_time
 from feedlane.operators.decode import decode, to_target_types
 from feedlane.operators.dedupe import keep_one_per_change
+from feedlane.operators.responses import records
 
 
 def target_rows(messages: DataFrame, uid: str = "stable") -> DataFrame:
@@ -76,3 +78,20 @@ def fill_null_timestamps(table: DataFrame, decoded: DataFrame) -> DataFrame:
     rest = table.filter(~need)
     fixed = todo.join(cands, keys, "left").withColumn("timestamp", F.coalesce("timestamp", "_ts")).drop("_ts")
     return rest.unionByName(fixed.select(*table.columns))
+
+
+def hide_editors(table: DataFrame, responses: DataFrame) -> DataFrame:
+    """``table`` without the editor names that the wiki hides in any saved response.
+
+    A record with a revision hides the name in that revision's rows; one
+    without, such as a log entry, in the rows of the same page, title, type and time.
+    """
+    hidden = records(responses, flags=("userhidden",)).filter("userhidden")
+    by_revision = hidden.filter("revid > 0").select(F.col("revid").alias("revisionId"), F.lit(True).alias("_a")).distinct()
+    change = ["title", "change_type", "pageId", "timestamp"]
+    others = hidden.filter("revid IS NULL OR revid <= 0").select(
+        "title", F.col("type").alias("change_type"), F.col("pageid").alias("pageId"),
+        parse_event_time(F.col("timestamp")).alias("timestamp"), F.lit(True).alias("_b")).distinct()
+    marked = table.join(by_revision, "revisionId", "left").join(others, change, "left")
+    name = F.when(F.col("_a").isNull() & F.col("_b").isNull(), F.col("username"))
+    return marked.withColumn("username", name).select(*table.columns)

@@ -13,8 +13,12 @@ from feedlane.operators.responses import complete_records, once_per_request, res
 
 def feed_changes(responses: DataFrame) -> DataFrame:
     """Complete records of distinct responses as change tuples (time parsed)."""
-    recs = complete_records(once_per_request(responses))
-    cols = []
+    return change_fields(complete_records(once_per_request(responses)))
+
+
+def change_fields(recs: DataFrame, *more: str) -> DataFrame:
+    """API records under the names of the decoded changes, sizes as 64-bit, with the columns ``more``."""
+    cols = [F.col(c) for c in more]
     for f in S.FIELDS:
         if f.wire == S.TIME_KEY:
             continue
@@ -49,9 +53,12 @@ def reconcile(responses: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def response_errors_report(responses: DataFrame) -> DataFrame:
-    """Distinct responses per UTC fetch day and outcome, with record totals."""
+    """Distinct responses per UTC fetch day and outcome, with record totals.
+
+    Copies are dropped after the outcome is known, so no response body is shuffled.
+    """
     return (
-        response_outcome(once_per_request(responses))
+        once_per_request(response_outcome(responses))
         .groupBy(utc_date(F.col("fetched_at")).alias("day"), "outcome")
         .agg(F.count(F.lit(1)).alias("responses"), F.sum("records").alias("records"),
              F.sum("incomplete").alias("incomplete"))

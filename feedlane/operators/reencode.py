@@ -15,11 +15,10 @@ def reencode(messages: DataFrame) -> DataFrame:
     original event-time text from either key.  The alternative time key and
     any extra keys are dropped; NULLs are written; text is raw UTF-8.
     """
-    text = M.value_text(F.col("value"))
-    parsed = M.wire_struct(text)
+    rows = messages.select("key", "topic", "partition", "offset", "timestamp", "timestampType",
+                           M.wire_struct(M.value_text(F.col("value"))).alias("_wire"))
+    parsed = F.col("_wire")
     fields = {k: parsed[k] for k in S.WIRE_KEYS}
     fields[S.TIME_KEY] = M.time_text(parsed)
-    return messages.filter(M.is_object(text)).select(
-        "key", "topic", "partition", "offset", "timestamp", "timestampType",
-        M.encode_wire(fields).alias("value"),
-    )
+    value = F.array(F.struct(M.encode_wire(fields).alias("value")))
+    return rows.select(*rows.columns[:-1], F.inline(F.when(parsed.isNotNull(), value)))

@@ -12,38 +12,35 @@ from feedlane.functions.timeparse import parse_event_time, utc_date
 REASONS = ("empty", "not_json", "missing_field", "bad_field", "bad_time")
 
 
-def reason(value: Column) -> Column:
-    """Validation outcome of a message value; 'ok' when it passes.
+def with_reason(messages: DataFrame) -> DataFrame:
+    """Add the validation outcome of each message as ``reason``; 'ok' when it passes.
 
     First match wins: empty, not_json, missing_field, bad_field, bad_time.
+    Each message is checked once; the generator keeps later filters from copying the work.
     """
-    text = M.value_text(value)
-    keys = M.object_keys(text)
-    typed = M.wire_struct(text)
-    raw = M.wire_text_struct(text)
-    required = [k for k in S.WIRE_KEYS if k != S.TIME_KEY]
-    missing = F.lit(False)
-    for k in required:
-        missing = missing | ~F.array_contains(keys, k)
-    missing = missing | (~F.array_contains(keys, S.TIME_KEY) & ~F.array_contains(keys, S.ALT_TIME_KEY))
+    text = M.value_text(F.col("value"))
+    found = F.when(M.is_object(text), text)
+    rows = messages.withColumn("_text", text).withColumn("_object", found)
+    rows = rows.select(*messages.columns, "_text", F.json_object_keys("_object").alias("_keys"),
+                       F.from_json("_object", S.wire_schema()).alias("_typed"),
+                       F.from_json("_object", S.wire_text_schema()).alias("_raw"))
+    text, keys, typed, raw = (F.col(c) for c in ("_text", "_keys", "_typed", "_raw"))
+    needed = F.array(*[F.lit(k) for k in S.WIRE_KEYS if k != S.TIME_KEY])
+    timed = F.array(F.lit(S.TIME_KEY), F.lit(S.ALT_TIME_KEY))
+    missing = (F.size(F.array_except(needed, keys)) > 0) | ~F.arrays_overlap(timed, keys)
     bad_field = F.lit(False)
     for k in S.INT_FIELDS:
         bad_field = bad_field | (raw[k].isNotNull() & typed[k].isNull())
-    tt = M.time_text(raw)
-    bad_time = tt.isNotNull() & parse_event_time(tt).isNull()
-    return (
+    time = M.time_text(raw)
+    reason = (
         F.when(text.isNull() | text.rlike(r"^[ \t\r\n]*$"), F.lit("empty"))
         .when(keys.isNull(), F.lit("not_json"))
         .when(missing, F.lit("missing_field"))
         .when(bad_field, F.lit("bad_field"))
-        .when(bad_time, F.lit("bad_time"))
+        .when(time.isNotNull() & parse_event_time(time).isNull(), F.lit("bad_time"))
         .otherwise(F.lit("ok"))
     )
-
-
-def with_reason(messages: DataFrame) -> DataFrame:
-    """Add the validation outcome of each message."""
-    return messages.withColumn("reason", reason(F.col("value")))
+    return rows.select(*messages.columns, F.inline(F.array(F.struct(reason.alias("reason")))))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -66,7 +63,8 @@ def validation_report(messages: DataFrame) -> DataFrame:
 
 def wire_version_mix(messages: DataFrame) -> DataFrame:
     """Messages per UTC send day by event-time key, and those that are not objects."""
-    keys = M.object_keys(M.value_text(F.col("value")))
+    messages = messages.select("timestamp", M.object_keys(M.value_text(F.col("value"))).alias("keys"))
+    keys = F.col("keys")
     has_t = F.array_contains(keys, S.TIME_KEY)
     has_a = F.array_contains(keys, S.ALT_TIME_KEY)
     obj = keys.isNotNull()

@@ -8,6 +8,8 @@ production the same functions run on a processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from feedlane import schema as S
@@ -17,9 +19,9 @@ from feedlane.operators import load as L
 from feedlane.operators.dedupe import changes_from_topic
 from feedlane.operators.reencode import reencode
 from feedlane.session import ensure_reliable_checkpoints, materialize, run_folder
-from feedlane.sinks.table import FileTable, new_load
+from feedlane.sinks.table import FileTable, load_named_table, new_load
 from feedlane.sinks.topic import Topic, read_back
-from feedlane.sources.tables import read_change_log, read_topic_messages, stream_path, table_path
+from feedlane.sources.tables import read_change_log, read_responses, read_topic_messages, stream_path, table_path
 from feedlane.sources.topic import responses_stream, topic_stream
 from feedlane.streaming import ingest as I
 from feedlane.streaming import publish as P
@@ -128,12 +130,31 @@ def repair_null_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def redact_hidden_editors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the table without the editor names that the wiki has since hidden."""
+    table = _seeded_table(spark, data_dir, "redact_editors")
+    table.rewrite(L.hide_editors(table.read_all(spark), read_responses(spark, data_dir)))
+    return table.read(spark)
+
+
+def create_change_database(spark: SparkSession, data_dir: str, database: str | None = None,
+                           table: str = "changes") -> DataFrame:
+    """Create a database with the typed change table, load the existing rows, and read it back by name.
+
+    Without a name the database gets a new one, so that each run starts afresh.
+    """
+    database = database or f"feedlane_{uuid.uuid4().hex[:12]}"
+    return load_named_table(read_change_log(spark, data_dir), f"{database}.{table}")
+
+
 def export_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write truncated target rows partitioned by event day, replacing only the days written."""
     out = run_folder(spark, "export") + "/changes"
     rows = D.conform(D.decode(read_topic_messages(spark, data_dir)), policy="truncate")
     rows = rows.select(*S.CHANGE_COLUMNS).withColumn("day", F.to_date("timestamp"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out)
+    # Even parts by day: few files for each day, and a busy day spread over several tasks.
+    rows.hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "day").parquet(out)
     return spark.read.parquet(out).select(*S.CHANGE_COLUMNS, "day")
 
 

@@ -57,6 +57,11 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.user_activity_summary(_changes(spark, data_dir))
 
 
+def editor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each week's new registered editors, how many still edit in every later week."""
+    return A.editor_retention(_changes(spark, data_dir))
+
+
 def new_pages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page creations per UTC day with pages, creators and initial bytes."""
     return A.new_pages_per_day(_changes(spark, data_dir))

@@ -11,10 +11,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from feedlane import schema as S
-from feedlane.session import ensure_reliable_checkpoints
 
 LOAD = "load"
 
@@ -24,13 +24,42 @@ def new_load(name: str) -> str:
     return f"{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _columns(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def create_database(spark: SparkSession, table: str) -> None:
+    """Create the database of ``database.table`` where it is missing; a bare table name needs none."""
+    database = table.rpartition(".")[0]
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+
+
+def load_named_table(rows: DataFrame, table: str) -> DataFrame:
+    """Load change rows into the catalog table ``database.table`` and return it.
+
+    Database and table are created where they are missing; what they hold
+    stays.  Rows whose uid the table has are skipped, so a rerun adds nothing.
+    """
+    spark = rows.sparkSession
+    create_database(spark, table)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_columns(S.target_schema())}) USING parquet")
+    new = rows.select(*S.TARGET_COLUMNS).dropDuplicates(["uid"]).join(spark.table(table).select("uid"), "uid", "left_anti")
+    new.select(*S.TARGET_COLUMNS).write.insertInto(table)
+    return spark.table(table)
+
+
 def _with_load_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(LOAD, T.StringType())])
 
 
 @dataclass
 class FileTable:
-    """The target table as parquet files partitioned by load."""
+    """The target table as parquet files partitioned by load.
+
+    A rewrite goes to a new folder under ``_rewrites`` and takes effect when
+    one small file names that folder, so readers see the old table or the new one.
+    """
     path: str
     schema: T.StructType = field(default_factory=S.target_schema)
 
@@ -39,9 +68,23 @@ class FileTable:
         empty = spark.createDataFrame([], _with_load_schema(self.schema))
         empty.write.mode("append").partitionBy(LOAD).parquet(self.path)
 
+    def _rewrites(self, spark: SparkSession) -> tuple[int, str]:
+        """The number of the last complete rewrite and the folder it names; zero and the table's own before the first."""
+        try:
+            named = spark.read.schema("number long, folder string").parquet(f"{self.path}/_rewrites/current")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return 0, self.path
+        return tuple(named.agg(F.max(F.struct("number", "folder"))).first()[0])
+
+    def folder(self, spark: SparkSession) -> str:
+        """The folder that holds the table's rows now."""
+        return self._rewrites(spark)[1]
+
     def read_all(self, spark: SparkSession) -> DataFrame:
         """All rows with their load."""
-        return spark.read.schema(_with_load_schema(self.schema)).parquet(self.path)
+        return spark.read.schema(_with_load_schema(self.schema)).parquet(self.folder(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, target columns only."""
@@ -51,18 +94,20 @@ class FileTable:
         """Replace load ``load`` with ``rows`` (other loads are untouched)."""
         (rows.select(*self.schema.fieldNames()).withColumn(LOAD, F.lit(load))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD).parquet(self.path))
+         .partitionBy(LOAD).parquet(self.folder(rows.sparkSession)))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``, which may be read from it.
 
-        The new content is checkpointed to the shared checkpoint folder
-        first, which cuts its lineage to the files being replaced.
+        A run that fails midway leaves the table as it was.  The files of
+        earlier versions stay for readers that still use them.  No stream may
+        write to the table meanwhile.
         """
-        ensure_reliable_checkpoints(rows.sparkSession)
-        cols = self.schema.fieldNames() + [LOAD]
-        staged = rows.select(*cols).checkpoint()
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(LOAD).parquet(self.path)
+        spark = rows.sparkSession
+        folder = f"{self.path}/_rewrites/{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames(), LOAD).write.partitionBy(LOAD).parquet(folder)
+        spark.createDataFrame([(self._rewrites(spark)[0] + 1, folder)], "number long, folder string").coalesce(
+            1).write.mode("append").parquet(f"{self.path}/_rewrites/current")
 
     def compact(self, spark: SparkSession, load: str, partitions: int | None = None) -> None:
         """Merge the loads into one named ``load``, rewriting the table.
@@ -87,17 +132,17 @@ class FileTable:
 class CatalogTable(FileTable):
     """The file table registered in the session catalog under ``name``.
 
-    Created with ``CREATE TABLE IF NOT EXISTS`` (parquet, partitioned by
-    ``load``) at ``path``, so SQL users can query it by name; writes go
+    Created where missing (parquet, partitioned by ``load``) at ``path``, with
+    its database, so SQL users can query it by name; writes go
     through the same load-replacing paths as ``FileTable``.
     """
     name: str = "wiki_recent_changes"
 
     def create_if_missing(self, spark: SparkSession) -> None:
         super().create_if_missing(spark)
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}, `{LOAD}` string) "
-                  f"USING parquet PARTITIONED BY (`{LOAD}`) LOCATION '{self.path}'")
+        create_database(spark, self.name)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({_columns(self.schema)}, `{LOAD}` string) "
+                  f"USING parquet PARTITIONED BY (`{LOAD}`) LOCATION '{self.folder(spark)}'")
 
     def write_load(self, rows: DataFrame, load: str) -> None:
         super().write_load(rows, load)
@@ -105,7 +150,10 @@ class CatalogTable(FileTable):
 
     def rewrite(self, rows: DataFrame) -> None:
         super().rewrite(rows)
-        rows.sparkSession.sql(f"MSCK REPAIR TABLE {self.name} SYNC PARTITIONS")
+        # The catalog entry follows to the new folder; dropping it leaves all files in place.
+        rows.sparkSession.sql(f"DROP TABLE IF EXISTS {self.name}")
+        self.create_if_missing(rows.sparkSession)
+        rows.sparkSession.sql(f"MSCK REPAIR TABLE {self.name}")
 
 
 @dataclass

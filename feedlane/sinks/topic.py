@@ -15,9 +15,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from feedlane import schema as S
 
-# Positions inside one response are below this; it spaces the folder offsets.
-POSITIONS_PER_REQUEST = 1 << 20
-
 
 @dataclass
 class Topic:
@@ -25,7 +22,6 @@ class Topic:
     name: str = S.TOPIC
     folder: str | None = None
     kafka_options: dict[str, str] = field(default_factory=dict)
-    partitions: int = 6
 
     def __post_init__(self):
         if not self.folder and not self.kafka_options:
@@ -39,18 +35,16 @@ def _header(name: str, value: Column) -> Column:
 def to_envelope(encoded: DataFrame, topic: Topic, sent: Column | None = None) -> DataFrame:
     """Encoded rows (request_id, position, value) as topic envelope rows.
 
-    For the folder transport the partition follows the request and the
-    offset rises with request_id, as a broker would assign on arrival.
+    For the folder transport the partition is the record's position and the
+    offset its request_id, so every message has a place of its own.
     """
     sent = F.current_timestamp() if sent is None else sent
-    pos_ok = F.when(F.col("position") < POSITIONS_PER_REQUEST, F.col("position")).otherwise(
-        F.raise_error(F.lit("record position beyond the offset spacing")).cast("int"))
     return encoded.select(
         F.lit(None).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic.name).alias("topic"),
-        F.pmod(F.xxhash64("request_id"), F.lit(topic.partitions)).cast("int").alias("partition"),
-        (F.col("request_id") * POSITIONS_PER_REQUEST + pos_ok).alias("offset"),
+        F.col("position").cast("int").alias("partition"),
+        F.col("request_id").cast("long").alias("offset"),
         sent.alias("timestamp"),
         F.lit(0).alias("timestampType"),
         F.array(_header("request_id", F.col("request_id")), _header("position", F.col("position"))).alias("headers"),

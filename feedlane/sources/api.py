@@ -13,12 +13,14 @@ Options:
   rclimit      records asked per request.
   requests     number of requests of a batch read.
   pages        JSON list of extra parameters, one object per request (for
-               example time ranges); overrides ``requests``.
+               example time ranges); overrides ``requests``.  A request with an
+               ``rcend`` is followed page by page until its range is complete.
   partitions   input partitions (parallel fetches) of a batch read.
   max_requests end of a bounded stream.
   start_epoch, poll_seconds
-               for an open-ended stream: one request due every poll_seconds
-               since start_epoch (seconds since 1970).
+               for an open-ended stream: one time range of poll_seconds (whole
+               seconds) after another since start_epoch (seconds since 1970),
+               each read in full once it has passed, so no change is missed.
   timeout      seconds per request; retries: attempts after a failure.
   fetcher      ``module:function`` taking (url, params, timeout) and returning
                (status, body); the default uses urllib.  The module must be
@@ -73,6 +75,26 @@ class RequestRange(InputPartition):
         self.start, self.end = start, end
 
 
+def row_id(request: int, page: int) -> int:
+    """A number of its own for every page of every request."""
+    return (request + page) * (request + page + 1) // 2 + page
+
+
+def next_page(body: str | None) -> dict | None:
+    """The parameters that ask for the next older page, if the response names any."""
+    try:
+        found = json.loads(body or "")
+    except ValueError:
+        return None
+    more = found.get("continue") if isinstance(found, dict) else None
+    return more if isinstance(more, dict) and more.get("rccontinue") else None
+
+
+def utc_text(epoch: int) -> str:
+    """Seconds since 1970 as the API writes times."""
+    return datetime.fromtimestamp(epoch, timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 class _Fetching:
     def __init__(self, options: dict):
         self.url = options.get("url", DEFAULT_URL)
@@ -82,25 +104,38 @@ class _Fetching:
         self.fetcher_spec = options.get("fetcher")
         pages = options.get("pages")
         self.pages = json.loads(pages) if pages else None
+        self.start_epoch = int(options["start_epoch"]) if "start_epoch" in options else None
+        self.poll_seconds = int(options.get("poll_seconds", "10"))
 
     def params(self, request_id: int) -> dict:
         p = dict(BASE_PARAMS, rclimit=self.rclimit)
         if self.pages is not None:
             p.update(self.pages[request_id])
+        elif self.start_epoch is not None:  # newest first; both ends belong to the range
+            start = self.start_epoch + request_id * self.poll_seconds
+            p.update(rcstart=utc_text(start + self.poll_seconds - 1), rcend=utc_text(start))
         return p
 
-    def fetch_range(self, start: int, end: int):
+    def fetch(self, params: dict) -> tuple[int | None, str | None]:
+        """Status and body of one request, tried again after a failure."""
         fetch = _fetcher(self.fetcher_spec)
-        for rid in range(start, end):
-            params = self.params(rid)
-            status, body = None, None
-            for attempt in range(self.retries + 1):
-                status, body = fetch(self.url, params, self.timeout)
-                if status is not None and status < 500:
-                    break
-                if attempt < self.retries:
-                    time.sleep(min(2 ** attempt, 30))
-            yield (rid, datetime.now(timezone.utc), urllib.parse.urlencode(params), status, body)
+        for attempt in range(self.retries + 1):
+            status, body = fetch(self.url, params, self.timeout)
+            if status is not None and status < 500:
+                break
+            if attempt < self.retries:
+                time.sleep(min(2 ** attempt, 30))
+        return status, body
+
+    def fetch_range(self, start: int, end: int):
+        """The rows of some requests; a request for a time range gives one for each page."""
+        for request in range(start, end):
+            params, page = self.params(request), 0
+            while params:
+                status, body = self.fetch(params)
+                yield (row_id(request, page), datetime.now(timezone.utc), urllib.parse.urlencode(params), status, body)
+                more = next_page(body) if "rcend" in params else None
+                params, page = dict(params, **more) if more else None, page + 1
 
 
 class _BatchReader(DataSourceReader, _Fetching):
@@ -129,8 +164,6 @@ class _StreamReader(DataSourceStreamReader, _Fetching):
         _Fetching.__init__(self, options)
         limit = options.get("max_requests")
         self.max_requests = int(limit) if limit else (len(self.pages) if self.pages is not None else None)
-        self.start_epoch = float(options["start_epoch"]) if "start_epoch" in options else None
-        self.poll_seconds = float(options.get("poll_seconds", "10"))
         if self.max_requests is None and self.start_epoch is None:
             raise ValueError("a recent-changes stream needs max_requests, pages or start_epoch")
 

@@ -36,6 +36,11 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "feed_responses"))
 
 
+def read_paged_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved API responses to requests for a time range, page by page."""
+    return spark.read.parquet(table_path(data_dir, "paged_responses"))
+
+
 def read_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows earlier loads put into the target table."""
     return spark.read.parquet(table_path(data_dir, "change_log"))

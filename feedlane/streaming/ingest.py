@@ -51,6 +51,7 @@ def ingest(messages: DataFrame, table: FileTable | JdbcTable, checkpoint: str,
     if quarantine is not None:
         quarantine.create_if_missing(spark)
     prefix = load_prefix(checkpoint)
+    written: list[int] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         load = f"{prefix}-{batch_id:012d}"
@@ -63,8 +64,11 @@ def ingest(messages: DataFrame, table: FileTable | JdbcTable, checkpoint: str,
         rows = target_rows(batch)
         if isinstance(table, FileTable):
             table.write_load(rows, load)
-        else:
+        elif written:
+            table.append(rows)
+        else:  # only the first batch after a start can be one that was written before
             table.append_new(rows)
+        written[:] = [batch_id]
         if quarantine is not None:
             checked.unpersist()
 

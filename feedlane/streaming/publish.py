@@ -26,8 +26,9 @@ def publish_stream(responses: DataFrame, topic: Topic, checkpoint: str, first_on
     """Keep publishing as new saved responses arrive.
 
     A request saved twice is published once: the stream remembers request
-    ids in its state store.  The file sink (or Kafka) commits each batch with
-    the checkpoint, so a restart neither repeats nor loses messages.
+    ids in its state store, which therefore grows with the requests.  The file
+    sink commits each batch with the checkpoint, so a restart neither repeats
+    nor loses messages; Kafka may get a batch again after a failure.
     """
     distinct = responses.dropDuplicates(["request_id"])
     envelope = messages_from_responses(distinct, topic, first_only)

@@ -17,3 +17,15 @@ def fetch(url, params, timeout):
     if n % 7 == 6:
         del recs[0]["user"]
     return 200, json.dumps({"batchcomplete": "", "query": {"recentchanges": recs}})
+
+
+def fetch_range(url, params, timeout):
+    """One change a second, newest first, cut into pages; the token names the next older record."""
+    first, last = int(params["rcend"][17:19]), int(params["rcstart"][17:19])
+    last = int(params.get("rccontinue", last))
+    ids = list(range(last, first - 1, -1))
+    size = int(params["rclimit"])
+    body = {"query": {"recentchanges": [{"rcid": n, "title": f"Page {n}"} for n in ids[:size]]}}
+    if len(ids) > size:
+        body["continue"] = {"rccontinue": str(ids[size]), "continue": "-||"}
+    return 200, json.dumps(body)
