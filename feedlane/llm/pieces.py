@@ -27,7 +27,9 @@ BASE, LENGTH_SALT = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 20
 # Longer words are searched one by one.
 BATCHED_CHARS = 48
-CACHED_WORDS, CACHED_PAIRS = 700_000, 1_000_000
+CACHED_WORDS, CACHED_PAIRS = 300_000, 500_000
+# Texts that are encoded together.
+TEXTS = 400
 
 
 def prefix_hashes(words: list[str]) -> np.ndarray:
@@ -212,8 +214,8 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id, ids`` (array of int) of every whole text; null text is empty and has no ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                some = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(at, TEXTS)
                 ids = codec(model).encode(some.column(1).to_pylist())
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
