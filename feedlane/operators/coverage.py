@@ -50,11 +50,13 @@ def coverage_gaps(changes: DataFrame, responses: DataFrame) -> DataFrame:
     does the first response after the gap, which ends it.
     """
     start = F.regexp_replace(continuation(F.col("body")), r"(?s)^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d).*$", "$1-$2-$3T$4:$5:$6")
-    covered = responses.select(parse_event_time(start).alias("at"), F.lit(0).alias("kind"),
-                               instant_to_utc_wall(F.col("fetched_at")).alias("until"), F.lit(0).alias("n"))
+    # Generators keep the optimizer from copying the parse of the body into every use of the time.
+    covered = responses.select("fetched_at", F.explode(F.array(start)).alias("start")).select(
+        F.explode(F.array(parse_event_time(F.col("start")))).alias("at"), F.lit(0).alias("kind"),
+        instant_to_utc_wall(F.col("fetched_at")).alias("until"), F.lit(0).alias("n"))
     sent = changes.filter("timestamp IS NOT NULL").groupBy(F.col("timestamp").alias("at")).agg(F.count(F.lit(1)).alias("n"))
-    events = covered.filter("at <= until").unionByName(
-        sent.withColumn("kind", F.lit(1)).withColumn("until", F.lit(None).cast("timestamp_ntz")))
+    events = materialize(covered.filter("at <= until").unionByName(
+        sent.withColumn("kind", F.lit(1)).withColumn("until", F.lit(None).cast("timestamp_ntz"))))
     seen = running_max_before(events, [], ["at", "kind"], floor_ntz(F.col("at"), HOUR), "until", "gap_start")
     after = F.col("gap_start").isNull() | (F.col("at") > F.col("gap_start"))
     missed = after & (F.col("kind") == 1)

@@ -16,6 +16,8 @@ SCAN = re.compile(r"FileScan parquet \[([^\]]*)\][^\n]*?Location: InMemoryFileIn
 def test_job_plan(spark, data_root, name):
     df = jobs()[name](spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
+    # Uses of a parsed value must not each repeat the parse.
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 6, name
     for op in FORBIDDEN:
         assert op not in plan, (name, op)
     for cols, location in SCAN.findall(plan):
