@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # ISO 8601 forms accepted: date alone; date and time joined by 'T' or one
-# space, seconds with an optional fraction; optional 'Z' or numeric offset.
+# space, optional seconds with an optional fraction; optional 'Z' or numeric offset.
 ISO_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)"
+    r"(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)"
     r"(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
 )
 # Parse formats for the three offset spellings: +HH:MM (or Z), +HHMM, +HH.
@@ -29,7 +29,8 @@ def parse_event_time(text: Column) -> Column:
     """Parse ISO 8601 text to UTC wall clock; anything else gives NULL.
 
     A value with 'Z' or an offset is moved to UTC; a value without zone is
-    read as UTC; a date alone is midnight; fractional seconds are kept.
+    read as UTC; a date alone is midnight; seconds may be left out, and their
+    fractions are kept.
     Impossible dates, surrounding white space and other text give NULL.
     One regular expression validates the form; the rest is plain string work
     and a formatted parse, which keeps the per-row cost small.
@@ -38,6 +39,7 @@ def parse_event_time(text: Column) -> Column:
     # 'yyyy-MM-ddTHH:mm:ss...' with the separator normalised; a date alone gets midnight.
     stamp = F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00"))).otherwise(
         F.overlay(text, F.lit("T"), 11, 1))
+    stamp = F.when(F.substring(stamp, 17, 1) == ":", stamp).otherwise(F.overlay(stamp, F.lit(":00"), 17, 0))
     tail = F.substring(stamp, 20, 1 << 16)
     zoned = tail.endswith(F.lit("Z")) | (F.locate("+", tail) > 0) | (F.locate("-", tail) > 0)
     full = F.when(zoned, stamp).otherwise(F.concat(stamp, F.lit("Z")))

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta, timezone
 
 WIRE_INT = {"pageId": 64, "oldsize": 32, "newsize": 32, "revisionId": 64, "old_revisionId": 64}
 WIRE_TEXT = ["title", "username", "change_type"]
-ISO = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(\.\d{1,9})?(Z|[+-]\d{2}(?::?\d{2})?)?)?")
+ISO = re.compile(r"(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?=[.Z+-]|$))?)(\.\d{1,9})?(Z|[+-]\d{2}(?::?\d{2})?)?)?")
 
 
 def parse_time(text):
@@ -18,6 +18,10 @@ def parse_time(text):
     if not m:
         return None
     date, clock, frac, zone = m.groups()
+    if clock and len(clock) == 5:
+        if frac:
+            return None
+        clock += ":00"
     try:
         base = datetime.strptime(date + " " + (clock or "00:00:00"), "%Y-%m-%d %H:%M:%S")
     except ValueError:

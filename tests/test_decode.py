@@ -42,6 +42,9 @@ CASES = [
     '{"time_stamp":"2026-03-05 14:00:00","PageId":4}',
     '{"time":null,"time_stamp":"2026-03-05"}',
     '{"time":"2026-02-30T00:00:00Z"}',
+    '{"time":"2026-03-05T14:00Z"}',
+    '{"time":"2026-03-05 14:00+0130"}',
+    '{"time":"2026-03-05T14:00.5Z"}',
 ]
 
 
