@@ -112,7 +112,8 @@ def daily_rollup_upsert(messages: DataFrame, path: str, seen_path: str, checkpoi
         seen = sp.read.schema(_SEEN).parquet(seen_path).filter(F.col("day").isin(days))
         cond = [changes[c].eqNullSafe(seen[c]) for c in S.CHANGE_COLUMNS]
         new = changes.join(seen, cond, "left_anti")
-        new.write.mode("append").partitionBy("day").parquet(seen_path)
+        # Gathers each day's rows first, so that a batch adds few files to a day.
+        new.hint("rebalance", F.col("day")).write.mode("append").partitionBy("day").parquet(seen_path)
         all_seen = sp.read.schema(_SEEN).parquet(seen_path).filter(F.col("day").isin(days))
         summary = all_seen.groupBy("day", "change_type").agg(
             F.count(F.lit(1)).alias("changes"), sum_or_zero(net_bytes()).alias("net_bytes"),
