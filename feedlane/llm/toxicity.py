@@ -100,9 +100,9 @@ class Model:
             start = last + 1 - size
             if start >= done and (start == 0 or not WORD.match(text, start - 1)):
                 word = WORD.match(text, start)
-                done = word.end()
                 if len(word[0]) == size or size == BEGINNINGS[0]:
                     words.append(word[0])
+                    done = word.end()
         return tuple(sorted(self.number[t] for t in terms(words) if t in self.number)) if words else ()
 
     @cached_property

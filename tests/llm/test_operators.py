@@ -190,3 +190,9 @@ def test_toxicity_index_is_exact():
         query = bare.vector(found)
         cosine = np.array([sum(w * query.get(t, 0) for t, w in bare.vector(f).items()) for _, _, f in examples])
         assert np.allclose(index.nearest(query, 5)[1], np.sort(cosine)[::-1][:5])
+
+
+def test_toxicity_finds_a_word_that_begins_with_a_shorter_term():
+    model = toxicity.Model({"ass$": 0, "assh": 1, "asshole$": 2}, np.ones(3), None, 0.0, 5)
+    assert model.found("An asshole, an ass, no assets") == (0, 1, 2)
+    assert model.found("asshole") == (1, 2) and model.found("assets") == ()
