@@ -1,12 +1,14 @@
 """Toxicity by the nearest labelled examples, with the examples as evidence.
 
-Documents are TF-IDF vectors over the terms that tell toxic examples from the
-rest: whole words, and word beginnings, which catch inflected and compound
-insults.  Term frequency counts in steps: a term that occurs twice or four
-times adds further terms, so that a lone chance hit and a rant stay apart
-although cosine ignores a vector's length.  The nearest examples by cosine come from an inverted index whose
-postings are cut into blocks with a maximum each; blocks that cannot reach the
-current k-th best are skipped, so the neighbours are exact.
+Documents are TF-IDF vectors over every word of the labelled examples, so that
+an example with the same words is always found.  Terms that tell toxic examples
+from the rest weigh more, or a few insults in a long text would count for
+nothing.  Such terms are whole words, and word beginnings, which catch inflected
+and compound insults; their frequency counts in steps: a term that occurs twice
+or four times adds further terms, so that a lone chance hit and a rant stay apart
+although cosine ignores a vector's length.  Every text is compared with all
+examples: the commonest words by a dense product, the others through an inverted
+index.  The best are then computed again in full precision.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -30,124 +31,152 @@ from feedlane.llm.rows import fresh_name
 WORD = re.compile(r"[^\W_]+")
 BEGINNINGS = (4, 6)
 STEPS = (1, 2, 4)
+# How much more a term weighs that tells toxic examples from the rest.
+TELLING = 20.0
+# Terms with the most examples, which are compared by a dense product.
+DENSE = 384
 BLOCK = 32
+# Texts compared at a time.
+BATCH = 64
+# More than single precision can be off by.
+MARGIN = 1e-5
 
 
 def terms(words: Iterable[str]) -> set[str]:
     """The terms of a text: each word, marked as whole, and its beginnings, in frequency steps."""
-    found = Counter(t for w in words for t in (w + "$", *(w[:n] for n in BEGINNINGS if len(w) >= n)))
+    return steps(Counter(t for w in words for t in (w + "$", *(w[:n] for n in BEGINNINGS if len(w) >= n))))
+
+
+def steps(found: Counter) -> set[str]:
+    """Terms by how often they occur: once, and again for each further step."""
     return {t if step == 1 else f"{t}*{step}" for t, n in found.items() for step in STEPS if n >= step}
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 @dataclass
 class Index:
-    """Inverted index over unit vectors; each term's postings are sorted by example."""
+    """The examples' unit vectors, one after the other: ``terms`` and ``weights``, cut at ``cuts``."""
 
     labels: np.ndarray
     ids: np.ndarray
-    postings: dict[int, tuple[np.ndarray, np.ndarray]]
-    tops: dict[int, tuple[np.ndarray, np.ndarray]] = field(init=False)
+    cuts: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    size: int  # number of terms
 
-    def __post_init__(self):
-        self.tops = {}
-        for t, (at, weight) in self.postings.items():
-            block, first = np.unique(at // BLOCK, return_index=True)
-            self.tops[t] = block, np.maximum.reduceat(weight, first)
+    @cached_property
+    def inverted(self) -> tuple[np.ndarray, ...]:
+        """Row of each term in the dense table or -1, that table, and the other terms' postings with their cuts."""
+        count = np.bincount(self.terms, minlength=self.size)
+        common = np.argsort(-count, kind="stable")[:DENSE]
+        row = np.full(self.size, -1, np.int32)
+        row[common] = np.arange(len(common))
+        example = np.repeat(np.arange(len(self.ids)), np.diff(self.cuts))
+        held = row[self.terms] >= 0
+        width = -(-len(self.ids) // BLOCK) * BLOCK
+        table = np.zeros((len(common), width), np.float32)
+        table[row[self.terms[held]], example[held]] = self.weights[held]
+        order = np.flatnonzero(~held)
+        order = order[np.argsort(self.terms[order], kind="stable")]
+        count[common] = 0
+        return row, table, np.append(0, np.cumsum(count)), example[order], self.weights[order]
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "inverted"}
 
     def nearest(self, vector: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
         """``(examples, cosines)`` of the k nearest; ties go to the smaller example number."""
-        bound = np.zeros(len(self.labels) // BLOCK + 1)
-        own = [(t, w) for t, w in vector.items() if t in self.postings]
-        for t, w in own:
-            block, top = self.tops[t]
-            bound[block] += w * top
-        best, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] < cosine[-1] - 1e-9:
-                break
-            score = np.zeros(BLOCK)
-            for t, w in own:
-                at, weight = self.postings[t]
-                lo, hi = np.searchsorted(at, (b * BLOCK, (b + 1) * BLOCK))
-                score[at[lo:hi] - b * BLOCK] += w * weight[lo:hi]
-            hit = np.flatnonzero(score)
-            best, cosine = np.append(best, hit + b * BLOCK), np.append(cosine, score[hit])
+        return next(self.search([(np.array([*vector], np.int64), np.array([*vector.values()], float))], k))
+
+    def search(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for many vectors, each given as its terms and weights."""
+        if not len(self.ids):
+            yield from ((np.zeros(0, np.int64), np.zeros(0)) for _ in vectors)
+            return
+        row, table, cuts, example, weight = self.inverted
+        common = np.zeros((len(vectors), len(table)), np.float32)
+        for n, (t, w) in enumerate(vectors):
+            held = row[t] >= 0
+            common[n, row[t[held]]] = w[held]
+        full = np.zeros(self.size)
+        for (t, w), near in zip(vectors, common @ table):
+            sizes = cuts[t + 1] - cuts[t]
+            at = ranges(cuts[t], sizes)
+            near += np.bincount(example[at], weight[at] * np.repeat(w, sizes), len(near))
+            tops = near.reshape(-1, BLOCK).max(1)  # k blocks reach the k-th best of these, so the k nearest do too
+            least = np.partition(tops, -k)[-k] if len(tops) >= k else 0.0
+            best = np.flatnonzero(near > max(least - MARGIN, 0.0))
+            if len(best) > k:
+                best = best[near[best] >= np.partition(near[best], -k)[-k] - MARGIN]
+            sizes = self.cuts[best + 1] - self.cuts[best]
+            at = ranges(self.cuts[best], sizes)
+            full[t] = w
+            cosine = np.bincount(np.repeat(np.arange(len(best)), sizes), full[self.terms[at]] * self.weights[at], len(best))
+            full[t] = 0
             keep = np.lexsort((best, -np.round(cosine, 9)))[:k]
-            best, cosine = best[keep], cosine[keep]
-        return best, cosine
+            yield best[keep], cosine[keep]
 
 
 @dataclass
 class Model:
-    """What scoring needs: the terms with their weights, the examples, and two rates."""
+    """What scoring needs: the terms with their weights, the examples, and two rates.
+
+    ``number`` holds the telling terms; ``words`` the examples' other words, numbered after them.
+    """
 
     number: dict[str, int]
     idf: np.ndarray
     index: Index
-    plain_rate: float  # toxic part of the examples without any of the terms
+    plain_rate: float  # toxic part of the examples
     k: int
+    words: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self):
-        self.heads = sorted({re.split("[$*]", t)[0][:BEGINNINGS[0]] for t in self.number})
-        self.known: dict[tuple, tuple[float, list[int]]] = {}
+        self.single = {t.split("*")[0] for t in self.number}
+        self.heads = {t.rstrip("$")[:BEGINNINGS[0]] for t in self.single}
 
     def found(self, text: str) -> tuple[int, ...]:
         """The model's terms in the text, by number."""
-        if not self.heads:
-            return ()
-        text, words, done = text.lower(), [], 0
-        for last, size in self.finder.iter(text):
-            start = last + 1 - size
-            if start >= done and (start == 0 or not WORD.match(text, start - 1)):
-                word = WORD.match(text, start)
-                if len(word[0]) == size or size == BEGINNINGS[0]:
-                    words.append(word[0])
-                    done = word.end()
-        return tuple(sorted(self.number[t] for t in terms(words) if t in self.number)) if words else ()
-
-    @cached_property
-    def finder(self) -> ahocorasick.Automaton:
-        """Finds the first letters of the terms in one pass over a text; made anew in each process."""
-        found = ahocorasick.Automaton()
-        for head in self.heads:
-            found.add_word(head, len(head))
-        found.make_automaton()
-        return found
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "finder"}
+        words = WORD.findall(text.lower())
+        short, long = BEGINNINGS
+        telling = Counter(t for w in words if w[:short] in self.heads for t in {w + "$", w[:short], w[:long]} & self.single)
+        out = {self.number[t] for t in steps(telling) if t in self.number}
+        out.update(map(self.words.get, self.words.keys() & set(words)))
+        return tuple(sorted(out))
 
     def vector(self, found: Iterable[int]) -> dict[int, float]:
         """The unit TF-IDF vector."""
-        raw = {t: float(self.idf[t]) for t in found}
-        norm = math.sqrt(sum(w * w for w in raw.values()))
-        return {t: w / norm for t, w in raw.items()}
+        found = np.fromiter(found, np.int64)
+        return dict(zip(found.tolist(), self.unit(found).tolist()))
+
+    def unit(self, found: np.ndarray) -> np.ndarray:
+        """The weights of the unit TF-IDF vector with these terms."""
+        raw = self.idf[found]
+        return raw / math.sqrt((raw * raw).sum()) if len(raw) else raw
 
-    def score(self, text: str) -> tuple[float, list[int]]:
-        """The toxicity, 0 to 1, and the ids of the nearest examples, nearest first.
+    def scores(self, texts: Iterable[str]) -> Iterator[tuple[float, list[int]]]:
+        """For each text the toxicity, 0 to 1, and the ids of the nearest examples, nearest first.
 
         Neighbours vote with their squared cosine against one vote for the plain
         rate, so that far neighbours alone decide nothing.
         """
-        key = self.found(text)
-        if not key:
-            return self.plain_rate, []
-        if key not in self.known:
-            if len(self.known) > 50_000:
-                self.known.clear()
-            near, cosine = self.index.nearest(self.vector(key), self.k)
+        found = [np.array(self.found(t), np.int64) for t in texts]
+        for near, cosine in self.index.search([(t, self.unit(t)) for t in found], self.k):
             vote = cosine**2
-            self.known[key] = (float((self.plain_rate + (vote * self.index.labels[near]).sum()) / (1 + vote.sum())),
-                               self.index.ids[near].tolist())
-        return self.known[key]
+            yield (float((self.plain_rate + (vote * self.index.labels[near]).sum()) / (1 + vote.sum())),
+                   self.index.ids[near].tolist())
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic", examples: int = 20_000,
         vocabulary: int = 4096, k: int = 15) -> Model:
     """Learn from at most ``examples`` labelled documents of ``docs``.
 
-    Terms are kept when most examples that hold them are toxic, at most
-    ``vocabulary`` of them, by chi-square, and from 20 on; their document frequencies are counted over all of ``docs``.
+    All words of the examples count.  Terms are telling when most examples that hold them are toxic, at most
+    ``vocabulary`` of them, by chi-square, and from 20 on.  Document frequencies are counted over all of ``docs``.
     Without labels, every score is 0.
     """
     sample = labelled_sample(docs, labels, label, learn, examples)
@@ -172,46 +201,55 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
               .filter(F.col("toxic") * 2 > both).select("term", chi.alias("chi")).filter("chi >= 20")
               .orderBy(F.desc("chi"), "term").limit(vocabulary).collect())
     number = {r.term: n for n, r in enumerate(chosen)}
-    empty = Index(np.zeros(0), np.zeros(0, np.int64), {})
-    bare = Model(number, np.ones(len(number)), empty, 0.0, k)
+
+    def whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {w for batch in batches for text in batch.column(0).to_pylist() for w in WORD.findall(text.lower())}
+        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string())], ["word"])
+
+    every = sample.select("text").mapInArrow(whole_words, "word string").distinct().toArrow().column(0).to_pylist()
+    words = {w: n for n, w in enumerate(sorted(w for w in every if w + "$" not in number), len(number))}
+    size = len(number) + len(words)
+    bare = docs.sparkSession.sparkContext.broadcast(Model(number, np.ones(size), None, 0.0, k, words))
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, seen = 0, np.zeros(len(number), np.int64)
+        rows, seen = 0, np.zeros(size, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 rows += 1
-                seen[list(bare.found(text))] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([*range(len(number)), -1]), pa.array([*seen.tolist(), rows])],
+                seen[list(bare.value.found(text))] += 1
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(seen[held], rows))],
                                          ["term", "docs"])
 
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    spread = dict(texts.mapInArrow(frequencies, "term long, docs long").groupBy("term").agg(F.sum("docs")).collect())
-    idf = np.array([math.log((1 + spread.get(-1, 0)) / (1 + spread.get(t, 0))) + 1 for t in range(len(number))])
-    model = Model(number, idf, empty, 0.0, k)
+    counted = texts.mapInArrow(frequencies, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    spread = np.zeros(size + 1)  # the last is the number of documents
+    spread[counted["term"].to_numpy()] = counted["docs"].to_numpy()
+    idf = np.log((1 + spread[-1]) / (1 + spread[:-1])) + 1
+    idf[:len(number)] *= TELLING
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.found(t) for t in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
+            found = [bare.value.found(t) for t in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))],
                                              ["example", "label", "found"])
 
-    rows = sample.mapInArrow(vectors, "example long, label int, found array<long>").collect()
-    return index(model, sorted(((r.example, r.label, tuple(r.found)) for r in rows), key=lambda r: (r[2], r[0])))
+    rows = sample.mapInArrow(vectors, "example long, label int, found array<int>").toArrow().sort_by("example")
+    found = (np.asarray(f.values) for f in rows["found"])
+    return index(Model(number, idf, None, 0.0, k, words), zip(rows["example"].to_pylist(), rows["label"].to_pylist(), found))
 
 
-def index(model: Model, examples: Iterable[tuple[int, int, tuple[int, ...]]]) -> Model:
-    """The model with its examples: ``(id, label, terms)``; alike examples next to each other share blocks."""
-    examples = list(examples)
-    plain = [y for _, y, found in examples if not found]
-    used = [x for x in examples if x[2]]
-    postings: dict[int, list[tuple[int, float]]] = {}
-    for at, (_, _, found) in enumerate(used):
-        for t, w in model.vector(found).items():
-            postings.setdefault(t, []).append((at, w))
-    return Model(model.number, model.idf,
-                 Index(np.array([y for _, y, _ in used], float), np.array([i for i, _, _ in used], np.int64),
-                       {t: (np.array([a for a, _ in p]), np.array([w for _, w in p])) for t, p in postings.items()}),
-                 sum(plain) / len(plain) if plain else 0.0, model.k)
+def index(model: Model, examples: Iterable[tuple[int, int, Iterable[int]]]) -> Model:
+    """The model with its examples: ``(id, label, terms)``."""
+    ids, labels, found = [], [], []
+    for i, y, t in examples:
+        ids.append(i)
+        labels.append(y)
+        found.append(np.asarray(t, np.int32))
+    held = Index(np.array(labels, float), np.array(ids, np.int64), np.append(0, np.cumsum([len(t) for t in found])).astype(np.int64),
+                 np.concatenate([np.zeros(0, np.int32), *found]),
+                 np.concatenate([np.zeros(0), *map(model.unit, found)]), len(model.idf))
+    return Model(model.number, model.idf, held, sum(labels) / len(labels) if labels else 0.0, model.k, model.words)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -222,10 +260,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     underscores in front.
     """
     value, evidence = fresh_name(docs, "toxicity"), fresh_name(docs, "evidence")
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # read once in each process, not in each task
 
     @F.pandas_udf("toxicity double, evidence array<long>")
     def rate(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.score(t) for t in texts], columns=["toxicity", "evidence"])
+        return pd.DataFrame([s for at in range(0, len(texts), BATCH) for s in shared.value.scores(texts[at:at + BATCH])],
+                            columns=["toxicity", "evidence"])
 
     held = fresh_name(docs, "scored")
     return docs.withColumn(held, rate(F.coalesce("text", F.lit("")))).select(

@@ -196,3 +196,13 @@ def test_toxicity_finds_a_word_that_begins_with_a_shorter_term():
     model = toxicity.Model({"ass$": 0, "assh": 1, "asshole$": 2}, np.ones(3), None, 0.0, 5)
     assert model.found("An asshole, an ass, no assets") == (0, 1, 2)
     assert model.found("asshole") == (1, 2) and model.found("assets") == ()
+
+
+def test_toxicity_finds_a_copy_without_telling_words(spark):
+    # Texts and labels made up for the test; no word of a toxic text is typical of toxic ones.
+    docs = spark.createDataFrame([(k, prose(k, 40) + f" own{k % 50}") for k in range(100)] + [
+        (200, "rare lone words"), (201, "rare lone words")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k == 200)) for k in [*range(50), 200]], "doc_id long, toxic int")
+    model = toxicity.fit(docs, labels, F.lit(True))
+    got = toxicity.score(docs.filter("doc_id = 201"), model).first()
+    assert got.evidence[0] == 200 and got.toxicity >= 0.5
