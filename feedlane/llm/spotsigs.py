@@ -10,28 +10,47 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Words of up to so many characters are anchors: in running text they are nearly always the language's
-# commonest words.  Signs that stand alone, such as a table's bar, count as well.
-ANCHOR_CHARS = 3
+# The commonest words of English, German, French, Spanish, Italian, Portuguese and Dutch, and the mark of a text's start.
+COMMON = ("^ a an and are as at be been but by can do for from had has have he her his i if in is it its more no not of on or "
+          "our she so that the their there they this to was we were what which who will with would you your "
+          "aber als am auch auf aus bei bis das dass dem den der des die du ein eine einem einen einer er es für hat ich im "
+          "ist mit nach nicht noch nur oder sich sie sind über um und uns vom von vor war wenn werden wie wird wir zu zum zur "
+          "au aux avec ce ces cette dans de du elle en est et il ils je la le les leur lui mais ne nous ou où par pas plus "
+          "pour qui que sa se ses son sont sur un une vous "
+          "al como con del el ella esta este fue hay las lo los más me mi muy o para pero por ser si sin su sus también una y ya "
+          "che ci con da dei della di gli ha il nel non per più sono tra uno ao com da das do dos e em foi mas na nas não no nos os "
+          "pela pelo são um uma aan bij dat deze een het hij maar met naar niet nog ook op te uit van voor ze zijn").split()
+# Signs at or inside words, which are left out; signs that stand alone are words.
+SIGNS = (r"(?<![^\p{L}\p{M}\p{N}\s])[^\p{L}\p{M}\p{N}\s]++(?=[\p{L}\p{M}\p{N}])"
+         r"|(?<=[\p{L}\p{M}\p{N}])[^\p{L}\p{M}\p{N}\s]++")
 # Content words in a signature, and the words after an anchor among which they are looked for.
 CHAIN, REACH = 2, 8
+# After so many words without a common one, each further word is an anchor.
+GAP = 4
 
 
 def signatures(text: Column) -> Column:
     """The sorted set of 32-bit signatures of a whole text; null is empty.
 
     A signature is an anchor with the next ``CHAIN`` content words, skipping
-    anchors between them.  The text's start is an anchor, so that every text
-    has a signature.  Case and the width of white space do not count.
+    common words between them.  Anchors are the common words, the text's start,
+    so that every text has a signature, and the words of stretches without
+    common words.  Case, signs at words and the width of white space do not count.
     """
+    def common(word: Column) -> Column:
+        return word.isin(*sorted({"", *COMMON}))
+
     def spots(words: Column) -> Column:
         def spot(word: Column, at: Column) -> Column:
-            after = F.filter(F.slice(words, at + 2, REACH), lambda w: F.length(w) > ANCHOR_CHARS)
-            return F.when(F.length(word) <= ANCHOR_CHARS, F.hash(word, F.slice(after, 1, CHAIN)))
+            after = F.filter(F.slice(words, at + 2, REACH), lambda w: ~common(w))
+            before = F.slice(words, F.greatest(at - GAP + 1, F.lit(1)), F.lit(GAP))
+            anchor = common(word) | (at >= GAP) & ~F.exists(before, common)
+            return F.when((word != "") & anchor, F.hash(word, F.slice(after, 1, CHAIN)))
 
         return F.sort_array(F.array_distinct(F.array_compact(F.transform(words, spot))))
 
-    words = F.split(F.concat(F.lit("^ "), F.lower(F.coalesce(text, F.lit("")))), r"\s+")
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), SIGNS, "")
+    words = F.split(F.concat(F.lit("^ "), plain), r"\s+")
     return F.element_at(F.transform(F.array(words), spots), 1)  # splits the text once
 
 

@@ -167,6 +167,17 @@ def test_spotsigs_likeness(docs):
     assert len({r.f for r in rows if (r.text or "").split() == prose(1, 400).split()}) == 1
 
 
+def test_spotsigs_of_texts_with_signs_or_long_words(spark):
+    # Texts made up for the test: signs at every word, and no common word at all.
+    signs = " ".join(f"the&&& {w}%%% to$$$ {w}ing###" for w in WORDS)
+    long = " ".join(w + v for w in WORDS for v in WORDS[:3])
+    rows = [(t, t[:len(t) * 3 // 4] + " something else stands here") for t in (signs, long)] + [
+        (signs, re.sub("[&%$#]", "", signs)), ("-" * 50_000, "=" * 50_000 + " = = = = = =")]
+    got = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(
+        spotsigs.likeness(spotsigs.signatures(F.col("a")), spotsigs.signatures(F.col("b")))).collect()]
+    assert got[0] > 0.5 and got[1] > 0.5 and got[2] == 1 and got[3] == 0
+
+
 @pytest.mark.parametrize("operator, label", [(toxicity, "toxic"), (quality, "quality")])
 def test_classifiers_on_held_out_rows(spark, docs, data_root, operator, label):
     folder = os.path.join(data_root, "sf0.01")
