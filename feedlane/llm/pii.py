@@ -128,17 +128,11 @@ def learn_contexts(docs: DataFrame, rounds: int = 3, trust: float = 0.8, values:
     """Contexts that announce a kind: ``{two words: kind}``.
 
     A context counts when at least ``trust`` of the values behind it are
-    believed to be of one kind, among them at least ``values`` different ones
-    and a thousandth of all fixed matches of that kind, which bounds the result
-    to a thousand contexts for each kind.
+    believed to be of one kind, among them at least ``values`` different ones.
+    Both hold at every size, so further documents elsewhere take no context away.
     """
     graph = materialize(evidence(docs))
     seeds = graph.filter("kind IS NOT NULL").select("value", "kind", F.lit(1.0).alias("belief")).distinct()
-    least = {r.kind: max(values, -(-r.n // 1000))
-             for r in seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
-    enough = F.lit(None).cast("long")
-    for kind, n in least.items():
-        enough = F.when(F.col("kind") == kind, n).otherwise(enough)
     pairs = graph.groupBy("context", "value").agg(F.sum("n").alias("n"))
     totals = pairs.groupBy("context").agg(F.sum("n").alias("all"))
     belief, trusted = seeds, None
@@ -146,7 +140,7 @@ def learn_contexts(docs: DataFrame, rounds: int = 3, trust: float = 0.8, values:
         trusted = materialize(
             pairs.join(belief, "value").groupBy("context", "kind")
             .agg(F.sum(F.col("n") * F.col("belief")).alias("held"), F.count(F.lit(1)).alias("values"))
-            .filter(F.col("values") >= enough).join(totals, "context")
+            .filter(F.col("values") >= values).join(totals, "context")
             .select("context", "kind", (F.col("held") / F.col("all")).alias("belief")).filter(F.col("belief") >= trust))
         belief = seeds.union(pairs.join(trusted, "context").select("value", "kind", "belief")).groupBy(
             "value", "kind").agg(F.max("belief").alias("belief"))

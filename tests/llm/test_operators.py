@@ -133,6 +133,13 @@ def test_personal_data(spark, docs, empty):
     assert pii.redact(docs, {}).count() == len(texts()) and pii.learn_contexts(empty) == {}
 
 
+def test_contexts_do_not_depend_on_the_corpus_size(spark):
+    # Made-up numbers: few behind "fax line", very many elsewhere.
+    rows = [(f"please call me +49 30 {k:07d} today",) for k in range(6000)] + [
+        (f"the fax line +49 31 {k:07d} today",) for k in range(5)]
+    assert pii.learn_contexts(spark.createDataFrame(rows, "text string")) == {"call me": "phone", "fax line": "phone"}
+
+
 def test_sentencepiece_equals_the_library(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
