@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from feedlane.llm import exact_dedup, line_dedup, packing, pieces, pii, quality, simhash, toxicity
+from feedlane.llm import (exact_dedup, inner_products, line_dedup, packing, pieces, pii, quality, simhash, source_audit,
+                          toxicity)
 from feedlane.llm.labels import fold
 from feedlane.llm.rows import read_table
 
@@ -85,3 +86,16 @@ def _number(spans: Column, kind: str) -> Column:
 def _listed(spans: Column) -> Column:
     """Spans as kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def closest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth embedding, in steps of 1/1024."""
+    rows = read_table(spark, data_dir, "embeddings").filter(
+        F.col("embedding").isNotNull() & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    return inner_products.top_products(rows.select("vec_id", steps.alias("vector")), F.col("vec_id") % 100 == 0)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words each uses most beyond its language."""
+    return source_audit.audit(read_table(spark, data_dir, "documents"))
