@@ -126,8 +126,8 @@ def top_products(vectors: DataFrame, asks: Column, k: int = 10) -> DataFrame:
     ``query_id, rank, vec_id, score``, ranks from 1; equal scores rank by the
     smaller ``vec_id``.  A row is never its own neighbour; other rows with its id
     are.  Each of several query rows with one id gets its own ranks.  With fewer
-    than ``k`` other rows, all are returned.  Null vectors and vectors with a null
-    take no part; a shorter vector counts as filled with zeros.  Scores must fit
+    than ``k`` other rows, all are returned.  Rows without an id, null vectors
+    and vectors with a null take no part; a shorter vector counts as filled with zeros.  Scores must fit
     into 64 bits.  Other columns are ignored; an empty table gives no rows.
 
     Queries are searched in blocks of bounded size, one pass over the vectors
@@ -135,7 +135,7 @@ def top_products(vectors: DataFrame, asks: Column, k: int = 10) -> DataFrame:
     """
     spark = vectors.sparkSession
     squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
-    usable = vectors.filter(F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())).select(
+    usable = vectors.filter(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())).select(
         "vec_id", F.col("vector").cast("array<long>").alias("vector"),
         F.coalesce(asks, F.lit(False)).alias("asks"), squares.alias("squares"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

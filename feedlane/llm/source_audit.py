@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -30,9 +31,9 @@ PARTS = 4096
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
 
-def digests(terms: list[bytes]) -> np.ndarray:
+def digests(terms: list[bytes], bits: int) -> np.ndarray:
     """What stands for each term in a shuffle."""
-    return np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms)).view(np.int64)
+    return (np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms)) >> np.uint64(64 - bits)).view(np.int64)
 
 
 def words(batch: pa.RecordBatch) -> Iterator[list[bytes]]:
@@ -49,7 +50,7 @@ class Vocabulary(dict):
         return number
 
 
-def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def count_terms(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """For each language and source: the digest of every term, how often it occurs, and in how many documents."""
     numbers, known = Vocabulary(), np.zeros(0, np.int64)
     groups: dict[tuple[str, str], int] = {}
@@ -57,7 +58,7 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted() -> pa.RecordBatch:
         nonlocal known
-        known = np.concatenate([known, digests(list(islice(numbers, len(known), None)))])
+        known = np.concatenate([known, digests(list(islice(numbers, len(known), None)), bits)])
         key, count = np.unique(np.concatenate(held), return_counts=True)  # document and term
         key = (np.array(group_of)[key >> 32] << 32) | (key & 0xFFFFFFFF)
         order = np.argsort(key, kind="stable")
@@ -81,13 +82,13 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def distinct_terms(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """The digests and texts of the terms of a partition."""
     held: set[bytes] = set()
 
     def listed() -> pa.RecordBatch:
         terms = list(held)
-        return pa.RecordBatch.from_arrays([pa.array(digests(terms)), pa.array(terms, pa.binary()).cast(pa.string())],
+        return pa.RecordBatch.from_arrays([pa.array(digests(terms, bits)), pa.array(terms, pa.binary()).cast(pa.string())],
                                           ["digest", "term"])
 
     for batch in batches:
@@ -99,14 +100,14 @@ def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield listed()
 
 
-def recounted(docs: DataFrame, several: list[int]) -> DataFrame:
+def recounted(docs: DataFrame, several: list[int], bits: int) -> DataFrame:
     """Counts by text of the terms that share a digest: ``lang, source, digest, twin, count, docs``."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for lang, source, terms in zip(*(batch.column(c).to_pylist() for c in ("lang", "source")), words(batch)):
                 count = Counter(terms)
-                own = digests(list(count))
+                own = digests(list(count), bits)
                 at = np.flatnonzero(np.isin(own, several))
                 every = list(count.items())
                 rows += [(lang, source, int(own[k]), every[k][0].decode(), every[k][1], 1) for k in at]
@@ -118,7 +119,7 @@ def recounted(docs: DataFrame, several: list[int]) -> DataFrame:
     return found.groupBy("lang", "source", "digest", "twin").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
-def shared_terms(docs: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame]:
+def shared_terms(docs: DataFrame, least_docs: int, bits: int) -> tuple[DataFrame, DataFrame]:
     """The terms that each language keeps with their counts by source, and the texts of their digests.
 
     Terms are ``lang, source, digest, twin, count, everywhere``; ``twin`` is the
@@ -131,16 +132,16 @@ def shared_terms(docs: DataFrame, least_docs: int) -> tuple[DataFrame, DataFrame
         same = (F.col("lang") == F.col("_lang")) & (F.col("digest") == F.col("_digest")) & (F.col("twin") == F.col("_twin"))
         return materialize(rows.join(terms, same).select("lang", "source", "digest", "twin", "count", F.col("_everywhere").alias("everywhere")))
 
-    counted = docs.mapInArrow(count_terms, "lang string, source string, digest long, count long, docs long")
+    counted = docs.mapInArrow(partial(count_terms, bits=bits), "lang string, source string, digest long, count long, docs long")
     counted = counted.groupBy("lang", "source", "digest").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
     terms = enough(counted.withColumn("twin", F.lit("")))
-    texts = docs.select("text").mapInArrow(distinct_terms, "digest long, term string").join(
+    texts = docs.select("text").mapInArrow(partial(distinct_terms, bits=bits), "digest long, term string").join(
         terms.select("digest").distinct(), "digest", "left_semi")
     texts = materialize(texts.groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("other")))
     # About n * n / 2**65 of n digests stand for two terms: none or a few at any size.
     several = [r.digest for r in texts.filter("term != other").select("digest").toLocalIterator()]
     if several:
-        terms = terms.filter(~F.col("digest").isin(several)).unionByName(enough(recounted(docs, several)))
+        terms = terms.filter(~F.col("digest").isin(several)).unionByName(enough(recounted(docs, several, bits)))
     return terms, texts.select("digest", "term")
 
 
@@ -169,7 +170,7 @@ def sum_differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                          ["lang", "a", "b", "value"])
 
 
-def audit(docs: DataFrame, least_docs: int = 30, top: int = 50) -> DataFrame:
+def audit(docs: DataFrame, least_docs: int = 30, top: int = 50, digest_bits: int = 64) -> DataFrame:
     """How far the sources of each language lie apart, and the terms each uses more than its language does.
 
     ``docs`` has ``text, lang, source``; null counts as empty.  Terms are runs of
@@ -185,10 +186,11 @@ def audit(docs: DataFrame, least_docs: int = 30, top: int = 50) -> DataFrame:
     Sources without any term take part; repeated rows count as documents of
     their own; an empty table gives no rows.  Other columns are ignored.
 
+    Fewer ``digest_bits`` give the same result with more terms counted twice.
     The first part grows with the square of the number of sources in a language.
     """
     rows = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    found, texts = shared_terms(rows, least_docs)
+    found, texts = shared_terms(rows, least_docs, digest_bits)
 
     one = found.groupBy("lang", "digest", "twin").agg(F.first("everywhere").alias("everywhere"))  # the same in all rows of a term
     langs = one.groupBy("lang").agg(F.count("*").alias("V"), F.sum("everywhere").alias("all"))
