@@ -14,13 +14,30 @@ def value_text(value: Column) -> Column:
 
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of the text"
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """The named fields of a text that is exactly one JSON object; NULL for any other text.
+
+    ``fields`` lists columns with their types, as in a table's definition.  One
+    parse settles everything: the text is read as the first of two array
+    elements, and the second holds the text's own hash, so the text can neither
+    end early nor close the array itself.
+    """
+    end = F.xxhash64(text)
+    pair = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), end.cast("string"), F.lit("}]"))
+    parsed = F.from_json(pair, f"array<struct<{fields}, `{_END}`: bigint>>", STRICT)
+    starts = text.rlike(r"^\s*\{")
+    # The function keeps the parse from being repeated for each use of its result.
+    whole = F.transform(F.array(parsed), lambda p: F.when(
+        starts & (F.size(p) == 2) & (F.get(p, F.lit(1))[_END] == end), F.get(p, F.lit(0))))
+    return F.get(whole, F.lit(0))
 
 
 def is_object(text: Column) -> Column:
     """True when the text is exactly one JSON object, with nothing after it."""
-    # As the first of two array elements, the text must end where its object ends.
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT)
-    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(pair) == 2), F.lit(False))
+    return parse_object(text, "`_`: string").isNotNull()
 
 
 def object_keys(text: Column) -> Column:
@@ -29,8 +46,23 @@ def object_keys(text: Column) -> Column:
 
 
 def wire_struct(text: Column) -> Column:
-    """Permissive typed parse of a wire message; bad input gives NULL fields."""
-    return F.from_json(F.when(is_object(text), text), S.wire_schema())
+    """The wire fields of a message, NULL when it is not one JSON object.
+
+    Numbers stay variants, which take any JSON value: the last value of a
+    repeated key is there even if it has the wrong type.  ``whole_number`` reads them.
+    """
+    kinds = [f"`{f.name}`: {'variant' if f.name in S.INT_FIELDS else 'string'}" for f in S.wire_schema()]
+    return parse_object(text, ", ".join(kinds))
+
+
+def whole_number(value: Column, kind: str) -> Column:
+    """A variant as a number of the given type; NULL for text, fractions and numbers out of range."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", kind))
+
+
+def wire_value(parsed: Column, key: str) -> Column:
+    """One typed value of a parsed wire struct."""
+    return whole_number(parsed[key], S.INT_FIELDS[key].simpleString()) if key in S.INT_FIELDS else parsed[key]
 
 
 def time_text(parsed: Column) -> Column:
@@ -40,7 +72,7 @@ def time_text(parsed: Column) -> Column:
 
 def decoded_fields(parsed: Column) -> list[Column]:
     """The nine decoded change columns from a parsed wire struct, in decoded order."""
-    cols = [parsed[c].alias(c) for c in S.VALUE_COLUMNS]
+    cols = [wire_value(parsed, c).alias(c) for c in S.VALUE_COLUMNS]
     cols.append(parse_event_time(time_text(parsed)).alias("timestamp"))
     return cols
 

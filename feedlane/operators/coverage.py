@@ -17,7 +17,7 @@ HOUR = 3600
 
 def continuation(body: Column) -> Column:
     """The token for the next older page of a response; NULL where there is none."""
-    return F.from_json(F.when(M.is_object(body), body), "continue struct<rccontinue: string>")["continue"]["rccontinue"]
+    return M.parse_object(body, "continue: struct<rccontinue: string>")["continue"]["rccontinue"]
 
 
 def flag_changes(changes: DataFrame, responses: DataFrame) -> DataFrame:

@@ -38,13 +38,10 @@ def decode_with_envelope(messages: DataFrame) -> DataFrame:
 def time_texts(messages: DataFrame) -> DataFrame:
     """Event-time text and its parse, for messages whose value is a JSON object."""
     text = M.value_text(F.col("value"))
-    parsed = F.from_json(text, f"`{S.TIME_KEY}` string, `{S.ALT_TIME_KEY}` string")
-    tt = M.time_text(parsed)
-    return (
-        messages.filter(M.is_object(text))
-        .select("partition", "offset", tt.alias("time_text"))
-        .withColumn("timestamp", parse_event_time(F.col("time_text")))
-    )
+    parsed = M.parse_object(text, f"`{S.TIME_KEY}`: string, `{S.ALT_TIME_KEY}`: string")
+    found = messages.select("partition", "offset", F.explode(F.array(parsed)).alias("_wire")).filter("_wire IS NOT NULL")
+    return found.select("partition", "offset", M.time_text(F.col("_wire")).alias("time_text")).withColumn(
+        "timestamp", parse_event_time(F.col("time_text")))
 
 
 def with_stable_uid(messages: DataFrame, name: str = "uid") -> DataFrame:

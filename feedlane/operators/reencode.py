@@ -18,7 +18,7 @@ def reencode(messages: DataFrame) -> DataFrame:
     rows = messages.select("key", "topic", "partition", "offset", "timestamp", "timestampType",
                            M.wire_struct(M.value_text(F.col("value"))).alias("_wire"))
     parsed = F.col("_wire")
-    fields = {k: parsed[k] for k in S.WIRE_KEYS}
+    fields = {k: M.wire_value(parsed, k) for k in S.WIRE_KEYS}
     fields[S.TIME_KEY] = M.time_text(parsed)
     value = F.array(F.struct(M.encode_wire(fields).alias("value")))
     return rows.select(*rows.columns[:-1], F.inline(F.when(parsed.isNotNull(), value)))

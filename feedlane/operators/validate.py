@@ -19,19 +19,18 @@ def with_reason(messages: DataFrame) -> DataFrame:
     Each message is checked once; the generator keeps later filters from copying the work.
     """
     text = M.value_text(F.col("value"))
-    found = F.when(M.is_object(text), text)
-    rows = messages.withColumn("_text", text).withColumn("_object", found)
-    rows = rows.select(*messages.columns, "_text", F.json_object_keys("_object").alias("_keys"),
-                       F.from_json("_object", S.wire_schema()).alias("_typed"),
-                       F.from_json("_object", S.wire_text_schema()).alias("_raw"))
-    text, keys, typed, raw = (F.col(c) for c in ("_text", "_keys", "_typed", "_raw"))
+    rows = messages.select(*messages.columns, text.alias("_text"), M.wire_struct(text).alias("_wire"))
+    text, wire = F.col("_text"), F.col("_wire")
+    rows = rows.withColumn("_keys", F.when(wire.isNotNull(), F.json_object_keys(text)))
+    keys = F.col("_keys")
     needed = F.array(*[F.lit(k) for k in S.WIRE_KEYS if k != S.TIME_KEY])
     timed = F.array(F.lit(S.TIME_KEY), F.lit(S.ALT_TIME_KEY))
     missing = (F.size(F.array_except(needed, keys)) > 0) | ~F.arrays_overlap(timed, keys)
     bad_field = F.lit(False)
     for k in S.INT_FIELDS:
-        bad_field = bad_field | (raw[k].isNotNull() & typed[k].isNull())
-    time = M.time_text(raw)
+        given = F.coalesce(F.schema_of_variant(wire[k]) != "VOID", F.lit(False))
+        bad_field = bad_field | (given & M.wire_value(wire, k).isNull())
+    time = M.time_text(wire)
     reason = (
         F.when(text.isNull() | text.rlike(r"^[ \t\r\n]*$"), F.lit("empty"))
         .when(keys.isNull(), F.lit("not_json"))

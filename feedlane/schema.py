@@ -84,14 +84,6 @@ def wire_schema(with_alt_time: bool = True) -> T.StructType:
     return T.StructType(fields)
 
 
-def wire_text_schema() -> T.StructType:
-    """Every wire key read as text, to see whether a value was present."""
-    return T.StructType(
-        [T.StructField(f.wire, T.StringType()) for f in FIELDS]
-        + [T.StructField(ALT_TIME_KEY, T.StringType())]
-    )
-
-
 def api_record_schema() -> T.StructType:
     """An API record with the nine needed keys; integers read as 64-bit."""
     out = []

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlane import schema as S
+from feedlane.functions import messages as M
 from feedlane.operators.responses import complete_records, encode, once_per_request
 from feedlane.sinks.topic import Topic, header_value, kafka_frame, to_envelope, write
 from feedlane.streaming.ingest import start
@@ -42,13 +43,9 @@ def publish_stream(responses: DataFrame, topic: Topic, checkpoint: str, first_on
 
 def published(messages: DataFrame) -> DataFrame:
     """Published messages read back: source request and position, and the nine wire values."""
-    wire = F.from_json(
-        F.col("value").cast("string"),
-        "title string, time string, username string, change_type string, pageId bigint, "
-        "oldsize bigint, newsize bigint, revisionId bigint, old_revisionId bigint",
-    )
-    return messages.select(
+    rows = messages.select(
         header_value("request_id").cast("bigint").alias("request_id"),
-        header_value("position").cast("int").alias("position"),
-        *[wire[k].alias(k) for k in S.WIRE_KEYS],
-    )
+        header_value("position").cast("int").alias("position"), M.wire_struct(F.col("value").cast("string")).alias("_wire"))
+    wire = F.col("_wire")
+    values = [M.whole_number(wire[k], "bigint").alias(k) if k in S.INT_FIELDS else wire[k].alias(k) for k in S.WIRE_KEYS]
+    return rows.select("request_id", "position", F.inline(F.array(F.struct(*values))))

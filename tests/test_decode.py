@@ -27,6 +27,11 @@ def envelope(spark, values):
 CASES = [
     '{"title":"a","title":"b"}',
     '{"title":12,"username":true}',
+    '{"pageId":7,"pageId":"x"}',
+    '{"pageId":"x","pageId":7,"oldsize":1,"oldsize":null}',
+    '{"pageId":7.0,"newsize":1e3,"revisionId":99999999999999999999}',
+    '{"pageId":1},0]',
+    '{"pageId":1},{"end of the text":1}],[0',
     '{"oldsize":3000000000,"pageId":2}',
     '{"oldsize":"12","newsize":1.5,"revisionId":3000000000}',
     '{"title":"a","oldsize":',
@@ -101,8 +106,8 @@ def test_parse_change_time_only_json_objects(spark, sf001):
 def test_decode_plan_reads_fields_once_and_has_no_python(spark, sf001):
     df = Q.decode_messages(spark, sf001).filter(F.col("username").isNotNull() & (F.col("pageId") > 0))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    # One parse checks that the value is one JSON object, one reads its fields.
-    assert plan.count("from_json(") == 2
+    # The same parse checks that the value is one JSON object and reads its fields.
+    assert plan.count("from_json(") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,recent_changes)]" in plan
 

@@ -41,7 +41,7 @@ def test_every_row_is_printed(spark, folders, capsys):
 def test_only_one_whole_object_counts(spark):
     # Deliberately broken texts, made up for the test.
     good = ['{"a":1}', ' {"a":{"b":[1,2]}} ', "{}"]
-    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', "{'a':1}", '{"a":NaN}', '{"a":1}]', '{"a":1}] {"b":2}', '{"a":1},{"b":2}',
+    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', "{'a':1}", '{"a":NaN}', '{"a":1}]', '{"a":1}] {"b":2}', '{"a":1},{"b":2}', '{"a":1},0]',
            "[1]", "1", "", '{"a":', None]
     rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_object(F.col("t")).alias("ok"))
     assert [r.t for r in rows.collect() if r.ok] == good
