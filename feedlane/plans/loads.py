@@ -29,7 +29,7 @@ from feedlane.streaming import rollups as RU
 
 
 def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_stream(spark, folder=stream_path(data_dir, "change_messages"))
+    return topic_stream(spark, folder=stream_path(data_dir, "change_messages"), max_bytes_per_trigger="16g")
 
 
 def _seeded_table(spark: SparkSession, data_dir: str, name: str) -> FileTable:
@@ -83,6 +83,20 @@ def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
+def merge_small_loads(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+    """Load the topic into the existing table batch by batch, merging small loads while the stream runs.
+
+    The topic is first laid out in several files, which arrive one after another.
+    """
+    run = run_folder(spark, "merge_loads")
+    messages = read_topic_messages(spark, data_dir).select(*S.ENVELOPE.fieldNames())
+    messages.repartition(files, "partition", "offset").write.parquet(run + "/topic")
+    table = _seeded_table(spark, data_dir, "merge_loads")
+    stream = topic_stream(spark, folder=run + "/topic", max_files_per_trigger=1)
+    I.run_to_end(I.ingest(stream, table, run + "/checkpoint", available_now=True, merge_every=3))
+    return table.read(spark)
+
+
 def backfill(spark: SparkSession, messages: DataFrame, table: FileTable, load: str) -> None:
     """Batch load of the whole topic as a new load; rows whose stable uid is present are skipped."""
     table.create_if_missing(spark)
@@ -116,24 +130,24 @@ def merge_into_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the table with one row per change (smallest uid kept)."""
+    """Leave one row per change in the table (smallest uid kept); only loads with repeats are rewritten."""
     table = _seeded_table(spark, data_dir, "dedupe_log")
-    table.rewrite(L.one_row_per_change(table.read_all(spark)))
+    table.repair(spark, L.one_row_per_change)
     return table.read(spark)
 
 
 def repair_null_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the table with missing event times filled from the topic where unambiguous."""
+    """Fill missing event times from the topic where unambiguous; only loads that lack some are rewritten."""
     table = _seeded_table(spark, data_dir, "repair_ts")
     decoded = D.decode(read_topic_messages(spark, data_dir), keep=())
-    table.rewrite(L.fill_null_timestamps(table.read_all(spark), decoded))
+    table.repair(spark, lambda rows: L.fill_null_timestamps(rows, decoded))
     return table.read(spark)
 
 
 def redact_hidden_editors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the table without the editor names that the wiki has since hidden."""
+    """Take out the editor names that the wiki has since hidden; only loads that hold them are rewritten."""
     table = _seeded_table(spark, data_dir, "redact_editors")
-    table.rewrite(L.hide_editors(table.read_all(spark), read_responses(spark, data_dir)))
+    table.repair(spark, lambda rows: L.hide_editors(rows, read_responses(spark, data_dir)))
     return table.read(spark)
 
 

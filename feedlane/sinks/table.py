@@ -1,20 +1,26 @@
 """The typed target table, file-backed or JDBC.
 
-``FileTable`` keeps parquet files partitioned by ``load``: every write names
-its load, and writing a load again replaces exactly that load.  A replayed
-micro-batch or a rerun therefore never adds rows twice, and readers see the
-ten target columns.  ``JdbcTable`` appends through Spark's JDBC writer.
+``FileTable`` keeps its rows in named loads: every write names its load, and
+writing a load again replaces exactly that load.  A replayed micro-batch or a
+rerun therefore never adds rows twice.  A small list names the folder of each
+load, so a repair writes only the loads it changes, and loads can be merged
+while a stream writes others.  ``JdbcTable`` appends through Spark's JDBC writer.
 """
 
 from __future__ import annotations
 
+import re
+import threading
 import uuid
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from feedlane import schema as S
+from feedlane.session import materialize
 
 LOAD = "load"
 
@@ -53,107 +59,179 @@ def _with_load_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(LOAD, T.StringType())])
 
 
+_LOADS = "load string, folder string, rows long"
+#: Writers in one process take turns when they publish a new list of loads.
+_TURNS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+
+
 @dataclass
 class FileTable:
-    """The target table as parquet files partitioned by load.
+    """The target table as parquet files, one folder for each load.
 
-    A rewrite goes to a new folder under ``_rewrites`` and takes effect when
-    one small file names that folder, so readers see the old table or the new one.
+    ``versions/N`` lists the loads of version N with their folders.  Data is
+    written first and takes effect when the next list appears, so readers see
+    the table before or after a change and never in between, and a change that
+    breaks off leaves the table as it was.  Files of earlier versions stay for
+    readers that still use them.
+
+    Streams and repairs of one process may write at the same time.  Writers in
+    different processes must not: a file store may let both publish one version.
     """
     path: str
     schema: T.StructType = field(default_factory=S.target_schema)
+    _version: int = field(default=-1, init=False, repr=False, compare=False)
 
-    def create_if_missing(self, spark: SparkSession) -> None:
-        """An empty table has a folder and no loads; readers pass the schema."""
-        empty = spark.createDataFrame([], _with_load_schema(self.schema))
-        empty.write.mode("append").partitionBy(LOAD).parquet(self.path)
-
-    def _rewrites(self, spark: SparkSession) -> tuple[int, str]:
-        """The number of the last complete rewrite and the folder it names; zero and the table's own before the first."""
+    def _list(self, spark: SparkSession, version: int) -> DataFrame | None:
         try:
-            named = spark.read.schema("number long, folder string").parquet(f"{self.path}/_rewrites/current")
+            return spark.read.schema(_LOADS).parquet(f"{self.path}/versions/{version}")
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return 0, self.path
-        return tuple(named.agg(F.max(F.struct("number", "folder"))).first()[0])
+            return None
+
+    def version(self, spark: SparkSession) -> int:
+        """The number of the newest version; -1 before the table exists."""
+        step = 1
+        while step:  # versions have no gaps: leap ahead while there is one, then halve the leaps
+            if self._list(spark, self._version + step) is not None:
+                self._version += step
+                step *= 2
+            else:
+                step //= 2
+        return self._version
+
+    def loads(self, spark: SparkSession) -> dict[str, tuple[str, int]]:
+        """Folder and number of rows of each load."""
+        version = self.version(spark)
+        return {r.load: (r.folder, r.rows) for r in self._list(spark, version).collect()} if version >= 0 else {}
+
+    def _publish(self, spark: SparkSession, change: Callable[[dict], dict | None]) -> bool:
+        """Make ``change`` of the newest list the next version; false if it returns None."""
+        with _TURNS[self.path]:
+            now = change(self.loads(spark))
+            if now is None:
+                return False
+            rows = [(load, *place) for load, place in sorted(now.items())]
+            spark.createDataFrame(rows, _LOADS).coalesce(1).write.parquet(f"{self.path}/versions/{self._version + 1}")
+            return True
+
+    def create_if_missing(self, spark: SparkSession) -> None:
+        """Start an empty table; one that exists keeps its loads."""
+        self._publish(spark, lambda loads: {} if self._version < 0 else None)
 
-    def folder(self, spark: SparkSession) -> str:
-        """The folder that holds the table's rows now."""
-        return self._rewrites(spark)[1]
+    def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        schema = _with_load_schema(self.schema)
+        if not folders:
+            return spark.createDataFrame([], schema)
+        base = f"{self.path}/data"
+        return (spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{f}" for f in folders))
+                .select(*schema.fieldNames()))
 
     def read_all(self, spark: SparkSession) -> DataFrame:
         """All rows with their load."""
-        return spark.read.schema(_with_load_schema(self.schema)).parquet(self.folder(spark))
+        return self._read(spark, [folder for folder, _ in self.loads(spark).values()])
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, target columns only."""
         return self.read_all(spark).select(*self.schema.fieldNames())
 
-    def write_load(self, rows: DataFrame, load: str) -> None:
-        """Replace load ``load`` with ``rows`` (other loads are untouched)."""
-        (rows.select(*self.schema.fieldNames()).withColumn(LOAD, F.lit(load))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD).parquet(self.folder(rows.sparkSession)))
+    def _store(self, rows: DataFrame) -> dict[str, tuple[str, int]]:
+        """Write rows by load; nothing reads them before they are published."""
+        spark, write = rows.sparkSession, f"write={uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames(), LOAD).write.partitionBy(LOAD).parquet(f"{self.path}/data/{write}")
+        stored = spark.read.schema(_with_load_schema(self.schema)).parquet(f"{self.path}/data/{write}")
+        counts = stored.groupBy(LOAD).agg(F.count("*").alias("rows")).collect()
+        return {r.load: (f"{write}/{LOAD}={r.load}", r.rows) for r in counts}
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with ``rows``, which may be read from it.
+    def replace_loads(self, rows: DataFrame, loads: list[str], seen: dict[str, tuple[str, int]]) -> bool:
+        """Put ``rows``, which name their load, in the place of ``loads``; other loads are untouched.
 
-        A run that fails midway leaves the table as it was.  The files of
-        earlier versions stay for readers that still use them.  No stream may
-        write to the table meanwhile.
+        ``seen`` is what ``loads()`` gave when the rows were read.  False, with the
+        table as it was, if one of the loads has changed since.
         """
-        spark = rows.sparkSession
-        folder = f"{self.path}/_rewrites/{uuid.uuid4().hex}"
-        rows.select(*self.schema.fieldNames(), LOAD).write.partitionBy(LOAD).parquet(folder)
-        spark.createDataFrame([(self._rewrites(spark)[0] + 1, folder)], "number long, folder string").coalesce(
-            1).write.mode("append").parquet(f"{self.path}/_rewrites/current")
+        stored = self._store(rows)
 
-    def compact(self, spark: SparkSession, load: str, partitions: int | None = None) -> None:
-        """Merge the loads into one named ``load``, rewriting the table.
+        def change(now: dict) -> dict | None:
+            if any(now.get(load) != seen.get(load) for load in {*loads, *stored}):
+                return None
+            return {load: place for load, place in now.items() if load not in loads} | stored
 
-        Each stream's newest load stays as it is: its batch may be replayed
-        after a failure and must then find its own load to replace.
+        return self._publish(rows.sparkSession, change)
 
-        A stream writes one load per micro-batch; compacting now and then
-        keeps the number of folders and small files down.  Run it while the
-        streams writing this table are stopped, so no batch is half-written.
+    def write_load(self, rows: DataFrame, load: str) -> None:
+        """Replace load ``load`` with ``rows`` (other loads are untouched)."""
+        if not re.fullmatch(r"[\w.-]+", load, re.ASCII):
+            raise ValueError(f"a load's name has letters, digits, '_', '-' and '.' only, not {load!r}")
+        stored = self._store(rows.withColumn(LOAD, F.lit(load)))
+        self._publish(rows.sparkSession, lambda now: {k: v for k, v in now.items() if k != load} | stored)
+
+    def repair(self, spark: SparkSession, repaired: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Apply ``repaired`` to the table and rewrite only the loads in which it changes a row; returns those.
+
+        ``repaired`` takes the rows with their load and returns them, changed or
+        fewer, in the same loads.  It is tried again when a stream replaced one
+        of the loads meanwhile.  A batch that is replayed later writes its own load
+        unrepaired.
         """
-        stream = F.regexp_extract(LOAD, r"^(stream-[0-9a-f]+)-[0-9]+$", 1)
-        newest = [r.last for r in self.read_all(spark).select(LOAD).distinct().filter(stream != "")
-                  .groupBy(stream).agg(F.max(LOAD).alias("last")).collect()]
-        rows = self.read_all(spark).withColumn(LOAD, F.when(F.col(LOAD).isin(newest), F.col(LOAD)).otherwise(F.lit(load)))
-        if partitions:
-            rows = rows.repartition(partitions)
-        self.rewrite(rows)
+        while True:
+            seen = self.loads(spark)
+            before = self._read(spark, [folder for folder, _ in seen.values()])
+            after = materialize(repaired(before).select(*before.columns))
+            prints = [F.count("*").alias("rows"), F.sum(F.xxhash64(*before.columns).cast("decimal(38,0)")).alias("print")]
+            old, new = (df.groupBy(LOAD).agg(*prints) for df in (before, after))
+            changed = [r.load for r in old.join(new, [LOAD, "rows", "print"], "left_anti").select(LOAD).collect()]
+            if not changed or self.replace_loads(after.filter(F.col(LOAD).isin(changed)), changed, seen):
+                return changed
+
+    def compact(self, spark: SparkSession, load: str, partitions: int | None = None, small_rows: int = 10_000_000) -> bool:
+        """Merge the loads of fewer than ``small_rows`` rows into the new load ``load``, also while streams run.
+
+        A stream writes one load per micro-batch; compacting now and then keeps
+        the number of folders and small files down.  Each stream's newest load
+        stays as it is: its batch may be replayed after a failure and must then
+        find its own load to replace.  False if there was nothing to merge.
+        """
+        loads = self.loads(spark)
+        newest: dict[str, str] = {}
+        for name in loads:
+            if stream := re.fullmatch(r"(stream-[0-9a-f]+)-[0-9]+", name):
+                newest[stream[1]] = max(name, newest.get(stream[1], ""))
+        small = [name for name, (_, rows) in loads.items() if rows < small_rows and name not in newest.values()]
+        if len(small) < 2:
+            return False
+        rows = self._read(spark, [loads[name][0] for name in small]).withColumn(LOAD, F.lit(load))
+        return self.replace_loads(rows.repartition(partitions) if partitions else rows, small, seen=loads)
 
 
 @dataclass
 class CatalogTable(FileTable):
     """The file table registered in the session catalog under ``name``.
 
-    Created where missing (parquet, partitioned by ``load``) at ``path``, with
-    its database, so SQL users can query it by name; writes go
-    through the same load-replacing paths as ``FileTable``.
+    Created where missing (parquet, partitioned by ``load``) with its database,
+    so SQL users can query it by name; each load is a partition whose location
+    follows the load's folder.
     """
     name: str = "wiki_recent_changes"
 
     def create_if_missing(self, spark: SparkSession) -> None:
-        super().create_if_missing(spark)
         create_database(spark, self.name)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({_columns(self.schema)}, `{LOAD}` string) "
-                  f"USING parquet PARTITIONED BY (`{LOAD}`) LOCATION '{self.folder(spark)}'")
+                  f"USING parquet PARTITIONED BY (`{LOAD}`) LOCATION '{self.path}/data'")
+        super().create_if_missing(spark)
 
-    def write_load(self, rows: DataFrame, load: str) -> None:
-        super().write_load(rows, load)
-        rows.sparkSession.sql(f"MSCK REPAIR TABLE {self.name}")
-
-    def rewrite(self, rows: DataFrame) -> None:
-        super().rewrite(rows)
-        # The catalog entry follows to the new folder; dropping it leaves all files in place.
-        rows.sparkSession.sql(f"DROP TABLE IF EXISTS {self.name}")
-        self.create_if_missing(rows.sparkSession)
-        rows.sparkSession.sql(f"MSCK REPAIR TABLE {self.name}")
+    def _publish(self, spark: SparkSession, change: Callable[[dict], dict | None]) -> bool:
+        before = self.loads(spark)
+        if not super()._publish(spark, change):
+            return False
+        now = self.loads(spark)
+        for load in before.keys() - now.keys():
+            spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION (`{LOAD}` = '{load}')")
+        for load, (folder, _) in now.items():
+            if before.get(load, ("",))[0] != folder:
+                place = f"PARTITION (`{LOAD}` = '{load}')"
+                spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {place} LOCATION '{self.path}/data/{folder}'")
+                spark.sql(f"ALTER TABLE {self.name} {place} SET LOCATION '{self.path}/data/{folder}'")
+        return True
 
 
 @dataclass

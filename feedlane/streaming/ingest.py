@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlane.operators.load import target_rows
 from feedlane.operators.validate import with_reason
-from feedlane.sinks.table import FileTable, JdbcTable
+from feedlane.sinks.table import FileTable, JdbcTable, new_load
 
 
 def start(writer, trigger: str | None, available_now: bool):
@@ -35,7 +35,7 @@ QUARANTINE = T.StructType([
 
 def ingest(messages: DataFrame, table: FileTable | JdbcTable, checkpoint: str,
            trigger: str = "10 seconds", available_now: bool = False, output_mode: str = "append",
-           quarantine: FileTable | None = None) -> StreamingQuery:
+           quarantine: FileTable | None = None, merge_every: int | None = None) -> StreamingQuery:
     """Stream topic envelope rows into the ten-column target table.
 
     Each micro-batch is decoded, given replay-stable uids and written as one
@@ -43,7 +43,8 @@ def ingest(messages: DataFrame, table: FileTable | JdbcTable, checkpoint: str,
     own load instead of adding rows.  The table is created when missing and
     its existing rows are kept.  With ``quarantine``, messages failing
     validation go there with their reason instead, so every message lands in
-    exactly one of the two tables.  Nothing here is stateful, so ``update``
+    exactly one of the two tables.  With ``merge_every``, a file table's small
+    loads are merged after each so many batches.  Nothing here is stateful, so ``update``
     and ``append`` output modes give the same rows.
     """
     spark = messages.sparkSession
@@ -71,6 +72,8 @@ def ingest(messages: DataFrame, table: FileTable | JdbcTable, checkpoint: str,
         written[:] = [batch_id]
         if quarantine is not None:
             checked.unpersist()
+        if merge_every and isinstance(table, FileTable) and batch_id % merge_every == merge_every - 1:
+            table.compact(batch.sparkSession, new_load("merged"))
 
     writer = (messages.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint).outputMode(output_mode))

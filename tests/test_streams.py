@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window, functions as F
@@ -15,7 +16,7 @@ from feedlane.operators.dedupe import changes_from_topic
 from feedlane.operators.decode import decode_with_envelope
 from feedlane.operators.load import target_rows
 from feedlane.plans import feed, loads
-from feedlane.sinks.table import FileTable, JdbcTable
+from feedlane.sinks.table import FileTable, JdbcTable, new_load
 from feedlane.sinks.topic import Topic, read_back
 from feedlane.sources.tables import read_responses, read_topic_messages
 from feedlane.sources.topic import responses_stream, topic_stream
@@ -51,9 +52,8 @@ def test_ingest_survives_restarts_and_replays(spark, topic_folder, scratch, sf00
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 2
     I.run_to_end(I.ingest(stream_of(spark, topic_folder), table, ckpt, available_now=True))
     # Replaying the last batch (as after a failure before the commit) rewrites its own load.
-    last = sorted(os.listdir(table.path))[-1]
-    batch = spark.read.parquet(f"{table.path}/{last}")
-    table.write_load(batch, last.split("=", 1)[1])
+    last = max(table.loads(spark))
+    table.write_load(table.read_all(spark).filter(F.col("load") == last), last)
     got = table.read(spark)
     want = target_rows(read_topic_messages(spark, sf001))
     assert got.count() == want.count()
@@ -221,8 +221,7 @@ class FailingOnce(FileTable):
     def write_load(self, rows, load):
         if load.endswith("000000000001") and not FailingOnce.failed:
             FailingOnce.failed = True
-            rows.limit(3).select(*self.schema.fieldNames()).withColumn("load", F.lit(load)).write.mode(
-                "append").partitionBy("load").parquet(self.path)
+            self._store(rows.limit(3).withColumn("load", F.lit(load)))
             raise RuntimeError("made-up failure after a partial write")
         super().write_load(rows, load)
 
@@ -316,3 +315,58 @@ def test_compact_merges_loads_without_changing_rows(spark, topic_folder, scratch
     # The stream resumes after compaction and adds nothing it already wrote.
     I.run_to_end(I.ingest(stream_of(spark, topic_folder), table, scratch + "/ckpt", available_now=True))
     assert table.read(spark).count() == sum(before.values())
+
+
+def test_loads_merge_while_the_stream_runs(spark, topic_folder, scratch, sf001):
+    """Merges from another thread lose, repeat and change no row, and readers always see whole loads."""
+    table = FileTable(scratch + "/target")
+    table.create_if_missing(spark)
+    query = I.ingest(stream_of(spark, topic_folder), table, scratch + "/ckpt", trigger="0 seconds")
+    merged, sizes = 0, set()
+    while query.isActive and not (query.lastProgress and query.lastProgress["numInputRows"] == 0 and len(table.loads(spark)) <= 2):
+        merged += table.compact(spark, new_load("merged"))
+        sizes.add(table.read(spark).count())
+    query.stop()
+    got, want = table.read(spark), target_rows(read_topic_messages(spark, sf001))
+    assert merged and len(table.loads(spark)) <= 2
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    whole = [spark.read.parquet(f).filter(F.col("topic") == S.TOPIC).count() for f in sorted(
+        f"{topic_folder}/{name}" for name in os.listdir(topic_folder) if name.endswith(".parquet"))]
+    assert all(any(size == sum(some) for n in range(len(whole) + 1) for some in combinations(whole, n)) for size in sizes)
+
+
+def test_a_merge_gives_way_to_a_replaced_load(spark, scratch):
+    table = FileTable(scratch + "/target")
+    table.create_if_missing(spark)
+    rows = spark.createDataFrame([("a",), ("b",)], "title string")
+    rows = rows.select(*[F.col("title") if f.name == "title" else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema])
+    table.write_load(rows, "one")
+    seen = table.loads(spark)
+    table.write_load(rows.limit(1), "one")
+    assert not table.replace_loads(rows.withColumn("load", F.lit("two")), ["one"], seen)
+    assert [(r.load, r.title) for r in table.read_all(spark).collect()] == [("one", "a")]
+
+
+def test_a_repair_writes_only_the_loads_it_changes(spark, scratch):
+    table = FileTable(scratch + "/target")
+    table.create_if_missing(spark)
+    for load, names in {"first": ["Ann", "Ben"], "second": ["Cid"], "third": ["Ben"]}.items():
+        rows = spark.createDataFrame([(n,) for n in names], "username string")
+        table.write_load(rows.select(*[F.col(f.name) if f.name == "username" else F.lit(None).cast(f.dataType).alias(f.name)
+                                       for f in table.schema]), load)
+    before = table.loads(spark)
+    hide = F.when(F.col("username") != "Cid", F.col("username"))
+    assert table.repair(spark, lambda rows: rows.withColumn("username", hide)) == ["second"]
+    after = table.loads(spark)
+    assert {load for load in before if before[load] != after[load]} == {"second"}
+    assert Counter(r.username for r in table.read(spark).collect()) == {"Ann": 1, "Ben": 2, None: 1}
+    assert table.repair(spark, lambda rows: rows.filter("username = 'Ben'")) and set(table.loads(spark)) == {"first", "third"}
+
+
+def test_a_backlog_is_read_in_bounded_batches(spark, topic_folder, scratch, sf001):
+    size = max(os.path.getsize(f"{topic_folder}/{name}") for name in os.listdir(topic_folder))
+    stream = topic_stream(spark, folder=topic_folder, max_bytes_per_trigger=str(size))
+    table = FileTable(scratch + "/target")
+    query = I.run_to_end(I.ingest(stream, table, scratch + "/ckpt", available_now=True))
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) > 1
+    assert table.read(spark).count() == read_topic_messages(spark, sf001).count()
