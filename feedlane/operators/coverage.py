@@ -90,15 +90,24 @@ def followed_pages(pages: DataFrame) -> DataFrame:
     return good.join(reached.withColumnRenamed("here", "continue_from"), ["range_id", "continue_from"], "left_semi")
 
 
-def changes_of_ranges(pages: DataFrame, followed: DataFrame) -> DataFrame:
-    """Each record of the followed pages once by its ``rcid``, as the newest request shows it."""
+def changes_of_ranges(pages: DataFrame, followed: DataFrame, with_request: bool = False) -> DataFrame:
+    """Each record of the followed pages once by its ``rcid``, as the newest request (``request_id``) shows it."""
     fields = [F.col(k) for k in S.API_KEYS]
     found = records(pages.join(followed.select("request_id"), "request_id", "left_semi"), more={"rcid": "long"})
     newest = F.max_by(F.struct(*fields), F.struct("request_id", -F.col("position")))
-    return found.filter("rcid IS NOT NULL").groupBy("rcid").agg(newest.alias("r")).select("rcid", "r.*")
+    kept = found.filter("rcid IS NOT NULL").groupBy("rcid").agg(newest.alias("r"), F.max("request_id").alias("request_id"))
+    return kept.select("rcid", "r.*", *(["request_id"] if with_request else []))
 
 
 def unfinished_ranges(pages: DataFrame, followed: DataFrame) -> DataFrame:
     """``range_id, range_start, range_end`` of the ranges whose last page was never reached."""
     ended = followed.filter("token IS NULL").select("range_id")
     return pages.select("range_id", "range_start", "range_end").distinct().join(ended, "range_id", "left_anti")
+
+
+def open_requests(pages: DataFrame, followed: DataFrame) -> DataFrame:
+    """Where reading stopped: ``range_id, range_start, range_end, continue_from`` of unfinished ranges."""
+    ranges = unfinished_ranges(pages, followed)
+    tokens = followed.filter("token IS NOT NULL").select("range_id", F.col("token").alias("continue_from"))
+    due = ranges.select("range_id", F.lit("").alias("continue_from")).union(tokens).distinct()
+    return ranges.join(due.join(followed, ["range_id", "continue_from"], "left_anti"), "range_id")

@@ -21,9 +21,10 @@ from feedlane.operators.reencode import reencode
 from feedlane.session import ensure_reliable_checkpoints, materialize, run_folder
 from feedlane.sinks.table import FileTable, load_named_table, new_load
 from feedlane.sinks.topic import Topic, read_back
-from feedlane.sources.tables import read_change_log, read_responses, read_topic_messages, stream_path, table_path
+from feedlane.sources.tables import read_change_log, read_paged_responses, read_responses, read_topic_messages, stream_path, table_path
 from feedlane.sources.topic import responses_stream, topic_stream
 from feedlane.streaming import ingest as I
+from feedlane.streaming import mirror as MI
 from feedlane.streaming import publish as P
 from feedlane.streaming import rollups as RU
 
@@ -260,3 +261,22 @@ def dedupe_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     I.run_to_end(RU.dedupe_within_watermark(_messages_stream(spark, data_dir), run + "/changes",
                                             run + "/checkpoint", available_now=True))
     return spark.read.parquet(run + "/changes").withColumn("sent_at", instant_to_utc_wall(F.col("sent"))).drop("sent")
+
+
+def mirror_feed(spark: SparkSession, data_dir: str, files: int = 2) -> DataFrame:
+    """A change table kept complete from range requests: failed ones are asked for again, changes stand once.
+
+    The saved answers arrive in order of their time and also stand in for the
+    API when an unfinished range is asked for again; the stream stops and restarts once.
+    """
+    run = run_folder(spark, "mirror")
+    saved = read_paged_responses(spark, data_dir).select(*MI.ANSWERS.fieldNames(), "fetched_at")
+    saved.repartitionByRange(files, "fetched_at").write.parquet(run + "/arriving")
+
+    def ask(waiting: DataFrame) -> DataFrame:
+        return saved.join(waiting.select("range_id", "continue_from"), ["range_id", "continue_from"], "left_semi")
+
+    for _ in range(2):
+        answers = spark.readStream.schema(MI.ANSWERS).option("maxFilesPerTrigger", "1").parquet(run + "/arriving")
+        I.run_to_end(MI.mirror_feed(answers, run, run + "/checkpoint", ask, available_now=True))
+    return MI.mirrored(spark, run)

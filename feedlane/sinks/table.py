@@ -165,6 +165,27 @@ class FileTable:
         stored = self._store(rows.withColumn(LOAD, F.lit(load)))
         self._publish(rows.sparkSession, lambda now: {k: v for k, v in now.items() if k != load} | stored)
 
+    def upsert(self, rows: DataFrame, load: str, key: str, newer: str) -> None:
+        """Add rows as load ``load``; a row with a known ``key`` takes the other's place if its ``newer`` is greater.
+
+        Rows that are not newer change nothing.  Only loads that hold replaced rows
+        are rewritten, and files without keys in the range of ``rows`` are skipped.
+        """
+        spark, rows = rows.sparkSession, materialize(rows)
+        least, most = rows.agg(F.min(key), F.max(key)).first()
+        while True:
+            seen = self.loads(spark)
+            others = self._read(spark, [folder for name, (folder, _) in seen.items() if name != load])
+            known = others.filter(F.col(key).between(least, most)).select(key, F.col(newer).alias("_known"), LOAD)
+            both = materialize(rows.select(key, F.col(newer).alias("_new")).join(known, key))
+            stale = both.filter("_known >= _new").select(key)
+            new = rows.join(stale, key, "left_anti").withColumn(LOAD, F.lit(load))
+            replaced = both.filter("_known < _new")
+            changed = [r.load for r in replaced.select(LOAD).distinct().collect()]
+            rest = others.filter(F.col(LOAD).isin(changed)).join(replaced.select(key), key, "left_anti")
+            if self.replace_loads(new.unionByName(rest), [*changed, load], seen):
+                return
+
     def repair(self, spark: SparkSession, repaired: Callable[[DataFrame], DataFrame]) -> list[str]:
         """Apply ``repaired`` to the table and rewrite only the loads in which it changes a row; returns those.
 

@@ -20,10 +20,14 @@ Options:
   start_epoch, poll_seconds
                for an open-ended stream: one time range of poll_seconds (whole
                seconds) after another since start_epoch (seconds since 1970),
-               each read in full once it has passed, so no change is missed.
+               each read in full once it has passed.  A range that still fails
+               after all attempts comes as a row without a good body;
+               ``feedlane.streaming.mirror`` asks for it again later.
   timeout      seconds per request; retries: attempts after a failure.
+  longest_wait most seconds to wait before an attempt, also when the server asks
+               for more with ``Retry-After`` (default 300).
   fetcher      ``module:function`` taking (url, params, timeout) and returning
-               (status, body); the default uses urllib.  The module must be
+               (status, body) or (status, body, Retry-After); the default uses urllib.  The module must be
                importable on executors.
 """
 
@@ -36,6 +40,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from datetime import datetime, timezone
+from email.utils import parsedate_to_datetime
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
@@ -50,16 +55,28 @@ BASE_PARAMS = {
 SCHEMA = "request_id bigint, fetched_at timestamp, query_string string, http_status int, body string"
 
 
-def http_fetch(url: str, params: dict, timeout: float) -> tuple[int | None, str | None]:
-    """GET one request; a status and body, or (None, None) when it timed out or failed."""
+def http_fetch(url: str, params: dict, timeout: float) -> tuple:
+    """GET one request; status, body and Retry-After, or Nones when it timed out or failed."""
     query = urllib.parse.urlencode(params)
     try:
         with urllib.request.urlopen(f"{url}?{query}", timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
+            return resp.status, resp.read().decode("utf-8", errors="replace"), resp.headers.get("Retry-After")
     except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
+        return err.code, err.read().decode("utf-8", errors="replace"), err.headers.get("Retry-After")
     except (urllib.error.URLError, TimeoutError, OSError):
-        return None, None
+        return None, None, None
+
+
+def wait_seconds(retry_after: str | None, attempt: int) -> float:
+    """How long the server asks to wait, in seconds or until a date; else twice as long after each attempt."""
+    try:
+        return max(0.0, float(retry_after))
+    except (TypeError, ValueError):
+        pass
+    try:
+        return max(0.0, parsedate_to_datetime(retry_after).timestamp() - time.time())
+    except (TypeError, ValueError):
+        return min(2 ** attempt, 30)
 
 
 def _fetcher(spec: str | None):
@@ -101,6 +118,7 @@ class _Fetching:
         self.rclimit = options.get("rclimit", "500")
         self.timeout = float(options.get("timeout", "30"))
         self.retries = int(options.get("retries", "2"))
+        self.longest_wait = float(options.get("longest_wait", "300"))
         self.fetcher_spec = options.get("fetcher")
         pages = options.get("pages")
         self.pages = json.loads(pages) if pages else None
@@ -120,11 +138,11 @@ class _Fetching:
         """Status and body of one request, tried again after a failure."""
         fetch = _fetcher(self.fetcher_spec)
         for attempt in range(self.retries + 1):
-            status, body = fetch(self.url, params, self.timeout)
-            if status is not None and status < 500:
+            status, body, *more = fetch(self.url, params, self.timeout)
+            if status is not None and status < 500 and status != 429:
                 break
             if attempt < self.retries:
-                time.sleep(min(2 ** attempt, 30))
+                time.sleep(min(wait_seconds(more[0] if more else None, attempt), self.longest_wait))
         return status, body
 
     def fetch_range(self, start: int, end: int):

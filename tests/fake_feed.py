@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import tempfile
 
 
 def fetch(url, params, timeout):
@@ -29,3 +31,25 @@ def fetch_range(url, params, timeout):
     if len(ids) > size:
         body["continue"] = {"rccontinue": str(ids[size]), "continue": "-||"}
     return 200, json.dumps(body)
+
+
+def _attempts(folder, request):
+    """Counts the attempts at a request in a folder, which every worker process sees."""
+    name = "".join(c if c.isalnum() else "_" for c in request)
+    handle, _ = tempfile.mkstemp(prefix=name + "-", dir=folder)
+    os.close(handle)
+    return sum(f.startswith(name + "-") for f in os.listdir(folder))
+
+
+def fetch_after_outage(url, params, timeout):
+    """``fetch_range``, but one page in the middle of a range gets no answer until its fifth attempt."""
+    if params.get("rccontinue") == "26" and _attempts(url, "outage") < 5:
+        return None, None
+    return fetch_range(url, params, timeout)
+
+
+def fetch_when_busy(url, params, timeout):
+    """``fetch_range``, but the server is busy twice for each request and says how long to wait."""
+    if _attempts(url, params["rcend"] + params.get("rccontinue", "")) <= 2:
+        return 429, "slow down", "0.01"
+    return fetch_range(url, params, timeout)
