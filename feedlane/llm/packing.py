@@ -55,9 +55,9 @@ class Encoder(dict):
     def learn(self, words: set[str]) -> None:
         """Remember the ids of new words; they are encoded in one text and told apart by their last tokens."""
         new = list(words - self.keys())
-        for at in range(0, len(new), 1000):
-            some = new[at:at + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
+        parts = [new[at:at + 1000] for at in range(0, len(new), 1000)]
+        for some, found in zip(parts, self.tokenizer.encode_batch_fast([" ".join(p) for p in parts], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
             ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
             if len(ends) == len(some):
                 data = ids.tobytes()
