@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from feedlane import schema as S
-from feedlane.functions.ids import random_uid, stable_uid
+from feedlane.functions.ids import random_uid, record_uid, stable_uid
 from feedlane.functions.timeparse import parse_event_time
 from feedlane.operators.decode import decode, to_target_types
 from feedlane.operators.dedupe import keep_one_per_change
 from feedlane.operators.responses import records
+from feedlane.sinks.topic import header_value
 
 
 def target_rows(messages: DataFrame, uid: str = "stable") -> DataFrame:
@@ -17,11 +18,15 @@ def target_rows(messages: DataFrame, uid: str = "stable") -> DataFrame:
 
     With ``uid="stable"`` the id is computed from the envelope before it is
     dropped, so a replayed message always maps to the same row.
+    ``uid="record"`` names the record that the message was made from, as its
+    headers tell (else as before), so a message sent twice gets one id.
     ``uid="random"`` gives a fresh UUID per row instead, which a replay
     cannot recognise.
     """
-    if uid == "stable":
+    if uid in ("stable", "record"):
         ids = stable_uid(F.col("topic"), F.col("partition"), F.col("offset"))
+        if uid == "record":
+            ids = F.coalesce(record_uid(header_value("request_id"), header_value("position")), ids)
     elif uid == "random":
         ids = random_uid()
     else:

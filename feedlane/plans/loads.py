@@ -210,13 +210,17 @@ def publish_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses to a fresh topic, then the topic streamed into a fresh target table."""
+    """Responses to a fresh topic, then the topic streamed into a fresh target table.
+
+    The messages are sent twice, as after a failed attempt; each record gives one row.
+    """
     run = run_folder(spark, "publish_ingest")
     topic = Topic(folder=run + "/topic")
-    P.publish(_responses(spark, data_dir), topic)
+    for _ in range(2):
+        P.publish(_responses(spark, data_dir), topic)
     table = FileTable(run + "/target")
-    messages = topic_stream(spark, folder=topic.folder)
-    I.run_to_end(I.ingest(messages, table, run + "/checkpoint", available_now=True))
+    messages = topic_stream(spark, folder=topic.folder, headers=True)
+    I.run_to_end(I.ingest(messages, table, run + "/checkpoint", available_now=True, uid="record"))
     return table.read(spark)
 
 

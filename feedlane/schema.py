@@ -67,6 +67,10 @@ ENVELOPE = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
+# Message headers, which name the record that a message was made from.
+HEADERS = T.StructField("headers", T.ArrayType(T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))
+
 RESPONSES = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()),

@@ -165,6 +165,13 @@ class FileTable:
         stored = self._store(rows.withColumn(LOAD, F.lit(load)))
         self._publish(rows.sparkSession, lambda now: {k: v for k, v in now.items() if k != load} | stored)
 
+    def write_new(self, rows: DataFrame, load: str, key: str = "uid") -> None:
+        """Replace load ``load`` with those ``rows`` whose ``key`` no other load holds, each key once."""
+        rows = materialize(rows.dropDuplicates([key]))
+        least, most = rows.agg(F.min(key), F.max(key)).first()
+        known = self.read_all(rows.sparkSession).filter((F.col(LOAD) != load) & F.col(key).between(least, most))
+        self.write_load(rows.join(known.select(key), key, "left_anti"), load)
+
     def upsert(self, rows: DataFrame, load: str, key: str, newer: str) -> None:
         """Add rows as load ``load``; a row with a known ``key`` takes the other's place if its ``newer`` is greater.
 
@@ -262,6 +269,8 @@ class JdbcTable:
     table: str
     options: dict[str, str] = field(default_factory=dict)
     limits: dict[str, int] = field(default_factory=dict)
+    #: What the database puts around column names.
+    quote: str = '"'
 
     def _writer(self, df: DataFrame):
         return df.write.format("jdbc").option("url", self.url).option("dbtable", self.table).options(**self.options)
@@ -269,9 +278,8 @@ class JdbcTable:
     def create_if_missing(self, spark: SparkSession) -> None:
         empty = spark.createDataFrame([], S.target_schema())
         writer = self._writer(empty).mode("ignore")
-        if self.limits:
-            writer = writer.option("createTableColumnTypes", S.target_ddl(self.limits))
-        writer.save()
+        # Bounded text, which every database can compare and index.
+        writer.option("createTableColumnTypes", S.target_ddl({"uid": 64, **self.limits})).save()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, target columns only."""
@@ -283,8 +291,15 @@ class JdbcTable:
         """Append rows through JDBC."""
         self._writer(rows.select(*S.TARGET_COLUMNS)).mode("append").save()
 
+    def read_uids(self, spark: SparkSession) -> DataFrame:
+        """The uids of all rows, read by several tasks at once: one for each first character that ids have."""
+        first = sorted("0123456789abcdef" + "r")  # digests, UUIDs and record ids
+        uid = f"{self.quote}uid{self.quote}"
+        parts = [f"{uid} < '{first[0]}' OR {uid} IS NULL", f"{uid} >= '{first[-1]}'"]
+        parts += [f"{uid} >= '{a}' AND {uid} < '{b}'" for a, b in zip(first, first[1:])]
+        options = {**self.options, "pushDownPredicate": "false"}
+        return spark.read.jdbc(self.url, self.table, predicates=parts, properties=options).select("uid")
+
     def append_new(self, rows: DataFrame) -> None:
         """Append rows whose uid the table does not hold yet (replay-safe, costs a uid scan)."""
-        spark = rows.sparkSession
-        have = self.read(spark).select("uid")
-        self.append(rows.join(have, "uid", "left_anti"))
+        self.append(rows.join(self.read_uids(rows.sparkSession), "uid", "left_anti"))

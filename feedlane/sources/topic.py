@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from feedlane import schema as S
 
@@ -16,7 +16,8 @@ def kafka_source_options(bootstrap_servers: str, topic: str = S.TOPIC, **extra:
 
 def topic_stream(spark: SparkSession, folder: str | None = None, topic: str = S.TOPIC,
                  file_glob: str | None = None, kafka_options: dict[str, str] | None = None,
-                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: str | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: str | None = None,
+                 headers: bool = False) -> DataFrame:
     """Envelope rows of one topic as a stream, from the earliest offset.
 
     With ``kafka_options`` the Kafka source subscribes to ``topic``;
@@ -24,10 +25,12 @@ def topic_stream(spark: SparkSession, folder: str | None = None, topic: str = S.
     topic, each new file arriving as new messages.  A backlog is read in
     micro-batches of at most ``max_bytes_per_trigger`` (such as ``4g``) or so many
     files, one file at least; Kafka's option for this is ``maxOffsetsPerTrigger``.
+    ``headers`` adds the message headers.
     """
     if kafka_options:
+        kafka_options = {**kafka_options, "includeHeaders": "true"} if headers else kafka_options
         return spark.readStream.format("kafka").options(**kafka_options).load()
-    reader = spark.readStream.schema(S.ENVELOPE)
+    reader = spark.readStream.schema(T.StructType([*S.ENVELOPE.fields, S.HEADERS]) if headers else S.ENVELOPE)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:

@@ -35,7 +35,8 @@ QUARANTINE = T.StructType([
 
 def ingest(messages: DataFrame, table: FileTable | JdbcTable, checkpoint: str,
            trigger: str = "10 seconds", available_now: bool = False, output_mode: str = "append",
-           quarantine: FileTable | None = None, merge_every: int | None = None) -> StreamingQuery:
+           quarantine: FileTable | None = None, merge_every: int | None = None,
+           uid: str = "stable") -> StreamingQuery:
     """Stream topic envelope rows into the ten-column target table.
 
     Each micro-batch is decoded, given replay-stable uids and written as one
@@ -44,7 +45,8 @@ def ingest(messages: DataFrame, table: FileTable | JdbcTable, checkpoint: str,
     its existing rows are kept.  With ``quarantine``, messages failing
     validation go there with their reason instead, so every message lands in
     exactly one of the two tables.  With ``merge_every``, a file table's small
-    loads are merged after each so many batches.  Nothing here is stateful, so ``update``
+    loads are merged after each so many batches.  With ``uid="record"`` (needs message
+    headers) a message that was sent twice gives one row.  Nothing here is stateful, so ``update``
     and ``append`` output modes give the same rows.
     """
     spark = messages.sparkSession
@@ -62,8 +64,12 @@ def ingest(messages: DataFrame, table: FileTable | JdbcTable, checkpoint: str,
                 "partition", "offset", "reason", F.col("value").cast("string").alias("value"))
             quarantine.write_load(bad, load)
             batch = checked.filter(F.col("reason") == "ok").drop("reason")
-        rows = target_rows(batch)
-        if isinstance(table, FileTable):
+        rows = target_rows(batch, uid)
+        if uid == "record" and isinstance(table, FileTable):
+            table.write_new(rows, load)
+        elif uid == "record":
+            table.append_new(rows.dropDuplicates(["uid"]))
+        elif isinstance(table, FileTable):
             table.write_load(rows, load)
         elif written:
             table.append(rows)

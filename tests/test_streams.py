@@ -188,6 +188,13 @@ def test_jdbc_target_on_embedded_derby(spark, sf001):
     table.append_new(rows)
     table.append_new(rows)
     assert table.read(spark).count() == 50
+    uids = table.read_uids(spark)
+    assert uids.rdd.getNumPartitions() > 10
+    assert sorted(r.uid for r in uids.collect()) == sorted(r.uid for r in table.read(spark).collect())
+    more = rows.withColumn("uid", F.concat(F.lit("record-"), F.substring("uid", 1, 9)))
+    for _ in range(2):
+        table.append_new(more)
+    assert table.read(spark).count() == 100
 
 
 def test_ingest_with_quarantine_splits_every_message(spark, topic_folder, scratch, sf001):
@@ -370,3 +377,15 @@ def test_a_backlog_is_read_in_bounded_batches(spark, topic_folder, scratch, sf00
     query = I.run_to_end(I.ingest(stream, table, scratch + "/ckpt", available_now=True))
     assert len([p for p in query.recentProgress if p["numInputRows"]]) > 1
     assert table.read(spark).count() == read_topic_messages(spark, sf001).count()
+
+
+def test_messages_sent_twice_give_one_row(spark, scratch, sf001):
+    topic, table = Topic(folder=scratch + "/topic"), FileTable(scratch + "/target")
+    sizes = []
+    for _ in range(2):  # the second time in a later batch
+        P.publish(read_responses(spark, sf001), topic)
+        stream = topic_stream(spark, folder=topic.folder, headers=True)
+        I.run_to_end(I.ingest(stream, table, scratch + "/ckpt", available_now=True, uid="record"))
+        sizes.append(table.read(spark).count())
+    assert read_back(spark, topic).count() == 2 * sizes[0] and sizes[0] == sizes[1] > 0
+    assert loads.publish_and_ingest(spark, sf001).exceptAll(table.read(spark)).isEmpty()
