@@ -34,10 +34,12 @@ STEPS = (1, 2, 4)
 # How much more a term weighs that tells toxic examples from the rest.
 TELLING = 20.0
 # Terms with the most examples, which are compared by a dense product.
-DENSE = 384
+DENSE = 704
 BLOCK = 32
 # Texts compared at a time.
-BATCH = 64
+BATCH = 256
+# Words without telling terms that a process remembers.
+PLAIN_WORDS = 200_000
 # More than single precision can be off by.
 MARGIN = 1e-5
 
@@ -75,12 +77,12 @@ class Index:
         common = np.argsort(-count, kind="stable")[:DENSE]
         row = np.full(self.size, -1, np.int32)
         row[common] = np.arange(len(common))
-        example = np.repeat(np.arange(len(self.ids)), np.diff(self.cuts))
+        example = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.cuts))
         held = row[self.terms] >= 0
         width = -(-len(self.ids) // BLOCK) * BLOCK
         table = np.zeros((len(common), width), np.float32)
         table[row[self.terms[held]], example[held]] = self.weights[held]
-        order = np.flatnonzero(~held)
+        order = np.flatnonzero(~held).astype(np.int32)
         order = order[np.argsort(self.terms[order], kind="stable")]
         count[common] = 0
         return row, table, np.append(0, np.cumsum(count)), example[order], self.weights[order]
@@ -138,14 +140,26 @@ class Model:
     def __post_init__(self):
         self.single = {t.split("*")[0] for t in self.number}
         self.heads = {t.rstrip("$")[:BEGINNINGS[0]] for t in self.single}
+        self.plain: set[str] = set()
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"plain": set()}
 
     def found(self, text: str) -> tuple[int, ...]:
         """The model's terms in the text, by number."""
         words = WORD.findall(text.lower())
+        every = set(words)
         short, long = BEGINNINGS
-        telling = Counter(t for w in words if w[:short] in self.heads for t in {w + "$", w[:short], w[:long]} & self.single)
+        telling: Counter = Counter()
+        for w in every - self.plain:
+            if hits := w[:short] in self.heads and {w + "$", w[:short], w[:long]} & self.single:
+                number = words.count(w)
+                telling.update({t: number for t in hits})
+            elif len(self.plain) < PLAIN_WORDS:
+                self.plain.add(w)
         out = {self.number[t] for t in steps(telling) if t in self.number}
-        out.update(map(self.words.get, self.words.keys() & set(words)))
+        out.update(map(self.words.get, every))
+        out.discard(None)
         return tuple(sorted(out))
 
     def vector(self, found: Iterable[int]) -> dict[int, float]:
@@ -248,7 +262,7 @@ def index(model: Model, examples: Iterable[tuple[int, int, Iterable[int]]]) -> M
         found.append(np.asarray(t, np.int32))
     held = Index(np.array(labels, float), np.array(ids, np.int64), np.append(0, np.cumsum([len(t) for t in found])).astype(np.int64),
                  np.concatenate([np.zeros(0, np.int32), *found]),
-                 np.concatenate([np.zeros(0), *map(model.unit, found)]), len(model.idf))
+                 np.concatenate([np.zeros(0, np.float32), *(model.unit(t).astype(np.float32) for t in found)]), len(model.idf))
     return Model(model.number, model.idf, held, sum(labels) / len(labels) if labels else 0.0, model.k, model.words)
 
 
