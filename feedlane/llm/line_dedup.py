@@ -21,11 +21,11 @@ def html_lines(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(seen, BREAKS, "\n"), "<[^>]*>", " ")
 
 
-def drop_site_lines(pages: DataFrame, ratio: float = 0.3, least: int = 5) -> DataFrame:
+def drop_site_lines(pages: DataFrame, ratio: float = 0.3, least: int = 2) -> DataFrame:
     """``page_id, host, text, lines, dropped_lines`` of ``pages`` (``page_id, host, text``).
 
     A line goes when it stands on more than ``ratio`` of its host's pages and on
-    at least ``least`` of them, so small sites keep their text.  Lines are
+    at least ``least`` of them, so a site's only page keeps its text.  Lines are
     compared trimmed; blank lines go as well and are not counted.  Null texts
     are empty, and pages without a host form one site.  At most the mean
     number of lines on a page, divided by ``ratio``, can exceed the ratio, which

@@ -160,10 +160,12 @@ def test_chat_round_trip(spark):
 
 def test_site_lines(spark):
     pages = [(k, "big", f"menu\nown {k}\n\nfooter") for k in range(30)] + [(100, "small", "menu\nfooter"), (101, None, None)]
+    pages += [(200 + k, "four pages", f"menu\nown {k}") for k in range(4)]
     got = {r.page_id: r for r in line_dedup.drop_site_lines(
         spark.createDataFrame(pages, "page_id long, host string, text string")).collect()}
     assert all(got[k].text == f"own {k}" and got[k].dropped_lines == 2 for k in range(30))
-    assert got[100].text == "menu\nfooter" and got[101].text == "" and len(got) == 32
+    assert got[100].text == "menu\nfooter" and got[101].text == "" and len(got) == 36
+    assert [got[200 + k].text for k in range(4)] == [f"own {k}" for k in range(4)]
 
 
 def test_spotsigs_likeness(docs):
