@@ -29,8 +29,12 @@ from feedlane.streaming import publish as P
 from feedlane.streaming import rollups as RU
 
 
+#: Topic files read in one micro-batch, so that a long backlog is loaded in steps.
+BATCH_BYTES = 16 * 2**30
+
+
 def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topic_stream(spark, folder=stream_path(data_dir, "change_messages"), max_bytes_per_trigger="16g")
+    return topic_stream(spark, folder=stream_path(data_dir, "change_messages"), max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _seeded_table(spark: SparkSession, data_dir: str, name: str) -> FileTable:

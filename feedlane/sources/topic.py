@@ -16,14 +16,14 @@ def kafka_source_options(bootstrap_servers: str, topic: str = S.TOPIC, **extra:
 
 def topic_stream(spark: SparkSession, folder: str | None = None, topic: str = S.TOPIC,
                  file_glob: str | None = None, kafka_options: dict[str, str] | None = None,
-                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: str | None = None,
+                 max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None,
                  headers: bool = False) -> DataFrame:
     """Envelope rows of one topic as a stream, from the earliest offset.
 
     With ``kafka_options`` the Kafka source subscribes to ``topic``;
     otherwise the parquet files in ``folder`` (matching ``file_glob``) are the
     topic, each new file arriving as new messages.  A backlog is read in
-    micro-batches of at most ``max_bytes_per_trigger`` (such as ``4g``) or so many
+    micro-batches of at most ``max_bytes_per_trigger`` or so many
     files, one file at least; Kafka's option for this is ``maxOffsetsPerTrigger``.
     ``headers`` adds the message headers.
     """
@@ -36,7 +36,7 @@ def topic_stream(spark: SparkSession, folder: str | None = None, topic: str = S.
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder).filter(F.col("topic") == topic)
 
 

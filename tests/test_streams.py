@@ -372,7 +372,7 @@ def test_a_repair_writes_only_the_loads_it_changes(spark, scratch):
 
 def test_a_backlog_is_read_in_bounded_batches(spark, topic_folder, scratch, sf001):
     size = max(os.path.getsize(f"{topic_folder}/{name}") for name in os.listdir(topic_folder))
-    stream = topic_stream(spark, folder=topic_folder, max_bytes_per_trigger=str(size))
+    stream = topic_stream(spark, folder=topic_folder, max_bytes_per_trigger=size)
     table = FileTable(scratch + "/target")
     query = I.run_to_end(I.ingest(stream, table, scratch + "/ckpt", available_now=True))
     assert len([p for p in query.recentProgress if p["numInputRows"]]) > 1
