@@ -25,6 +25,8 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE, LENGTH_SALT = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 # Bits of a hash that tell most other substrings from pieces before the sorted keys are probed.
 FILTER_BITS = 20
+# Bits of a pair's place in the table of remembered pairs; a newer pair takes the place of an older one.
+PAIR_BITS = 20
 # Longer words are searched one by one.
 BATCHED_CHARS = 48
 CACHED_WORDS, CACHED_PAIRS = 300_000, 500_000
@@ -73,6 +75,7 @@ class Codec:
         self.names, self.size = names, size
         self.bytes = {m.id_to_piece(i): i for i in range(size) if m.is_byte(i)}
         self.fits: dict[int, bool] = {}
+        self.pairs, self.pair_fits = np.full(1 << PAIR_BITS, -1), np.zeros(1 << PAIR_BITS, bool)
         self.words: dict[str, bytes] = {}
         self.written = [b"" if m.is_control(i) else bytes([int(names[i][3:5], 16)]) if m.is_byte(i) else
                         " ⁇ ".encode() if m.is_unknown(i) else names[i].replace(SPACE, " ").encode()
@@ -105,31 +108,40 @@ class Codec:
             self.fits[key] = self.merged(a + b) == ([a, b] if a else [b])
         return self.fits[key]
 
+    def all_allowed(self, pairs: np.ndarray) -> np.ndarray:
+        """``allowed`` for many pairs, each ``(before + 1) << 32 | piece``; most answers come from a table."""
+        slot = pairs.view(np.uint64) * LENGTH_SALT >> np.uint64(64 - PAIR_BITS)
+        fit, other = self.pair_fits[slot], np.flatnonzero(self.pairs[slot] != pairs)
+        if len(other):
+            new, inverse = np.unique(pairs[other], return_inverse=True)
+            fits = np.array([self.allowed((p >> 32) - 1, p & 0xFFFFFFFF) for p in new.tolist()], bool)
+            fit[other] = fits[inverse]
+            self.pairs[slot[other]], self.pair_fits[slot[other]] = pairs[other], fit[other]
+        return fit
+
     def search(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of equally long words, all advanced together: one word's after the other's, and their counts."""
         hashes, rows = prefix_hashes(words), np.arange(len(words))
         length = len(hashes) - 1
         last = np.full((length + 1, len(words)), -1, np.int64)
         back = np.zeros((length + 1, len(words)), np.int64)
+        sizes = np.arange(1, self.longest + 1)
         for end in range(1, length + 1):
-            row, piece = [rows], [self.size + (hashes[end] - hashes[end - 1] * BASE - np.uint64(1)).astype(np.int64)]
-            for size in range(1, min(end, self.longest) + 1):
-                key = hashes[end] - hashes[end - size] * self.power[size] + self.salt[size]
-                some = np.flatnonzero(self.likely[filter_slot(key)])
-                at = np.minimum(np.searchsorted(self.keys, key[some]), len(self.keys) - 1)
-                hit = self.keys[at] == key[some]
-                if size == 1:  # a character outside the vocabulary stands for itself
-                    piece[0][some[hit]] = self.ids[at[hit]]
-                else:
-                    row.append(some[hit])
-                    piece.append(self.ids[at[hit]])
-            size = np.repeat(np.arange(1, len(row) + 1), list(map(len, row)))
-            row, piece = np.concatenate(row), np.concatenate(piece)
-            pairs, inverse = np.unique((last[end - size, row] + 1) << 32 | piece, return_inverse=True)
-            pairs = pairs.tolist()
-            fit = [self.allowed((p >> 32) - 1, p & 0xFFFFFFFF) if f is None else f
-                   for p, f in zip(pairs, list(map(self.fits.get, pairs)))]
-            fit = np.array(fit, bool)[inverse]
+            most = min(end, self.longest)  # all substrings that end here: one row for each size
+            key = (hashes[end] - hashes[end - most:end][::-1] * self.power[1:most + 1, None]
+                   + self.salt[1:most + 1, None]).ravel()
+            some = np.flatnonzero(self.likely[filter_slot(key)])
+            key = key[some]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            hit = self.keys[at] == key
+            some, found = some[hit], self.ids[at[hit]]
+            singles = np.searchsorted(some, len(words))
+            # A character outside the vocabulary stands for itself.
+            char = self.size + (hashes[end] - hashes[end - 1] * BASE - np.uint64(1)).astype(np.int64)
+            char[some[:singles]] = found[:singles]
+            row, piece = np.append(rows, some[singles:] % len(words)), np.append(char, found[singles:])
+            size = np.append(np.ones(len(words), np.int64), sizes[some[singles:] // len(words)])
+            fit = self.all_allowed((last[end - size, row] + 1) << 32 | piece)
             row, piece, size = row[fit], piece[fit], size[fit]
             np.maximum.at(back[end], row, size)
             best = size == back[end, row]
