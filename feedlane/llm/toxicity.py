@@ -56,7 +56,10 @@ def steps(found: Counter) -> set[str]:
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers of all ranges, one range after the other."""
-    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    ends = np.cumsum(sizes)
+    out = np.repeat(starts - ends + sizes, sizes)
+    out += np.arange(len(out))
+    return out
 
 
 @dataclass
@@ -106,9 +109,12 @@ class Index:
             common[n, row[t[held]]] = w[held]
         full = np.zeros(self.size)
         for (t, w), near in zip(vectors, common @ table):
-            sizes = cuts[t + 1] - cuts[t]
-            at = ranges(cuts[t], sizes)
-            near += np.bincount(example[at], weight[at] * np.repeat(w, sizes), len(near))
+            held = row[t] < 0
+            starts = cuts[t[held]]
+            sizes = cuts[t[held] + 1] - starts
+            at, product = ranges(starts, sizes), np.repeat(w[held], sizes)
+            product *= weight.take(at)
+            near += np.bincount(example.take(at), product, len(near))
             tops = near.reshape(-1, BLOCK).max(1)  # k blocks reach the k-th best of these, so the k nearest do too
             least = np.partition(tops, -k)[-k] if len(tops) >= k else 0.0
             best = np.flatnonzero(near > max(least - MARGIN, 0.0))
@@ -117,7 +123,8 @@ class Index:
             sizes = self.cuts[best + 1] - self.cuts[best]
             at = ranges(self.cuts[best], sizes)
             full[t] = w
-            cosine = np.bincount(np.repeat(np.arange(len(best)), sizes), full[self.terms[at]] * self.weights[at], len(best))
+            cosine = np.bincount(np.repeat(np.arange(len(best)), sizes),
+                                 full.take(self.terms.take(at)) * self.weights.take(at), len(best))
             full[t] = 0
             keep = np.lexsort((best, -np.round(cosine, 9)))[:k]
             yield best[keep], cosine[keep]
