@@ -1,17 +1,20 @@
 """Near-duplicates by SimHash fingerprints, linked through vantage-point trees.
 
 Random 64-bit fingerprints are all about 32 bits apart, which leaves a tree
-over whole fingerprints little to prune.  The bits are therefore cut into
-three parts with a tree each: fingerprints that differ in at most ``max_bits``
-bits differ in at most a third of that in some part, and in that part's tree
-the narrow search ball meets few boundaries.  Every pair found is checked on
-all 64 bits, so the links are exact.
+over whole fingerprints little to prune.  The bits are therefore cut into more
+parts than two linked fingerprints differ in bits, so that they agree in some
+part.  Each part has a tree of its own, in which both go the same way: every
+fingerprint is sent once for each part, however many shards there are.  Within
+a shard the tree goes on, over whole fingerprints where the part is used up,
+and there a search also enters the branches that lie within ``max_bits`` bits.
+Every pair found is checked on all 64 bits, so the links are exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +26,13 @@ from feedlane.llm.rows import keep_rows, text_key
 from feedlane.session import materialize
 
 SEED = 42
-PARTS = tuple(np.uint64(m) for m in (0x1FFFFF, 0x1FFFFF << 21, 0x3FFFFF << 42))
 ALL_BITS = np.uint64(2**64 - 1)
 # Most fingerprints that place the shard boundaries; every fingerprint is routed by them.
 BOUNDARY_SAMPLE = 8192
 # Fingerprints that one shard should hold, and up to which a branch is compared directly.
 SHARD_ROWS, LEAF_ROWS = 30_000, 512
+# Most times that a fingerprint is sent to a shard.
+COPIES = 64
 # Most comparisons held in memory at once.
 BLOCK = 1 << 21
 
@@ -77,19 +81,36 @@ def split_tree(sample: np.ndarray, part: np.uint64, depth: int) -> tuple | None:
         sample[far > radius], part, depth - 1)
 
 
-def route(tree: tuple | None, part: np.uint64, slack: int, fps: np.ndarray, rows: np.ndarray, own: np.ndarray,
-          shard: int = 1) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(shard, rows, own)``: each row goes to its own shard and to those within ``slack`` bits."""
+def bit_parts(rows: int, max_bits: int) -> list[np.uint64]:
+    """Masks of which two fingerprints within ``max_bits`` bits agree in at least one.
+
+    For more fingerprints than one part can tell apart, a mask joins two or more
+    parts: of ``max_bits + n`` parts, n agree.
+    """
+    masks = [2**64 - 1]
+    for joined in count(1):
+        total = max_bits + joined
+        if joined > 1 and math.comb(total, joined) > COPIES:
+            break
+        cuts = [64 * i // total for i in range(total + 1)]
+        masks = [sum(some) for some in combinations([(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])], joined)]
+        if rows >> min(m.bit_count() for m in masks) <= SHARD_ROWS:
+            break
+    return [np.uint64(m) for m in masks]
+
+
+def route(tree: tuple | None, part: np.uint64, fps: np.ndarray, rows: np.ndarray,
+          shard: int = 1) -> Iterator[tuple[int, np.ndarray]]:
+    """``(shard, rows)``: where the tree of a part sends each row."""
     if not len(rows):
         return
     if tree is None:
-        yield shard, rows, own
+        yield shard, rows
         return
     pivot, radius, inside, outside = tree
-    far = np.bitwise_count((fps[rows] ^ pivot) & part).astype(np.int64)
-    near, off = far <= radius + slack, far > radius - slack
-    yield from route(inside, part, slack, fps, rows[near], own[near] & (far[near] <= radius), 2 * shard)
-    yield from route(outside, part, slack, fps, rows[off], own[off] & (far[off] > radius), 2 * shard + 1)
+    near = np.bitwise_count((fps[rows] ^ pivot) & part) <= radius
+    yield from route(inside, part, fps, rows[near], 2 * shard)
+    yield from route(outside, part, fps, rows[~near], 2 * shard + 1)
 
 
 def forest(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -140,31 +161,32 @@ def links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     rows = prints.count()
     sample = prints.orderBy(F.xxhash64("fp"), "fp").limit(BOUNDARY_SAMPLE).collect()
     sample = np.array([r.fp for r in sample], np.int64).view(np.uint64)
-    depth = min(12, max(0, int(np.ceil(np.log2(max(rows, 1) / SHARD_ROWS)))))
-    trees = [split_tree(sample, part, depth) for part in PARTS]
-    slack = max_bits // len(PARTS)
+    parts = bit_parts(rows, max_bits)
+    depth = math.ceil(math.log2(max(rows / SHARD_ROWS, 1)))
+    # Trees from the sample end at about one row a shard; the part's own bits split the shards further.
+    deepest = BOUNDARY_SAMPLE.bit_length() - 1
+    trees, splits = [split_tree(sample, part, min(depth, deepest)) for part in parts], 1 << max(0, depth - deepest)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fps = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            for k, part in enumerate(PARTS):
-                for shard, idx, own in route(trees[k], part, slack, fps, np.arange(len(fps)),
-                                             np.ones(len(fps), bool)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(idx), shard * len(PARTS) + k)), pa.array(fps[idx].view(np.int64)),
-                         pa.array(own)], ["shard", "fp", "own"])
+            for k, part in enumerate(parts):
+                shard = np.zeros(len(fps), np.int64)
+                for number, idx in route(trees[k], part, fps, np.arange(len(fps))):
+                    shard[idx] = number
+                split = ((fps & part) % np.uint64(1_000_003) % np.uint64(splits)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(fps), k)), pa.array(shard), pa.array(split),
+                                                  pa.array(fps.view(np.int64))], ["part", "shard", "split", "fp"])
 
     def match(key: tuple, shard: pa.Table) -> pa.Table:
         fps = shard.column("fp").to_numpy().view(np.uint64)
-        own = shard.column("own").to_numpy()
-        found = near_pairs(fps, np.flatnonzero(own), np.arange(len(fps)), PARTS[key[0].as_py() % len(PARTS)], slack,
-                           max_bits)
-        root = forest(len(fps), found)
-        hung = np.flatnonzero(root != np.arange(len(fps)))
+        every = np.arange(len(fps))
+        root = forest(len(fps), near_pairs(fps, every, every, parts[key[0].as_py()], 0, max_bits))
+        hung = np.flatnonzero(root != every)
         return pa.table({"a": fps[hung].view(np.int64), "b": fps[root[hung]].view(np.int64)})
 
-    return (prints.select("fp").mapInArrow(deal, "shard long, fp long, own boolean")
-            .groupBy("shard").applyInArrow(match, "a long, b long"))
+    return (prints.select("fp").mapInArrow(deal, "part long, shard long, split long, fp long")
+            .groupBy("part", "shard", "split").applyInArrow(match, "a long, b long"))
 
 
 def near_groups(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:

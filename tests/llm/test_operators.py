@@ -82,7 +82,19 @@ def test_near_groups(docs, empty):
     assert simhash.near_groups(empty).count() == 0
 
 
-def test_vantage_trees_find_every_link(spark, monkeypatch):
+@pytest.mark.parametrize("max_bits, rows", [(0, 10**6), (3, 10**5), (4, 10**3), (4, 10**9), (4, 10**12)])
+def test_near_fingerprints_agree_in_a_part(max_bits, rows):
+    parts = simhash.bit_parts(rows, max_bits)
+    assert len(parts) <= simhash.COPIES
+    rng = np.random.default_rng(6)
+    for _ in range(300):
+        flipped = sum(1 << int(b) for b in rng.choice(64, max_bits, replace=False))
+        assert any(int(part) & flipped == 0 for part in parts)
+
+
+@pytest.mark.parametrize("sample", [8192, 8])
+def test_vantage_trees_find_every_link(spark, monkeypatch, sample):
+    monkeypatch.setattr(simhash, "BOUNDARY_SAMPLE", sample)
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 2**63, 300, dtype=np.uint64)
     fps = np.unique(np.concatenate([centres, *[centres ^ (np.uint64(1) << rng.integers(0, 64, 300, dtype=np.uint64))
