@@ -1,9 +1,10 @@
 """Personal data: fixed patterns, and more found through the words in front of them.
 
-What the fixed patterns find seeds a graph of contexts (the two words before an
-identifier) and values.  Spark scores it in rounds: a context is trusted for a
-kind when most values behind it are believed to be of that kind, and a trusted
-context lends belief to its other values.  The trusted contexts then mark
+What the fixed patterns find seeds a graph of contexts (the one or two words
+before an identifier) and values.  Spark scores it in rounds: a context is
+trusted for a kind when most values behind it are believed to be of that kind,
+and a trusted context lends belief to its other values.  The trusted contexts
+are then joined to what stands behind them in every text, which marks
 identifiers that the fixed patterns miss, such as a phone number without its
 country code.
 """
@@ -11,15 +12,17 @@ country code.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from feedlane.session import materialize
+from feedlane.llm.rows import fresh_name, text_key
+from feedlane.session import materialize, run_folder
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -32,8 +35,12 @@ DIGIT = re.compile("[0-9]")
 MARK = re.compile("[0-9@]")
 VALUE = re.compile(r"\S+(?: [0-9(][0-9()./-]*)*")
 CLOSING = ".,;:!?\"')]}>|*"
-# Characters before a value in which its context is looked for.
-REACH = 80
+# Stands in a context for the start of the text or line, or the end of an earlier value.
+START = "^"
+# Longer words stand in a context as a hash.
+LONGEST = 80
+# Rows that a task holds before it passes them on.
+HELD_ROWS = 50_000
 # What a value must at least look like to be marked by its context.
 SHAPES = {"email": re.compile(r"[^@\s]+@[^@\s]+"), "ip": re.compile(r"[0-9]{1,3}(?:[.:-][0-9]{1,3}){3}"),
           "card": re.compile(r"(?:[ -]?[0-9]){12,19}"), "phone": re.compile(r"[(+]?[0-9](?:[ ()./-]*[0-9]){5,14}")}
@@ -80,20 +87,49 @@ def fixed_spans(text: str) -> list[Span]:
     return found
 
 
-def mentions(text: str) -> Iterator[tuple[str, int, int]]:
-    """``(context, start, end)`` of everything that holds a digit or @: the two words before it, lower-cased."""
+def short(word: str) -> str:
+    """A word as it stands in a context."""
+    word = word.lower()
+    return word if len(word) <= LONGEST else f"#{xxhash.xxh128_hexdigest(word.encode())}"
+
+
+def mentions(text: str) -> Iterator[tuple[list[str], int, int]]:
+    """``(contexts, start, end)`` of everything that holds a digit or @, the longest context first."""
     done = 0
     for hit in MARK.finditer(text):
         if hit.start() < done:
             continue
-        before = text[max(done, hit.start() - REACH):hit.start()]
-        words = before.split()
-        head = words.pop() if words and not before[-1].isspace() else ""
+        before = text[done:hit.start()]
+        head = "" if not before or before[-1].isspace() else before.rsplit(None, 1)[-1]
+        before = before[:len(before) - len(head)].rstrip()
         start = hit.start() - len(head)
         done = VALUE.match(text, start).end()
         end = start + len(text[start:done].rstrip(CLOSING))
-        if len(words) >= 2 and end > hit.start():
-            yield " ".join(words[-2:]).lower(), start, end
+        words = before.rsplit(None, 2)[-2:]
+        if words and end > hit.start():
+            last = short(words[-1])
+            line = before[:len(before) - len(words[-1])].rstrip(" \t")
+            first = not line or line[-1] in "\r\n"
+            yield [f"{START if first else short(words[0])} {last}", last], start, end
+
+
+class Places:
+    """Spans by kind, to look up what a stretch of text overlaps."""
+
+    def __init__(self, spans: list[Span]):
+        self.kinds: dict[str, tuple[list[int], list[int]]] = {}
+        for kind, start, end, _ in spans:
+            starts, ends = self.kinds.setdefault(kind, ([], []))
+            starts.append(start)
+            ends.append(end)
+
+    def kind_at(self, start: int, end: int) -> str | None:
+        """The first kind with a span that overlaps these characters."""
+        for kind, (starts, ends) in self.kinds.items():
+            at = bisect_left(starts, end)
+            if at and ends[at - 1] > start:
+                return kind
+        return None
 
 
 def evidence(docs: DataFrame) -> DataFrame:
@@ -109,14 +145,14 @@ def evidence(docs: DataFrame) -> DataFrame:
                                                          ("kind", pa.string()), ("n", pa.int64())]))
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                found = list(mentions(text))
-                known = fixed_spans(text) if found else []
-                for context, start, end in found:
-                    kind = next((k for k, a, b, _ in known if a < end and start < b), None)
+                known = None
+                for contexts, start, end in mentions(text):
+                    known = known or Places(fixed_spans(text))
                     value = xxhash.xxh64_intdigest(text[start:end].encode(), 0) - 2**63
-                    seen[context, value, kind] += 1
-                if len(seen) > 100_000:
-                    yield flush()
+                    for context in contexts:
+                        seen[context, value, known.kind_at(start, end)] += 1
+                    if len(seen) > HELD_ROWS:
+                        yield flush()
         yield flush()
 
     return (docs.select(F.coalesce("text", F.lit("")).alias("text"))
@@ -124,8 +160,8 @@ def evidence(docs: DataFrame) -> DataFrame:
             .groupBy("context", "value", "kind").agg(F.sum("n").alias("n")))
 
 
-def learn_contexts(docs: DataFrame, rounds: int = 3, trust: float = 0.8, values: int = 5) -> dict[str, str]:
-    """Contexts that announce a kind: ``{two words: kind}``.
+def learn_contexts(docs: DataFrame, rounds: int = 3, trust: float = 0.8, values: int = 5) -> DataFrame:
+    """Contexts that announce a kind: ``context, kind, belief``, each context once.
 
     A context counts when at least ``trust`` of the values behind it are
     believed to be of one kind, among them at least ``values`` different ones.
@@ -144,47 +180,92 @@ def learn_contexts(docs: DataFrame, rounds: int = 3, trust: float = 0.8, values:
             .select("context", "kind", (F.col("held") / F.col("all")).alias("belief")).filter(F.col("belief") >= trust))
         belief = seeds.union(pairs.join(trusted, "context").select("value", "kind", "belief")).groupBy(
             "value", "kind").agg(F.max("belief").alias("belief"))
-    return {r.context: r.kind for r in trusted.orderBy("belief", F.desc("kind")).collect()}
+    best = F.max_by("kind", F.struct("belief", "kind")).alias("kind")
+    return trusted.groupBy("context").agg(best, F.max("belief").alias("belief"))
 
 
-def all_spans(text: str, contexts: dict[str, str]) -> list[Span]:
-    """The fixed spans and, marked False, those that a trusted context adds beside them."""
-    spans = fixed_spans(text)
-    if not contexts:
-        return spans
-    more = []
-    for context, start, end in mentions(text):
-        kind = contexts.get(context)
-        shape = kind and SHAPES[kind].search(text, start, end)
-        if shape and not any(a < shape.end() and shape.start() < b for _, a, b, _ in spans):
-            more.append((kind, *shape.span(), False))
-    return sorted(spans + more, key=lambda s: (KINDS.index(s[0]), s[1])) if more else spans
+def added_spans(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``doc_id, text_key, added``: the spans that trusted contexts mark beside the fixed ones.
 
+    Of a value's contexts the longest trusted one names the kind.  Rows without such spans are left out.
+    """
+    fields = ["doc_id", "text_key", "context", "kind", "words", "place", "start", "end"]
+    kinds = "doc_id long, text_key long, context string, kind string, words int, place long, start long, end long"
 
-def find(contexts: dict[str, str]) -> Callable[[Column], Column]:
-    """Text column to its spans: ``array<struct<kind, start, end, fixed>>``, by kind, then start.
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = pa.schema([(f, pa.string() if f in ("context", "kind") else pa.int32() if f == "words" else pa.int64())
+                           for f in fields])
+        rows: list[tuple] = []
 
-    Positions count code points; the end is exclusive.
+        def flush() -> pa.RecordBatch:
+            out = pa.RecordBatch.from_pylist([dict(zip(fields, r)) for r in rows], types)
+            rows.clear()
+            return out
+
+        for batch in batches:
+            for doc, key, text in zip(*(c.to_pylist() for c in batch.columns)):
+                known = None
+                for found, start, end in mentions(text):
+                    known = known or Places(fixed_spans(text))
+                    for kind, shape in SHAPES.items():
+                        hit = shape.search(text, start, end)
+                        if hit and not known.kind_at(*hit.span()):
+                            rows += [(doc, key, c, kind, len(found) - n, start, *hit.span()) for n, c in enumerate(found)]
+                    if len(rows) > HELD_ROWS:
+                        yield flush()
+        yield flush()
+
+    texts = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
+    span = F.struct("kind", "start", "end", F.lit(False).alias("fixed"))
+    marked = texts.mapInArrow(scan, kinds).join(contexts, ["context", "kind"]).groupBy("doc_id", "text_key", "place").agg(
+        F.max_by(span, F.struct("words", "belief", "kind")).alias("span"))
+    return marked.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("added"))
+
+
+def with_spans(docs: DataFrame, contexts: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with all spans of ``text`` in a new column, and that column's name.
+
+    The column is ``array<struct<kind, start, end, fixed>>``, by kind, then
+    start.  Positions count code points; the end is exclusive.  A null text has none.
     """
     @F.pandas_udf("array<struct<kind:string,start:long,end:long,fixed:boolean>>")
-    def spans(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip(("kind", "start", "end", "fixed"), s)) for s in all_spans(t, contexts)]
-                          for t in texts])
-
-    return lambda text: spans(F.coalesce(text, F.lit("")))
+    def spans(texts: pd.Series, added: pd.Series) -> pd.Series:
+        return pd.Series([[dict(zip(("kind", "start", "end", "fixed"), s)) for s in together(t, more)]
+                          for t, more in zip(texts, added)])
+
+    doc, key, more, out = (fresh_name(docs, c) for c in ("same_doc", "same_text", "added", "spans"))
+    extra = added_spans(docs, contexts).select(F.col("doc_id").alias(doc), F.col("text_key").alias(key),
+                                               F.col("added").alias(more))
+    # Read from a file, their size is known, and Spark moves the texts only where they are too many to broadcast.
+    folder = run_folder(docs.sparkSession, "added_spans")
+    extra.write.parquet(folder)
+    extra = docs.sparkSession.read.schema(extra.schema).parquet(folder)
+    joined = docs.join(extra, F.col("doc_id").cast("long").eqNullSafe(F.col(doc)) & (text_key() == F.col(key)), "left")
+    return joined.withColumn(out, spans(F.coalesce("text", F.lit("")), F.col(more))).drop(doc, key, more), out
+
+
+def together(text: str, added: Iterable[dict] | None) -> list[Span]:
+    """The fixed spans of a text and the added ones, by kind, then start."""
+    spans = fixed_spans(text)
+    if added is None:
+        return spans
+    return sorted([*spans, *((s["kind"], s["start"], s["end"], False) for s in added)],
+                  key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
-def redact(docs: DataFrame, contexts: dict[str, str]) -> DataFrame:
+def redact(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
     Null texts stay null.  ``n_chars``, where present, follows the new text;
     other columns are unchanged.
     """
     @F.pandas_udf("string")
-    def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else blank(t, all_spans(t, contexts)) for t in texts], dtype=object)
+    def clean(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else blank(t, [(s["kind"], s["start"], s["end"], s["fixed"]) for s in found])
+                          for t, found in zip(texts, spans)], dtype=object)
 
-    out = docs.withColumn("text", clean("text"))
+    found, spans = with_spans(docs, contexts)
+    out = found.withColumn("text", clean("text", spans)).drop(spans)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if (
         "n_chars" in docs.columns) else out
 

@@ -72,11 +72,11 @@ def held_out(folds: int, fold_number: int) -> Column:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document, by fixed patterns and by learned contexts."""
     docs = read_table(spark, data_dir, "documents")
-    found = docs.select("doc_id", pii.find(pii.learn_contexts(docs))(F.col("text")).alias("found"))
-    fixed = F.filter("found", lambda s: s["fixed"])
+    found, spans = pii.with_spans(docs.select("doc_id", "text"), pii.learn_contexts(docs))
+    fixed = F.filter(spans, lambda s: s["fixed"])
     counts = [_number(fixed, kind).alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(fixed), 256).alias("base_sha256"),
-                        _listed(F.col("found")).alias("spans"))
+                        _listed(F.col(spans)).alias("spans"))
 
 
 def _number(spans: Column, kind: str) -> Column:

@@ -139,17 +139,36 @@ def test_personal_data(spark, docs, empty):
         ("email", "a.b@mail.example.com"), ("ip", "10.0.0.25"), ("card", card), ("phone", "+49 (30) 1234567")]
     # Made-up numbers: the words "call me" announce phone numbers, also one without its country code.
     calls = [(k, f"please call me +49 30 555{k:04d} today") for k in range(20)] + [(99, "so call me 030 5551234 now")]
-    contexts = pii.learn_contexts(spark.createDataFrame(calls, "doc_id long, text string"))
-    assert contexts == {"call me": "phone"}
-    assert pii.blank(calls[-1][1], pii.all_spans(calls[-1][1], contexts)) == "so call me [PHONE] now"
-    assert pii.redact(docs, {}).count() == len(texts()) and pii.learn_contexts(empty) == {}
+    calls = spark.createDataFrame(calls, "doc_id long, text string")
+    contexts = pii.learn_contexts(calls)
+    assert kinds(contexts) == {"call me": "phone", "me": "phone"}
+    assert pii.redact(calls, contexts).filter("doc_id = 99").first().text == "so call me [PHONE] now"
+    none = pii.learn_contexts(empty)
+    assert kinds(none) == {} and pii.redact(docs, none).count() == len(texts())
+
+
+def kinds(contexts) -> dict[str, str]:
+    return {r.context: r.kind for r in contexts.collect()}
 
 
 def test_contexts_do_not_depend_on_the_corpus_size(spark):
     # Made-up numbers: few behind "fax line", very many elsewhere.
     rows = [(f"please call me +49 30 {k:07d} today",) for k in range(6000)] + [
         (f"the fax line +49 31 {k:07d} today",) for k in range(5)]
-    assert pii.learn_contexts(spark.createDataFrame(rows, "text string")) == {"call me": "phone", "fax line": "phone"}
+    assert kinds(pii.learn_contexts(spark.createDataFrame(rows, "text string"))) == {
+        "call me": "phone", "me": "phone", "fax line": "phone", "line": "phone"}
+
+
+def test_short_labels_announce_numbers(spark):
+    # Made-up contact lists, some with several labels in a line or with a row stored twice or without an id.
+    known = [(k, f"Tel +49 30 1{k:06d} Fax +49 30 2{k:06d}\nPhone: +49 40 3{k:06d}", "x") for k in range(8)]
+    local = [(None, "Tel 030 1000000 Fax 030 2000000", "x"), (50, "in 1999\nPhone: 555-1234", "x"),
+             (50, "in 1999\nPhone: 555-1234", "x"), (51, None, "x"), (52, "w" * 500 + " 12345678", "x")]
+    docs = spark.createDataFrame(known + local, "doc_id long, text string, spans string")
+    got = pii.redact(docs, pii.learn_contexts(docs))
+    assert got.columns == docs.columns
+    assert sorted((r.text or "" for r in got.filter("doc_id IS NULL OR doc_id >= 50").collect())) == [
+        "", "Tel [PHONE] Fax [PHONE]", "in 1999\nPhone: [PHONE]", "in 1999\nPhone: [PHONE]", "w" * 500 + " 12345678"]
 
 
 def test_sentencepiece_equals_the_library(spark, docs):
