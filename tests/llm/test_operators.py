@@ -218,6 +218,22 @@ def test_spotsigs_of_texts_with_signs_or_long_words(spark):
     assert got[0] > 0.5 and got[1] > 0.5 and got[2] == 1 and got[3] == 0
 
 
+@pytest.mark.parametrize("at_least", [0.5, 0.8])
+def test_similar_classes_equal_brute_force(spark, empty, at_least):
+    # Texts made up for the test: shortened, lengthened and repeated copies that all begin with the same passage.
+    rows = [(None, None), (0, ""), (1, "the")]
+    for seed in range(12):
+        words = ("the same passage of a page " + prose(seed, 150)).split()
+        rows += [(len(rows) + cut, " ".join(words[:len(words) - cut])) for cut in (0, 0, 9, 30, 75)]
+    members = spotsigs.classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    sets = {r.class_id: set(r.signatures) for r in members.collect()}
+    want = {frozenset((x, y)) for x in sets for y in sets
+            if x < y and len(sets[x] & sets[y]) >= at_least * len(sets[x] | sets[y])}
+    got = [frozenset((r.class_a, r.class_b)) for r in spotsigs.similar_classes(members, at_least).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and len(want) > 12
+    assert spotsigs.similar_classes(spotsigs.classes(empty)).count() == 0
+
+
 @pytest.mark.parametrize("operator, label", [(toxicity, "toxic"), (quality, "quality")])
 def test_classifiers_on_held_out_rows(spark, docs, data_root, operator, label):
     folder = os.path.join(data_root, "sf0.01")
