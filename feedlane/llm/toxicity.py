@@ -40,6 +40,8 @@ BLOCK = 32
 BATCH = 256
 # Words without telling terms that a process remembers.
 PLAIN_WORDS = 200_000
+# Terms that a task counts before it passes the counts on.
+HELD_TERMS = 50_000
 # More than single precision can be off by.
 MARGIN = 1e-5
 
@@ -203,14 +205,20 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
     sample = labelled_sample(docs, labels, label, learn, examples)
 
     def by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, Counter] = {0: Counter(), 1: Counter()}
+        seen: Counter = Counter()
+
+        def flush() -> pa.RecordBatch:
+            arrays = [pa.array([t for _, t in seen], pa.string()),
+                      *(pa.array([n if y == label else 0 for (y, _), n in seen.items()], pa.int64()) for label in (0, 1))]
+            seen.clear()
+            return pa.RecordBatch.from_arrays(arrays, ["term", "clean", "toxic"])
+
         for batch in batches:
-            for y, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[y].update(terms(WORD.findall(text.lower())))
-        found = list(seen[0].keys() | seen[1].keys())
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()),
-                                          *(pa.array([seen[y][t] for t in found], pa.int64()) for y in (0, 1))],
-                                         ["term", "clean", "toxic"])
+            for y, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                seen.update((y, t) for t in terms(WORD.findall(text.as_py().lower())))
+                if len(seen) > HELD_TERMS:
+                    yield flush()
+        yield flush()
 
     size = dict(sample.groupBy("label").count().collect())
     pos, neg = size.get(1, 0), size.get(0, 0)
@@ -224,7 +232,13 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
     number = {r.term: n for n, r in enumerate(chosen)}
 
     def whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = {w for batch in batches for text in batch.column(0).to_pylist() for w in WORD.findall(text.lower())}
+        seen: set[str] = set()
+        for batch in batches:
+            for text in batch.column(0):
+                seen.update(WORD.findall(text.as_py().lower()))
+                if len(seen) > HELD_TERMS:
+                    yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string())], ["word"])
+                    seen.clear()
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string())], ["word"])
 
     every = sample.select("text").mapInArrow(whole_words, "word string").distinct().toArrow().column(0).to_pylist()
@@ -235,9 +249,9 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, seen = 0, np.zeros(size, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in batch.column(0):  # one at a time, since a batch of texts takes much memory
                 rows += 1
-                seen[list(bare.value.found(text))] += 1
+                seen[list(bare.value.found(text.as_py()))] += 1
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(seen[held], rows))],
                                          ["term", "docs"])
@@ -251,7 +265,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [bare.value.found(t) for t in batch.column(2).to_pylist()]
+            found = [bare.value.found(t.as_py()) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))],
                                              ["example", "label", "found"])
 
