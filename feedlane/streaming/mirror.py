@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlane import schema as S
 from feedlane.functions.timeparse import parse_event_time
 from feedlane.operators import coverage as C
-from feedlane.session import materialize
+from feedlane.session import materialize, spread
 from feedlane.sinks.table import FileTable
 from feedlane.sources.api import RecentChangesSource
 from feedlane.streaming.ingest import load_prefix, start
@@ -79,7 +79,7 @@ def mirror_feed(answers: DataFrame, folder: str, checkpoint: str, ask: Ask | Non
         if first is None:
             return
         near = stored.read(session).filter(F.col("range_id").between(first, last))  # skips the files of other ranges
-        pages = materialize(near.join(touched, "range_id", "left_semi"))
+        pages = materialize(spread(materialize(near.join(touched, "range_id", "left_semi")), "request_id"))
         followed = C.followed_pages(pages)
 
         table.upsert(newest_rows(pages, followed), load, "uid", "request_id")

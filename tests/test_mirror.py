@@ -79,3 +79,15 @@ def test_a_later_answer_updates_its_row(spark, scratch):
         seen.append([(r.title, r.username, r.uid) for r in got])
     assert [s[0][1] for s in seen] == ["Ann", None, None] and [len(s) for s in seen] == [2, 2, 2]
     assert len({s[0][2] for s in seen}) == 1
+
+
+def test_pages_are_parsed_by_all_cores(spark, scratch, monkeypatch):
+    """A few small answers arrive in one part; their bodies take long to parse."""
+    parts, followed = [], M.C.followed_pages
+    monkeypatch.setattr(M.C, "followed_pages", lambda pages: parts.append(pages.rdd.getNumPartitions()) or followed(pages))
+    body = json.dumps({"query": {"recentchanges": [{"rcid": 5, "title": "Page"}]}})
+    rows = spark.createDataFrame([(n, n, datetime(2026, 3, 1), datetime(2026, 3, 2), "", body) for n in range(9)], M.ANSWERS)
+    rows.coalesce(1).write.parquet(scratch + "/in")
+    run_to_end(M.mirror_feed(spark.readStream.schema(M.ANSWERS).parquet(scratch + "/in"), scratch + "/out", scratch + "/ckpt",
+                             available_now=True))
+    assert parts == [spark.sparkContext.defaultParallelism]
