@@ -91,33 +91,40 @@ class FileTable:
 
     def version(self, spark: SparkSession) -> int:
         """The number of the newest version; -1 before the table exists."""
-        step = 1
+        newest, step = self._version, 1  # of this call alone: other threads search at the same time
         while step:  # versions have no gaps: leap ahead while there is one, then halve the leaps
-            if self._list(spark, self._version + step) is not None:
-                self._version += step
+            if self._list(spark, newest + step) is not None:
+                newest += step
                 step *= 2
             else:
                 step //= 2
-        return self._version
+        self._version = newest
+        return newest
 
     def loads(self, spark: SparkSession) -> dict[str, tuple[str, int]]:
         """Folder and number of rows of each load."""
-        version = self.version(spark)
+        return self._loads_of(spark, self.version(spark))
+
+    def _loads_of(self, spark: SparkSession, version: int) -> dict[str, tuple[str, int]]:
         return {r.load: (r.folder, r.rows) for r in self._list(spark, version).collect()} if version >= 0 else {}
 
-    def _publish(self, spark: SparkSession, change: Callable[[dict], dict | None]) -> bool:
-        """Make ``change`` of the newest list the next version; false if it returns None."""
+    def _publish(self, spark: SparkSession, change: Callable[[dict], dict | None], first: bool = False) -> bool:
+        """Make ``change`` of the newest list the next version; false if it returns None.
+
+        With ``first`` only a table without versions gets one.
+        """
         with _TURNS[self.path]:
-            now = change(self.loads(spark))
+            version = self.version(spark)
+            now = None if first and version >= 0 else change(self._loads_of(spark, version))
             if now is None:
                 return False
             rows = [(load, *place) for load, place in sorted(now.items())]
-            spark.createDataFrame(rows, _LOADS).coalesce(1).write.parquet(f"{self.path}/versions/{self._version + 1}")
+            spark.createDataFrame(rows, _LOADS).coalesce(1).write.parquet(f"{self.path}/versions/{version + 1}")
             return True
 
     def create_if_missing(self, spark: SparkSession) -> None:
         """Start an empty table; one that exists keeps its loads."""
-        self._publish(spark, lambda loads: {} if self._version < 0 else None)
+        self._publish(spark, lambda loads: {}, first=True)
 
     def _read(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         schema = _with_load_schema(self.schema)
@@ -247,9 +254,9 @@ class CatalogTable(FileTable):
                   f"USING parquet PARTITIONED BY (`{LOAD}`) LOCATION '{self.path}/data'")
         super().create_if_missing(spark)
 
-    def _publish(self, spark: SparkSession, change: Callable[[dict], dict | None]) -> bool:
+    def _publish(self, spark: SparkSession, change: Callable[[dict], dict | None], first: bool = False) -> bool:
         before = self.loads(spark)
-        if not super()._publish(spark, change):
+        if not super()._publish(spark, change, first):
             return False
         now = self.loads(spark)
         for load in before.keys() - now.keys():

@@ -342,6 +342,22 @@ def test_loads_merge_while_the_stream_runs(spark, topic_folder, scratch, sf001):
     assert all(any(size == sum(some) for n in range(len(whole) + 1) for some in combinations(whole, n)) for size in sizes)
 
 
+def test_searches_for_the_newest_version_do_not_disturb_each_other(spark, scratch, monkeypatch):
+    """Another thread finds the newest version while this one is still looking."""
+    FileTable(scratch + "/target").create_if_missing(spark)
+    table, look, inside = FileTable(scratch + "/target"), FileTable._list, []
+
+    def interrupted(self, *args):
+        found = look(self, *args)
+        if not inside:
+            inside.append(True)
+            self.version(spark)
+        return found
+
+    monkeypatch.setattr(FileTable, "_list", interrupted)
+    assert table.loads(spark) == {} and table.version(spark) == 0
+
+
 def test_a_stream_of_one_file_is_decoded_by_all_cores(spark, scratch, sf001):
     """The rows of a file that is read by one task are written by several."""
     read_topic_messages(spark, sf001).select(*S.ENVELOPE.fieldNames()).coalesce(1).write.parquet(scratch + "/topic")
