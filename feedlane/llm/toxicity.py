@@ -17,11 +17,11 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -29,6 +29,8 @@ from feedlane.llm.labels import labelled_sample
 from feedlane.llm.rows import fresh_name
 
 WORD = re.compile(r"[^\W_]+")
+# Latin-1 with a space for all that is not of a word.
+LATIN_WORDS = bytes(n if chr(n).isalnum() else 32 for n in range(256))
 BEGINNINGS = (4, 6)
 STEPS = (1, 2, 4)
 # How much more a term weighs that tells toxic examples from the rest.
@@ -38,12 +40,20 @@ DENSE = 704
 BLOCK = 32
 # Texts compared at a time.
 BATCH = 256
-# Words without telling terms that a process remembers.
-PLAIN_WORDS = 200_000
 # Terms that a task counts before it passes the counts on.
 HELD_TERMS = 50_000
 # More than single precision can be off by.
 MARGIN = 1e-5
+POSTING = np.dtype([("example", np.int32), ("weight", np.float32)])
+
+
+def split(text: str) -> list[str]:
+    """The words of a text in lower case; Latin-1 takes a faster way to the same words."""
+    text = text.lower()
+    try:
+        return text.encode("latin-1").translate(LATIN_WORDS).decode("latin-1").split()
+    except UnicodeEncodeError:
+        return WORD.findall(text)
 
 
 def terms(words: Iterable[str]) -> set[str]:
@@ -56,44 +66,29 @@ def steps(found: Counter) -> set[str]:
     return {t if step == 1 else f"{t}*{step}" for t, n in found.items() for step in STEPS if n >= step}
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges, one range after the other."""
-    ends = np.cumsum(sizes)
-    out = np.repeat(starts - ends + sizes, sizes)
-    out += np.arange(len(out))
-    return out
-
-
 @dataclass
 class Index:
-    """The examples' unit vectors, one after the other: ``terms`` and ``weights``, cut at ``cuts``."""
+    """The examples' unit vectors, inverted: the postings of term t lie between ``cuts[t]`` and ``cuts[t + 1]``."""
 
     labels: np.ndarray
     ids: np.ndarray
     cuts: np.ndarray
-    terms: np.ndarray
-    weights: np.ndarray
-    size: int  # number of terms
+    postings: np.ndarray  # POSTING
 
     @cached_property
-    def inverted(self) -> tuple[np.ndarray, ...]:
-        """Row of each term in the dense table or -1, that table, and the other terms' postings with their cuts."""
-        count = np.bincount(self.terms, minlength=self.size)
-        common = np.argsort(-count, kind="stable")[:DENSE]
-        row = np.full(self.size, -1, np.int32)
-        row[common] = np.arange(len(common))
-        example = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.cuts))
-        held = row[self.terms] >= 0
-        width = -(-len(self.ids) // BLOCK) * BLOCK
-        table = np.zeros((len(common), width), np.float32)
-        table[row[self.terms[held]], example[held]] = self.weights[held]
-        order = np.flatnonzero(~held).astype(np.int32)
-        order = order[np.argsort(self.terms[order], kind="stable")]
-        count[common] = 0
-        return row, table, np.append(0, np.cumsum(count)), example[order], self.weights[order]
+    def dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """Column of each term in the dense table or -1, and that table, with a row for each example."""
+        common = np.argsort(-np.diff(self.cuts), kind="stable")[:DENSE]
+        column = np.full(len(self.cuts) - 1, -1, np.int32)
+        column[common] = np.arange(len(common))
+        table = np.zeros((-(-len(self.ids) // BLOCK) * BLOCK, len(common)), np.float32)
+        for n, t in enumerate(common):
+            held = self.postings[self.cuts[t]:self.cuts[t + 1]]
+            table[held["example"], n] = held["weight"]
+        return column, table
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k != "inverted"}
+        return {k: v for k, v in self.__dict__.items() if k != "dense"}
 
     def nearest(self, vector: dict[int, float], k: int) -> tuple[np.ndarray, np.ndarray]:
         """``(examples, cosines)`` of the k nearest; ties go to the smaller example number."""
@@ -104,30 +99,27 @@ class Index:
         if not len(self.ids):
             yield from ((np.zeros(0, np.int64), np.zeros(0)) for _ in vectors)
             return
-        row, table, cuts, example, weight = self.inverted
-        common = np.zeros((len(vectors), len(table)), np.float32)
-        for n, (t, w) in enumerate(vectors):
-            held = row[t] >= 0
-            common[n, row[t[held]]] = w[held]
-        full = np.zeros(self.size)
-        for (t, w), near in zip(vectors, common @ table):
-            held = row[t] < 0
-            starts = cuts[t[held]]
-            sizes = cuts[t[held] + 1] - starts
-            at, product = ranges(starts, sizes), np.repeat(w[held], sizes)
-            product *= weight.take(at)
-            near += np.bincount(example.take(at), product, len(near))
-            tops = near.reshape(-1, BLOCK).max(1)  # k blocks reach the k-th best of these, so the k nearest do too
+        column, table = self.dense
+        postings = self.postings.view(np.int64)  # copied faster than pairs
+        common = np.zeros((len(vectors), table.shape[1]))
+        for own, (t, w) in zip(common, vectors):
+            at = column[t]
+            own[at[at >= 0]] = w[at >= 0]
+        for (t, w), own, near in zip(vectors, common, common.astype(np.float32) @ table.T):
+            other = column[t] < 0
+            starts, ends = self.cuts[t[other]], self.cuts[t[other] + 1]
+            found = np.concatenate([postings[:0], *map(postings.__getitem__, map(slice, starts.tolist(), ends.tolist()))])
+            found = found.view(POSTING)
+            product = np.repeat(w[other], ends - starts)
+            product *= found["weight"]
+            rest = np.bincount(found["example"], product, len(near))
+            near += rest
+            tops = near.reshape(BLOCK, -1).max(0)  # k blocks reach the k-th best of these, so the k nearest do too
             least = np.partition(tops, -k)[-k] if len(tops) >= k else 0.0
             best = np.flatnonzero(near > max(least - MARGIN, 0.0))
             if len(best) > k:
                 best = best[near[best] >= np.partition(near[best], -k)[-k] - MARGIN]
-            sizes = self.cuts[best + 1] - self.cuts[best]
-            at = ranges(self.cuts[best], sizes)
-            full[t] = w
-            cosine = np.bincount(np.repeat(np.arange(len(best)), sizes),
-                                 full.take(self.terms.take(at)) * self.weights.take(at), len(best))
-            full[t] = 0
+            cosine = rest[best] + table[best] @ own
             keep = np.lexsort((best, -np.round(cosine, 9)))[:k]
             yield best[keep], cosine[keep]
 
@@ -136,7 +128,8 @@ class Index:
 class Model:
     """What scoring needs: the terms with their weights, the examples, and two rates.
 
-    ``number`` holds the telling terms; ``words`` the examples' other words, numbered after them.
+    ``number`` holds the telling terms; ``words`` the examples' other words, numbered after them,
+    those without a telling term from ``plain`` on.
     """
 
     number: dict[str, int]
@@ -145,31 +138,29 @@ class Model:
     plain_rate: float  # toxic part of the examples
     k: int
     words: dict[str, int] = field(default_factory=dict)
+    plain: int = 0
 
     def __post_init__(self):
         self.single = {t.split("*")[0] for t in self.number}
         self.heads = {t.rstrip("$")[:BEGINNINGS[0]] for t in self.single}
-        self.plain: set[str] = set()
 
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"plain": set()}
+    def telling(self, word: str) -> set[str]:
+        """The telling terms that a word holds."""
+        short, long = BEGINNINGS
+        return {word + "$", word[:short], word[:long]} & self.single if word[:short] in self.heads else set()
 
     def found(self, text: str) -> tuple[int, ...]:
         """The model's terms in the text, by number."""
-        words = WORD.findall(text.lower())
-        every = set(words)
-        short, long = BEGINNINGS
+        words = split(text)
+        every = [*set(words)]
+        numbers = np.fromiter(map(self.words.get, every, repeat(-1)), np.int64, len(every))
         telling: Counter = Counter()
-        for w in every - self.plain:
-            if hits := w[:short] in self.heads and {w + "$", w[:short], w[:long]} & self.single:
-                number = words.count(w)
-                telling.update({t: number for t in hits})
-            elif len(self.plain) < PLAIN_WORDS:
-                self.plain.add(w)
-        out = {self.number[t] for t in steps(telling) if t in self.number}
-        out.update(map(self.words.get, every))
-        out.discard(None)
-        return tuple(sorted(out))
+        for n in np.flatnonzero(numbers < self.plain).tolist():
+            if hits := self.telling(every[n]):
+                times = words.count(every[n])
+                telling.update({t: times for t in hits})
+        return (*sorted(self.number[t] for t in steps(telling) if t in self.number),
+                *np.sort(numbers[numbers >= 0]).tolist())
 
     def vector(self, found: Iterable[int]) -> dict[int, float]:
         """The unit TF-IDF vector."""
@@ -215,7 +206,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
 
         for batch in batches:
             for y, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                seen.update((y, t) for t in terms(WORD.findall(text.as_py().lower())))
+                seen.update((y, t) for t in terms(split(text.as_py())))
                 if len(seen) > HELD_TERMS:
                     yield flush()
         yield flush()
@@ -232,26 +223,40 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
     number = {r.term: n for n, r in enumerate(chosen)}
 
     def whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[str] = set()
+        seen: Counter = Counter()
+
+        def flush() -> pa.RecordBatch:
+            arrays = [pa.array([*seen], pa.string()), pa.array([*seen.values()], pa.int64())]
+            seen.clear()
+            return pa.RecordBatch.from_arrays(arrays, ["word", "examples"])
+
         for batch in batches:
             for text in batch.column(0):
-                seen.update(WORD.findall(text.as_py().lower()))
+                seen.update(set(split(text.as_py())))
                 if len(seen) > HELD_TERMS:
-                    yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string())], ["word"])
-                    seen.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string())], ["word"])
+                    yield flush()
+        yield flush()
 
-    every = sample.select("text").mapInArrow(whole_words, "word string").distinct().toArrow().column(0).to_pylist()
-    words = {w: n for n, w in enumerate(sorted(w for w in every if w + "$" not in number), len(number))}
+    # Frequent words first: what most lookups read then lies close together in memory.
+    every = (sample.select("text").mapInArrow(whole_words, "word string, examples long").groupBy("word")
+             .agg(F.sum("examples").alias("examples")).toArrow()
+             .sort_by([("examples", "descending"), ("word", "ascending")])["word"].to_pylist())
+    bare = Model(number, np.ones(0), None, 0.0, k)
+    mixed, plain = [], []
+    for w in every:
+        if w + "$" not in number:
+            (mixed if bare.telling(w) else plain).append(w)
+    words = {w: n for n, w in enumerate(mixed + plain, len(number))}
     size = len(number) + len(words)
-    bare = docs.sparkSession.sparkContext.broadcast(Model(number, np.ones(size), None, 0.0, k, words))
+    bare = replace(bare, words=words, plain=len(number) + len(mixed))
+    shared = docs.sparkSession.sparkContext.broadcast(bare)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, seen = 0, np.zeros(size, np.int64)
         for batch in batches:
             for text in batch.column(0):  # one at a time, since a batch of texts takes much memory
                 rows += 1
-                seen[list(bare.value.found(text.as_py()))] += 1
+                seen[list(shared.value.found(text.as_py()))] += 1
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(seen[held], rows))],
                                          ["term", "docs"])
@@ -265,13 +270,13 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [bare.value.found(t.as_py()) for t in batch.column(2)]
+            found = [shared.value.found(t.as_py()) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))],
                                              ["example", "label", "found"])
 
     rows = sample.mapInArrow(vectors, "example long, label int, found array<int>").toArrow().sort_by("example")
     found = (np.asarray(f.values) for f in rows["found"])
-    return index(Model(number, idf, None, 0.0, k, words), zip(rows["example"].to_pylist(), rows["label"].to_pylist(), found))
+    return index(replace(bare, idf=idf), zip(rows["example"].to_pylist(), rows["label"].to_pylist(), found))
 
 
 def index(model: Model, examples: Iterable[tuple[int, int, Iterable[int]]]) -> Model:
@@ -281,10 +286,14 @@ def index(model: Model, examples: Iterable[tuple[int, int, Iterable[int]]]) -> M
         ids.append(i)
         labels.append(y)
         found.append(np.asarray(t, np.int32))
-    held = Index(np.array(labels, float), np.array(ids, np.int64), np.append(0, np.cumsum([len(t) for t in found])).astype(np.int64),
-                 np.concatenate([np.zeros(0, np.int32), *found]),
-                 np.concatenate([np.zeros(0, np.float32), *(model.unit(t).astype(np.float32) for t in found)]), len(model.idf))
-    return Model(model.number, model.idf, held, sum(labels) / len(labels) if labels else 0.0, model.k, model.words)
+    by_example = np.concatenate([np.zeros(0, np.int32), *found])
+    order = np.argsort(by_example, kind="stable")
+    postings = np.empty(len(order), POSTING)
+    postings["example"] = np.repeat(np.arange(len(ids), dtype=np.int32), np.fromiter(map(len, found), np.int64))[order]
+    postings["weight"] = np.concatenate([np.zeros(0, np.float32), *(model.unit(t).astype(np.float32) for t in found)])[order]
+    cuts = np.append(0, np.cumsum(np.bincount(by_example, minlength=len(model.idf))))
+    return replace(model, index=Index(np.array(labels, float), np.array(ids, np.int64), cuts, postings),
+                   plain_rate=sum(labels) / len(labels) if labels else 0.0)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -297,10 +306,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     value, evidence = fresh_name(docs, "toxicity"), fresh_name(docs, "evidence")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # read once in each process, not in each task
 
-    @F.pandas_udf("toxicity double, evidence array<long>")
-    def rate(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([s for at in range(0, len(texts), BATCH) for s in shared.value.scores(texts[at:at + BATCH])],
-                            columns=["toxicity", "evidence"])
+    @F.arrow_udf("toxicity double, evidence array<long>")
+    def rate(texts: pa.Array) -> pa.Array:
+        rated = [s for at in range(0, len(texts), BATCH) for s in shared.value.scores(texts[at:at + BATCH].to_pylist())]
+        return pa.StructArray.from_arrays([pa.array([s for s, _ in rated], pa.float64()),
+                                           pa.array([e for _, e in rated], pa.list_(pa.int64()))], ["toxicity", "evidence"])
 
     held = fresh_name(docs, "scored")
     return docs.withColumn(held, rate(F.coalesce("text", F.lit("")))).select(

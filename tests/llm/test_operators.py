@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pickle
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -259,6 +261,25 @@ def test_toxicity_index_is_exact():
         assert np.allclose(index.nearest(query, 5)[1], np.sort(cosine)[::-1][:5])
 
 
+def test_toxicity_index_is_searched_with_little_memory_beside_it():
+    rng = np.random.default_rng(4)
+    bare = toxicity.Model({}, np.ones(50_000), None, 0.0, 5)
+    examples = [(k, k % 2, np.unique(rng.integers(0, 50_000, 600))) for k in range(2000)]
+    stored = pickle.dumps(toxicity.index(bare, examples).index)
+    tracemalloc.start()
+    index = pickle.loads(stored)
+    assert index.nearest(bare.vector(examples[7][2]), 5)[0][0] == 7
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    table = 4 * toxicity.DENSE * len(examples)
+    assert peak < 1.2 * (len(stored) + table)
+
+
+def test_toxicity_words_are_the_same_in_every_script():
+    texts = [f"Don't{chr(n)}Stop_me ½{chr(n)}" for n in range(0x3000)] + ["", "ΣΑΣ naïve日本 ÿ\x85ß\xa0²"]
+    assert all(toxicity.split(t) == toxicity.WORD.findall(t.lower()) for t in texts)
+
+
 def test_toxicity_finds_a_word_that_begins_with_a_shorter_term():
     model = toxicity.Model({"ass$": 0, "assh": 1, "asshole$": 2}, np.ones(3), None, 0.0, 5)
     assert model.found("An asshole, an ass, no assets") == (0, 1, 2)
