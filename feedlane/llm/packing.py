@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -85,10 +85,18 @@ class Encoder(dict):
         return out
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """One encoder for each task process."""
-    return Encoder(path)
+class SharedEncoder:
+    """One encoder for each task process, made where it is first used.
+
+    As a broadcast it goes, with all words it remembers, once the process works for another job.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self.path)
 
 
 def serving_order(source: np.ndarray, tokens: np.ndarray, share: np.ndarray, carried: np.ndarray,
@@ -156,10 +164,12 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end_id: int = 2,
                       F.coalesce(F.sum(F.col("share") * F.col("part_bytes") - F.col("bytes")).over(before),
                                  F.lit(0.0)).alias("carried")))
 
+    shared = docs.sparkSession.sparkContext.broadcast(SharedEncoder(tokenizer))
+
     def fill(queues: pa.Table, rows: pa.Table) -> pa.Table:
         names = queues.column("source").to_pylist()
         number = {s: k for k, s in enumerate(names)}
-        ids = [x + end_id.to_bytes(4, "little") for x in encoder(tokenizer).encode(rows.column("text").to_pylist())]
+        ids = [x + end_id.to_bytes(4, "little") for x in shared.value.encoder.encode(rows.column("text").to_pylist())]
         tokens = np.array([len(x) // 4 for x in ids], np.int64)
         queue = np.array([number[s] for s in rows.column("source").to_pylist()], np.int64)
         rate = tokens.sum() / max(1, sum(queues.column("bytes").to_pylist()))  # tokens in a byte of text

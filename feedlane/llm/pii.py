@@ -222,6 +222,19 @@ def added_spans(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     return marked.groupBy("doc_id", "text_key").agg(F.collect_list("span").alias("added"))
 
 
+def with_added(docs: DataFrame, contexts: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with the ``added_spans`` of each row in a new column, and that column's name."""
+    doc, key, more = (fresh_name(docs, c) for c in ("same_doc", "same_text", "added"))
+    extra = added_spans(docs, contexts).select(F.col("doc_id").alias(doc), F.col("text_key").alias(key),
+                                               F.col("added").alias(more))
+    # Read from a file, their size is known, and Spark moves the texts only where they are too many to broadcast.
+    folder = run_folder(docs.sparkSession, "added_spans")
+    extra.write.parquet(folder)
+    extra = docs.sparkSession.read.schema(extra.schema).parquet(folder)
+    joined = docs.join(extra, F.col("doc_id").cast("long").eqNullSafe(F.col(doc)) & (text_key() == F.col(key)), "left")
+    return joined.drop(doc, key), more
+
+
 def with_spans(docs: DataFrame, contexts: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with all spans of ``text`` in a new column, and that column's name.
 
@@ -233,15 +246,8 @@ def with_spans(docs: DataFrame, contexts: DataFrame) -> tuple[DataFrame, str]:
         return pd.Series([[dict(zip(("kind", "start", "end", "fixed"), s)) for s in together(t, more)]
                           for t, more in zip(texts, added)])
 
-    doc, key, more, out = (fresh_name(docs, c) for c in ("same_doc", "same_text", "added", "spans"))
-    extra = added_spans(docs, contexts).select(F.col("doc_id").alias(doc), F.col("text_key").alias(key),
-                                               F.col("added").alias(more))
-    # Read from a file, their size is known, and Spark moves the texts only where they are too many to broadcast.
-    folder = run_folder(docs.sparkSession, "added_spans")
-    extra.write.parquet(folder)
-    extra = docs.sparkSession.read.schema(extra.schema).parquet(folder)
-    joined = docs.join(extra, F.col("doc_id").cast("long").eqNullSafe(F.col(doc)) & (text_key() == F.col(key)), "left")
-    return joined.withColumn(out, spans(F.coalesce("text", F.lit("")), F.col(more))).drop(doc, key, more), out
+    (found, more), out = with_added(docs, contexts), fresh_name(docs, "spans")
+    return found.withColumn(out, spans(F.coalesce("text", F.lit("")), F.col(more))).drop(more), out
 
 
 def together(text: str, added: Iterable[dict] | None) -> list[Span]:
@@ -257,15 +263,15 @@ def redact(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind, such as ``[EMAIL]``.
 
     Null texts stay null.  ``n_chars``, where present, follows the new text;
-    other columns are unchanged.
+    other columns are unchanged.  Spans are found and replaced in one step:
+    with two, each task would keep two Python processes.
     """
     @F.pandas_udf("string")
-    def clean(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else blank(t, [(s["kind"], s["start"], s["end"], s["fixed"]) for s in found])
-                          for t, found in zip(texts, spans)], dtype=object)
+    def clean(texts: pd.Series, added: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else blank(t, together(t, more)) for t, more in zip(texts, added)], dtype=object)
 
-    found, spans = with_spans(docs, contexts)
-    out = found.withColumn("text", clean("text", spans)).drop(spans)
+    found, more = with_added(docs, contexts)
+    out = found.withColumn("text", clean("text", more)).drop(more)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if (
         "n_chars" in docs.columns) else out
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import pickle
@@ -9,6 +10,7 @@ import re
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -127,6 +129,19 @@ def test_pack_is_exact(docs, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_processes_forget_the_words_of_packing_after_the_job(spark, docs):
+    packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
+
+    def encoders(batches):
+        for _ in batches:
+            gc.collect()
+            held = sum(isinstance(x, packing.Encoder) for x in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([held])], ["held"])
+
+    held = spark.range(0, 32, 1, 32).mapInArrow(encoders, "held long").collect()  # processes take turns
+    assert len(held) == 32 and not any(r.held for r in held)
+
+
 def test_serving_order_follows_shares():
     source, tokens = np.repeat([0, 1], [300, 100]), np.full(400, 10)
     order = packing.serving_order(source, tokens, np.array([0.75, 0.25]), np.zeros(2), 400)
@@ -149,6 +164,11 @@ def test_personal_data(spark, docs, empty):
     assert kinds(none) == {} and pii.redact(docs, none).count() == len(texts())
 
 
+def test_redaction_needs_one_python_process_a_task(docs, empty, capsys):
+    pii.redact(docs, pii.learn_contexts(empty)).explain()
+    assert len(re.findall(r"EvalPython|InArrow|InPandas", capsys.readouterr().out)) == 1
+
+
 def kinds(contexts) -> dict[str, str]:
     return {r.context: r.kind for r in contexts.collect()}
 
