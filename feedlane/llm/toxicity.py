@@ -19,10 +19,10 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from feedlane.llm.labels import labelled_sample
@@ -66,6 +66,27 @@ def steps(found: Counter) -> set[str]:
     return {t if step == 1 else f"{t}*{step}" for t, n in found.items() for step in STEPS if n >= step}
 
 
+class Numbers:
+    """Numbers of words from ``first`` on; kept as sorted 64-bit hashes, which take far less memory than a dictionary."""
+
+    def __init__(self, words: Iterable[str] = (), first: int = 0):
+        hashes = self.hashed([*words])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.numbers = hashes[order], (order + first).astype(np.int32)
+
+    @staticmethod
+    def hashed(words: list[str]) -> np.ndarray:
+        return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+    def of(self, words: list[str]) -> np.ndarray:
+        """The number of each word, -1 for others."""
+        if not len(self.hashes):
+            return np.full(len(words), -1, np.int32)
+        wanted = self.hashed(words)
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == wanted, self.numbers[at], -1)
+
+
 @dataclass
 class Index:
     """The examples' unit vectors, inverted: the postings of term t lie between ``cuts[t]`` and ``cuts[t + 1]``."""
@@ -137,7 +158,7 @@ class Model:
     index: Index
     plain_rate: float  # toxic part of the examples
     k: int
-    words: dict[str, int] = field(default_factory=dict)
+    words: Numbers = field(default_factory=Numbers)
     plain: int = 0
 
     def __post_init__(self):
@@ -153,7 +174,7 @@ class Model:
         """The model's terms in the text, by number."""
         words = split(text)
         every = [*set(words)]
-        numbers = np.fromiter(map(self.words.get, every, repeat(-1)), np.int64, len(every))
+        numbers = self.words.of(every)
         telling: Counter = Counter()
         for n in np.flatnonzero(numbers < self.plain).tolist():
             if hits := self.telling(every[n]):
@@ -237,7 +258,6 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
                     yield flush()
         yield flush()
 
-    # Frequent words first: what most lookups read then lies close together in memory.
     every = (sample.select("text").mapInArrow(whole_words, "word string, examples long").groupBy("word")
              .agg(F.sum("examples").alias("examples")).toArrow()
              .sort_by([("examples", "descending"), ("word", "ascending")])["word"].to_pylist())
@@ -246,9 +266,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
     for w in every:
         if w + "$" not in number:
             (mixed if bare.telling(w) else plain).append(w)
-    words = {w: n for n, w in enumerate(mixed + plain, len(number))}
-    size = len(number) + len(words)
-    bare = replace(bare, words=words, plain=len(number) + len(mixed))
+    size = len(number) + len(mixed) + len(plain)
+    bare = replace(bare, words=Numbers(mixed + plain, len(number)), plain=len(number) + len(mixed))
     shared = docs.sparkSession.sparkContext.broadcast(bare)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

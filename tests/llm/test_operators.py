@@ -295,6 +295,20 @@ def test_toxicity_index_is_searched_with_little_memory_beside_it():
     assert peak < 1.2 * (len(stored) + table)
 
 
+def test_toxicity_model_holds_its_words_in_little_memory(spark):
+    rows = [(k, " ".join(f"wörd{n}" for n in range(500 * k, 500 * k + 500))) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, 0) for k in range(40)], "doc_id long, toxic int")
+    stored = pickle.dumps(toxicity.fit(docs, labels, F.lit(True)).words)
+    tracemalloc.start()
+    words = pickle.loads(stored)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 20 * 20_000
+    found = words.of([w for _, t in rows for w in t.split()] + ["other"]).tolist()
+    assert sorted(found) == [-1, *range(20_000)] and found[-1] == -1
+
+
 def test_toxicity_words_are_the_same_in_every_script():
     texts = [f"Don't{chr(n)}Stop_me ½{chr(n)}" for n in range(0x3000)] + ["", "ΣΑΣ naïve日本 ÿ\x85ß\xa0²"]
     assert all(toxicity.split(t) == toxicity.WORD.findall(t.lower()) for t in texts)
