@@ -18,11 +18,10 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from feedlane.llm.labels import labelled_sample
@@ -31,6 +30,9 @@ from feedlane.llm.rows import fresh_name
 WORD = re.compile(r"[^\W_]+")
 # Latin-1 with a space for all that is not of a word.
 LATIN_WORDS = bytes(n if chr(n).isalnum() else 32 for n in range(256))
+BETWEEN_WORDS = re.compile(r"[\W_]")
+# A word's hash is the sum of its characters times powers of this odd number, modulo 2 to the 64th.
+FACTOR = 0x9E3779B97F4A7C15
 BEGINNINGS = (4, 6)
 STEPS = (1, 2, 4)
 # How much more a term weighs that tells toxic examples from the rest.
@@ -38,13 +40,17 @@ TELLING = 20.0
 # Terms with the most examples, which are compared by a dense product.
 DENSE = 704
 BLOCK = 32
-# Texts compared at a time.
+# Examples of the dense table that are compared at a time.
+ROWS = 2048
+# Texts handled at a time, and their characters together, beyond which no further text is added.
 BATCH = 256
+CHARACTERS = 1_000_000
+# Characters hashed at a time.
+STRETCH = 1 << 16
 # Terms that a task counts before it passes the counts on.
 HELD_TERMS = 50_000
 # More than single precision can be off by.
 MARGIN = 1e-5
-POSTING = np.dtype([("example", np.int32), ("weight", np.float32)])
 
 
 def split(text: str) -> list[str]:
@@ -66,6 +72,43 @@ def steps(found: Counter) -> set[str]:
     return {t if step == 1 else f"{t}*{step}" for t, n in found.items() for step in STEPS if n >= step}
 
 
+def batches_of(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, a few at a time, so that neither many nor long ones take much memory."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1])
+        if len(held) == BATCH or size >= CHARACTERS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+@cache
+def word_characters() -> np.ndarray:
+    """For each code point whether it is of a word."""
+    return np.fromiter((chr(n).isalnum() for n in range(0x110000)), bool, 0x110000)
+
+
+def hashed_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of a lower-case text starts and ends, and its 64-bit hash; the words are those of ``split``."""
+    parts, at = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))], 0
+    while at < len(text):
+        gap = BETWEEN_WORDS.search(text, at + STRETCH)
+        end = gap.start() if gap else len(text)
+        points = np.frombuffer(text[at:end].encode("utf-32-le", "surrogatepass"), np.uint32)
+        edges = np.flatnonzero(np.diff(word_characters()[points], prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.zeros(len(points) + 1, np.uint64)
+        np.cumsum(points * np.cumprod(np.full(len(points), FACTOR, np.uint64)), out=sums[1:])
+        back = np.cumprod(np.full(len(points), pow(FACTOR, -1, 1 << 64), np.uint64))
+        parts.append((starts + at, ends + at, (sums[ends] - sums[starts]) * back[starts]))
+        at = end
+    starts, ends, hashes = map(np.concatenate, zip(*parts))
+    return starts, ends, hashes
+
+
 class Numbers:
     """Numbers of words from ``first`` on; kept as sorted 64-bit hashes, which take far less memory than a dictionary."""
 
@@ -76,36 +119,46 @@ class Numbers:
 
     @staticmethod
     def hashed(words: list[str]) -> np.ndarray:
-        return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        return hashed_words(" ".join(words))[2]
 
     def of(self, words: list[str]) -> np.ndarray:
         """The number of each word, -1 for others."""
-        if not len(self.hashes):
-            return np.full(len(words), -1, np.int32)
-        wanted = self.hashed(words)
-        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == wanted, self.numbers[at], -1)
+        return self.of_hashes(self.hashed(words))
+
+    def of_hashes(self, wanted: np.ndarray) -> np.ndarray:
+        """``of`` for words given by their hashes."""
+        numbers = np.full(len(wanted), -1, np.int32)
+        if len(self.hashes):
+            order = np.argsort(wanted)  # neighbours are found much faster one after the other
+            wanted = wanted[order]
+            at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+            numbers[order] = np.where(self.hashes[at] == wanted, self.numbers[at], -1)
+        return numbers
 
 
 @dataclass
 class Index:
-    """The examples' unit vectors, inverted: the postings of term t lie between ``cuts[t]`` and ``cuts[t + 1]``."""
+    """The examples by term: those that hold term t lie in ``postings`` between ``cuts[t]`` and ``cuts[t + 1]``.
+
+    A term's weight in an example's unit vector is ``idf`` of the term times ``scale`` of the example.
+    """
 
     labels: np.ndarray
     ids: np.ndarray
     cuts: np.ndarray
-    postings: np.ndarray  # POSTING
+    postings: np.ndarray
+    idf: np.ndarray
+    scale: np.ndarray
 
     @cached_property
     def dense(self) -> tuple[np.ndarray, np.ndarray]:
-        """Column of each term in the dense table or -1, and that table, with a row for each example."""
+        """Column of each term in the dense table or -1, and that table: which example, by row, holds the term."""
         common = np.argsort(-np.diff(self.cuts), kind="stable")[:DENSE]
         column = np.full(len(self.cuts) - 1, -1, np.int32)
         column[common] = np.arange(len(common))
-        table = np.zeros((-(-len(self.ids) // BLOCK) * BLOCK, len(common)), np.float32)
+        table = np.zeros((len(self.scale), len(common)), np.uint8)
         for n, t in enumerate(common):
-            held = self.postings[self.cuts[t]:self.cuts[t + 1]]
-            table[held["example"], n] = held["weight"]
+            table[self.postings[self.cuts[t]:self.cuts[t + 1]], n] = 1
         return column, table
 
     def __getstate__(self) -> dict:
@@ -121,26 +174,29 @@ class Index:
             yield from ((np.zeros(0, np.int64), np.zeros(0)) for _ in vectors)
             return
         column, table = self.dense
-        postings = self.postings.view(np.int64)  # copied faster than pairs
         common = np.zeros((len(vectors), table.shape[1]))
         for own, (t, w) in zip(common, vectors):
             at = column[t]
-            own[at[at >= 0]] = w[at >= 0]
-        for (t, w), own, near in zip(vectors, common, common.astype(np.float32) @ table.T):
+            own[at[at >= 0]] = (w * self.idf[t])[at >= 0]
+        single, scale = common.astype(np.float32), self.scale.astype(np.float32)
+        products = np.empty((len(vectors), len(table)), np.float32)
+        for at in range(0, len(table), ROWS):
+            products[:, at:at + ROWS] = single @ table[at:at + ROWS].astype(np.float32).T
+        for (t, w), own, near in zip(vectors, common, products):
             other = column[t] < 0
-            starts, ends = self.cuts[t[other]], self.cuts[t[other] + 1]
-            found = np.concatenate([postings[:0], *map(postings.__getitem__, map(slice, starts.tolist(), ends.tolist()))])
-            found = found.view(POSTING)
-            product = np.repeat(w[other], ends - starts)
-            product *= found["weight"]
-            rest = np.bincount(found["example"], product, len(near))
+            t, w = t[other], w[other]
+            starts, size = self.cuts[t], self.cuts[t + 1] - self.cuts[t]
+            place = np.repeat(starts - np.cumsum(size) + size, size)
+            place += np.arange(len(place))
+            rest = np.bincount(self.postings[place], np.repeat(w * self.idf[t], size), len(near))
             near += rest
+            near *= scale
             tops = near.reshape(BLOCK, -1).max(0)  # k blocks reach the k-th best of these, so the k nearest do too
             least = np.partition(tops, -k)[-k] if len(tops) >= k else 0.0
             best = np.flatnonzero(near > max(least - MARGIN, 0.0))
             if len(best) > k:
                 best = best[near[best] >= np.partition(near[best], -k)[-k] - MARGIN]
-            cosine = rest[best] + table[best] @ own
+            cosine = (rest[best] + table[best] @ own) * self.scale[best]
             keep = np.lexsort((best, -np.round(cosine, 9)))[:k]
             yield best[keep], cosine[keep]
 
@@ -172,16 +228,24 @@ class Model:
 
     def found(self, text: str) -> tuple[int, ...]:
         """The model's terms in the text, by number."""
-        words = split(text)
-        every = [*set(words)]
-        numbers = self.words.of(every)
-        telling: Counter = Counter()
-        for n in np.flatnonzero(numbers < self.plain).tolist():
-            if hits := self.telling(every[n]):
-                times = words.count(every[n])
-                telling.update({t: times for t in hits})
-        return (*sorted(self.number[t] for t in steps(telling) if t in self.number),
-                *np.sort(numbers[numbers >= 0]).tolist())
+        return (*next(self.found_each([text])).tolist(),)
+
+    def found_each(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """``found`` for each text; the words of all are looked up together."""
+        texts = [t.lower() for t in texts]
+        joined = " ".join(texts)
+        starts, ends, hashes = hashed_words(joined)
+        numbers = self.words.of_hashes(hashes)
+        cuts = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)])).tolist()
+        for first, last in zip(cuts, cuts[1:]):
+            own = numbers[first:last]
+            at = np.flatnonzero(own < self.plain) + first
+            telling: Counter = Counter()
+            for word, times in Counter(map(joined.__getitem__, map(slice, starts[at].tolist(), ends[at].tolist()))).items():
+                telling.update({t: times for t in self.telling(word)})
+            own = np.sort(own)
+            yield np.concatenate([np.array(sorted(self.number[t] for t in steps(telling) if t in self.number), np.int64),
+                                  own[np.diff(own, prepend=-1) > 0]])
 
     def vector(self, found: Iterable[int]) -> dict[int, float]:
         """The unit TF-IDF vector."""
@@ -193,14 +257,13 @@ class Model:
         raw = self.idf[found]
         return raw / math.sqrt((raw * raw).sum()) if len(raw) else raw
 
-    def scores(self, texts: Iterable[str]) -> Iterator[tuple[float, list[int]]]:
+    def scores(self, texts: list[str]) -> Iterator[tuple[float, list[int]]]:
         """For each text the toxicity, 0 to 1, and the ids of the nearest examples, nearest first.
 
         Neighbours vote with their squared cosine against one vote for the plain
         rate, so that far neighbours alone decide nothing.
         """
-        found = [np.array(self.found(t), np.int64) for t in texts]
-        for near, cosine in self.index.search([(t, self.unit(t)) for t in found], self.k):
+        for near, cosine in self.index.search([(t, self.unit(t)) for t in self.found_each(texts)], self.k):
             vote = cosine**2
             yield (float((self.plain_rate + (vote * self.index.labels[near]).sum()) / (1 + vote.sum())),
                    self.index.ids[near].tolist())
@@ -273,9 +336,10 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, seen = 0, np.zeros(size, np.int64)
         for batch in batches:
-            for text in batch.column(0):  # one at a time, since a batch of texts takes much memory
-                rows += 1
-                seen[list(shared.value.found(text.as_py()))] += 1
+            for texts in batches_of(batch.column(0)):
+                rows += len(texts)
+                for found in shared.value.found_each(texts):
+                    seen[found] += 1
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(seen[held], rows))],
                                          ["term", "docs"])
@@ -289,7 +353,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic",
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.found(t.as_py()) for t in batch.column(2)]
+            found = [f for texts in batches_of(batch.column(2)) for f in shared.value.found_each(texts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))],
                                              ["example", "label", "found"])
 
@@ -306,12 +370,13 @@ def index(model: Model, examples: Iterable[tuple[int, int, Iterable[int]]]) -> M
         labels.append(y)
         found.append(np.asarray(t, np.int32))
     by_example = np.concatenate([np.zeros(0, np.int32), *found])
-    order = np.argsort(by_example, kind="stable")
-    postings = np.empty(len(order), POSTING)
-    postings["example"] = np.repeat(np.arange(len(ids), dtype=np.int32), np.fromiter(map(len, found), np.int64))[order]
-    postings["weight"] = np.concatenate([np.zeros(0, np.float32), *(model.unit(t).astype(np.float32) for t in found)])[order]
+    number = np.arange(len(ids), dtype=np.min_scalar_type(len(ids)))  # two bytes each for up to 65,535 examples
+    postings = np.repeat(number, np.fromiter(map(len, found), np.int64))[np.argsort(by_example, kind="stable")]
     cuts = np.append(0, np.cumsum(np.bincount(by_example, minlength=len(model.idf))))
-    return replace(model, index=Index(np.array(labels, float), np.array(ids, np.int64), cuts, postings),
+    scale = np.zeros(-(-len(ids) // BLOCK) * BLOCK)  # whole blocks; an example without terms is near to nothing
+    for n, t in enumerate(found):
+        scale[n] = 1 / math.sqrt((model.idf[t]**2).sum()) if len(t) else 0.0
+    return replace(model, index=Index(np.array(labels, float), np.array(ids, np.int64), cuts, postings, model.idf, scale),
                    plain_rate=sum(labels) / len(labels) if labels else 0.0)
 
 
@@ -327,7 +392,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     @F.arrow_udf("toxicity double, evidence array<long>")
     def rate(texts: pa.Array) -> pa.Array:
-        rated = [s for at in range(0, len(texts), BATCH) for s in shared.value.scores(texts[at:at + BATCH].to_pylist())]
+        rated = [s for some in batches_of(texts) for s in shared.value.scores(some)]
         return pa.StructArray.from_arrays([pa.array([s for s, _ in rated], pa.float64()),
                                            pa.array([e for _, e in rated], pa.list_(pa.int64()))], ["toxicity", "evidence"])
 

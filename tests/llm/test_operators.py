@@ -312,6 +312,26 @@ def test_toxicity_model_holds_its_words_in_little_memory(spark):
 def test_toxicity_words_are_the_same_in_every_script():
     texts = [f"Don't{chr(n)}Stop_me ½{chr(n)}" for n in range(0x3000)] + ["", "ΣΑΣ naïve日本 ÿ\x85ß\xa0²"]
     assert all(toxicity.split(t) == toxicity.WORD.findall(t.lower()) for t in texts)
+    joined = " ".join(texts).lower() + " x" * toxicity.STRETCH
+    starts, ends, hashes = toxicity.hashed_words(joined)
+    words = toxicity.split(joined)
+    assert [joined[s:e] for s, e in zip(starts, ends)] == words
+    assert len({*zip(words, hashes.tolist())}) == len({*words}) == len({*hashes.tolist()})
+
+
+def test_toxicity_model_takes_two_bytes_for_a_word_of_an_example():
+    bare = toxicity.Model({}, np.ones(1000), None, 0.0, 5)
+    examples = [(k, k % 2, np.arange(k % 7, 1000)) for k in range(500)]
+    assert len(pickle.dumps(toxicity.index(bare, examples))) < 2.2 * 500 * 1000
+
+
+def test_toxicity_of_many_texts_equals_that_of_each():
+    bare = toxicity.Model({"ambe": 0, "ambe*2": 1}, np.array([9.0, 9.0, *[1.0] * 60]), None, 0.0, 5,
+                          toxicity.Numbers([prose(k, 1) for k in range(60)], 2), 2)
+    many = ["", "Amber0 AMBER1", *(prose(k, k % 90) for k in range(700)), "x" * 3_000_000, "amber5"]
+    model = toxicity.index(bare, [(k, k % 2, bare.found(t)) for k, t in enumerate(many[:300])])
+    together = [s for some in toxicity.batches_of(pa.array(many)) for s in model.scores(some)]
+    assert together == [next(model.scores([t])) for t in many]
 
 
 def test_toxicity_finds_a_word_that_begins_with_a_shorter_term():
